@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landledger.plans import report
+from landledger.plans import charts, dashboard, report
+from landledger.session import work_path
 from landledger.sources.tables import read_sales
 
 
@@ -94,3 +95,93 @@ def iqr_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def iqr_outlier_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of Tukey-fence outliers per property type label."""
     return report.iqr_outlier_rates(read_sales(spark, data_dir))
+
+
+# --- dashboard questions --------------------------------------------------
+
+def dash_by_property_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and whole-pound mean price per property type label."""
+    return dashboard.by_property_type(read_sales(spark, data_dir))
+
+
+def dash_price_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per £20,000 bucket up to £1.2M, Other excluded."""
+    return dashboard.price_distribution(read_sales(spark, data_dir))
+
+
+def dash_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales and median price per month of year."""
+    return dashboard.monthly_trend(read_sales(spark, data_dir))
+
+
+def dash_district_top(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 most expensive districts, Other removed first."""
+    return dashboard.district_top(read_sales(spark, data_dir))
+
+
+def dash_district_bottom(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 least expensive districts, Other removed first."""
+    return dashboard.district_bottom(read_sales(spark, data_dir))
+
+
+def dash_freehold_leasehold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and whole-pound mean price per tenure."""
+    return dashboard.freehold_leasehold(read_sales(spark, data_dir))
+
+
+def dash_leasehold_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leasehold share per label, rounded half away from zero."""
+    return dashboard.leasehold_share(read_sales(spark, data_dir))
+
+
+def dash_new_build_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole-pound new and existing means and the premium from exact means."""
+    return dashboard.new_build_premium(read_sales(spark, data_dir))
+
+
+def saved_questions_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the eight questions as small tables and views; rows per question."""
+    folder = work_path(spark, "questions")
+    return dashboard.publish_questions(spark, read_sales(spark, data_dir), folder)
+
+
+# --- chart datasets -------------------------------------------------------
+
+def chart_property_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean price per property type in bar order with count labels."""
+    return charts.property_type_bars(read_sales(spark, data_dir))
+
+
+def chart_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """60-bin price histogram below the 99th percentile, Other excluded."""
+    return charts.price_histogram(spark, read_sales(spark, data_dir))
+
+
+def chart_histogram_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The histogram's cap, kept rows, mean and median."""
+    return charts.histogram_summary(read_sales(spark, data_dir))
+
+
+def chart_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and median per month with month names and £ labels."""
+    return charts.monthly_bars(read_sales(spark, data_dir))
+
+
+def chart_districts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most and least expensive district panels in bar order."""
+    return charts.district_panels(read_sales(spark, data_dir))
+
+
+def chart_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and mean per tenure code with chart labels."""
+    return charts.tenure_bars(read_sales(spark, data_dir))
+
+
+def chart_leasehold_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leasehold share per label in bar order."""
+    return charts.leasehold_bars(read_sales(spark, data_dir))
+
+
+def chart_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New-build premium per label in bar order, classed premium or discount."""
+    return charts.premium_bars(read_sales(spark, data_dir))
