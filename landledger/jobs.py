@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landledger.plans import charts, dashboard, report
+from landledger.plans import approx, charts, dashboard, market, quality, report
 from landledger.session import work_path
 from landledger.sources.tables import read_sales
 
@@ -185,3 +185,111 @@ def chart_leasehold_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def chart_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """New-build premium per label in bar order, classed premium or discount."""
     return charts.premium_bars(read_sales(spark, data_dir))
+
+
+# --- market analytics -----------------------------------------------
+
+def monthly_trend_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean and median per calendar year-month with the median's monthly change."""
+    return market.monthly_trend_by_year(read_sales(spark, data_dir))
+
+
+def district_monthly_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and exact median price per district and year-month."""
+    return market.district_monthly_median(read_sales(spark, data_dir))
+
+
+def county_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean and median for every county and property type label."""
+    return market.county_type_summary(read_sales(spark, data_dir))
+
+
+def district_new_build_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New-build versus existing means and premium per district."""
+    return market.district_new_build_premium(read_sales(spark, data_dir))
+
+
+def district_iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-district Tukey fences and outlier share."""
+    return market.district_iqr_outliers(read_sales(spark, data_dir))
+
+
+def price_bucket_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per £20,000 bucket up to £1.2M per property type label."""
+    return market.price_bucket_by_type(read_sales(spark, data_dir))
+
+
+def county_yearly_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and median per county and year with yearly change."""
+    return market.county_yearly_change(read_sales(spark, data_dir))
+
+
+def top_sales_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three highest-priced sales in each county."""
+    return market.top_sales_by_county(read_sales(spark, data_dir))
+
+
+def price_quantiles_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact nearest-rank deciles and quartiles per county."""
+    return market.price_quantiles_by_county(read_sales(spark, data_dir))
+
+
+def district_leasehold_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leasehold count and share per district."""
+    return market.district_leasehold_share(read_sales(spark, data_dir))
+
+
+def rolling_12m_median_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing twelve-month sales and median per county and month."""
+    return market.rolling_12m_median_by_county(read_sales(spark, data_dir))
+
+
+def district_rank_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Districts ranked by mean price within each year."""
+    return market.district_rank_by_year(read_sales(spark, data_dir))
+
+
+def monthly_volume_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales and new-build sales per property type label."""
+    return market.monthly_volume_by_type(read_sales(spark, data_dir))
+
+
+
+# --- data quality ---------------------------------------------------
+
+def duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids occurring more than once, with distinct versions."""
+    return quality.duplicate_transactions(read_sales(spark, data_dir))
+
+
+def exact_duplicate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extract with exact repeated rows removed."""
+    return quality.exact_duplicate_removal(read_sales(spark, data_dir))
+
+
+def postcode_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per postcode quality class."""
+    return quality.postcode_quality_profile(read_sales(spark, data_dir))
+
+
+def code_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per raw value of each code column, known codes marked."""
+    return quality.code_value_profile(read_sales(spark, data_dir))
+
+
+
+# --- approximate statistics -----------------------------------------
+
+def approx_district_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median price per district."""
+    return approx.approx_district_median(read_sales(spark, data_dir))
+
+
+def approx_price_deciles_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate price deciles per property type label."""
+    return approx.approx_price_deciles_by_type(read_sales(spark, data_dir))
+
+
+def approx_distinct_postcodes_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct postcodes per district."""
+    return approx.approx_distinct_postcodes_by_district(read_sales(spark, data_dir))

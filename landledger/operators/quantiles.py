@@ -52,19 +52,27 @@ def upper_middle(n: Column) -> Column:
 
 
 def order_statistics(df: DataFrame, keys: list[str], value: str | Column,
-                     positions: Mapping[str, PositionFn]) -> DataFrame:
+                     positions: Mapping[str, PositionFn],
+                     weight: str | Column | None = None) -> DataFrame:
     """Values at given 0-based positions of each group's sorted non-null values.
 
     Returns one row per group with at least one non-null value: the keys,
     ``n`` (the number of non-null values) and one column per position name.
-    A position outside 0..n-1 gives null.
+    A position outside 0..n-1 gives null. With ``weight``, each input row
+    stands for that many copies of its value (rows of a value-count table).
     """
     value_col = F.col(value) if isinstance(value, str) else value
     kcols = [f"_k{i}" for i in range(len(keys))] or ["_k"]
     key_exprs = [F.col(k).alias(kc) for k, kc in zip(keys, kcols)] or [F.lit(0).alias("_k")]
-    base = df.select(*key_exprs, value_col.alias("_v")).where(F.col("_v").isNotNull())
-
-    counts = (base.groupBy(*kcols, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    if weight is None:
+        weight_col = F.lit(1).cast("long")
+    else:
+        weight_col = F.col(weight) if isinstance(weight, str) else weight
+    base = (df.select(*key_exprs, value_col.alias("_v"), weight_col.alias("_w"))
+            .where(F.col("_v").isNotNull()))
+
+    counts = (base.groupBy(*kcols, "_v").agg(F.sum("_w").alias("_c"))
+              .where(F.col("_c") > 0)
               .withColumn("_b", value_band(F.col("_v"))))
 
     per_group = Window.partitionBy(*kcols)
@@ -101,9 +109,9 @@ def order_statistics(df: DataFrame, keys: list[str], value: str | Column,
 
 
 def exact_median(df: DataFrame, keys: list[str], value: str | Column,
-                 name: str = "median") -> DataFrame:
+                 name: str = "median", weight: str | Column | None = None) -> DataFrame:
     """Exact median per group: the middle value, or the mean of the two middle values."""
-    stats = order_statistics(df, keys, value, {"_lo": lower_middle, "_hi": upper_middle})
+    stats = order_statistics(df, keys, value, {"_lo": lower_middle, "_hi": upper_middle}, weight)
     return stats.select(*keys, "n", ((F.col("_lo").cast("double") + F.col("_hi").cast("double"))
                                      / F.lit(2.0)).alias(name))
 
