@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landledger.plans import approx, charts, dashboard, market, quality, report
+from landledger.plans import approx, changes, charts, dashboard, market, quality, report
 from landledger.session import work_path
-from landledger.sources.tables import read_sales
+from landledger.sources.tables import read_change_files, read_change_lines, read_sales
 
 
 # --- report results -------------------------------------------------------
@@ -293,3 +293,26 @@ def approx_price_deciles_by_type(spark: SparkSession, data_dir: str) -> DataFram
 def approx_distinct_postcodes_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct postcodes per district."""
     return approx.approx_distinct_postcodes_by_district(read_sales(spark, data_dir))
+
+
+# --- monthly change files -------------------------------------------------
+
+def update_file_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted change-file lines as typed records."""
+    return changes.parsed_records(read_change_lines(spark, data_dir))
+
+
+def update_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected change-file lines with the reason."""
+    return changes.line_rejects(read_change_lines(spark, data_dir))
+
+
+def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Announced versus landed, skipped, accepted and rejected lines per delivery."""
+    return changes.load_audit(read_change_lines(spark, data_dir), read_change_files(spark, data_dir))
+
+
+def late_record_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New records by months between transfer and the change file's period."""
+    return changes.late_record_profile(read_change_lines(spark, data_dir),
+                                       read_change_files(spark, data_dir))
