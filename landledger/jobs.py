@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landledger.plans import approx, changes, charts, dashboard, market, quality, report
+from landledger.plans import approx, changes, charts, dashboard, insights, market, quality, report
+from landledger.schema import SALE_SCHEMA
 from landledger.session import work_path
+from landledger.sinks import register as register_sink
 from landledger.sources.tables import read_change_files, read_change_lines, read_sales
 
 
@@ -316,3 +318,67 @@ def late_record_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """New records by months between transfer and the change file's period."""
     return changes.late_record_profile(read_change_lines(spark, data_dir),
                                        read_change_files(spark, data_dir))
+
+
+def monthly_change_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the change files to the register as an upsert by transaction id.
+
+    The merged rows are staged first and replace the register table only
+    after the merge succeeded; rejected lines go to a quarantine table.
+    Applying the same deliveries again leaves the table unchanged.
+    """
+    folder = work_path(spark, "merge")
+    lines = read_change_lines(spark, data_dir)
+    files = read_change_files(spark, data_dir)
+    changes.line_rejects(lines).write.mode("errorifexists").parquet(f"{folder}/quarantine")
+    table = "sales_register_merged"
+    merged = changes.merge_monthly_changes(read_sales(spark, data_dir), lines, files)
+    register_sink.replace_table(spark, merged, table, SALE_SCHEMA, folder, f"{folder}/register")
+    return spark.table(table)
+
+
+# --- storing and exporting ------------------------------------------------
+
+def register_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full refresh of the 18-column register table; the table read back."""
+    folder = work_path(spark, "register")
+    table = "sales_register"
+    register_sink.refresh_register(spark, read_sales(spark, data_dir), table, folder,
+                                   f"{folder}/table")
+    return spark.table(table)
+
+
+def lookup_layout_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The register stored partitioned by property type and sorted for lookups, read back."""
+    path = work_path(spark, "lookup") + "/register"
+    return register_sink.write_lookup_layout(spark, read_sales(spark, data_dir), path)
+
+
+def district_extremes_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most and least expensive districts as one CSV file, read back."""
+    path = work_path(spark, "exports") + "/insights_by_district.csv"
+    return insights.export_district_extremes(spark, read_sales(spark, data_dir), path)
+
+
+def postcode_extremes_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most and least expensive outward postcodes as one CSV file, read back."""
+    path = work_path(spark, "exports") + "/insights_postcode_area.csv"
+    return insights.export_postcode_extremes(spark, read_sales(spark, data_dir), path)
+
+
+def extreme_sales_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most expensive and cheapest sales as one CSV file, read back."""
+    path = work_path(spark, "exports") + "/insights_outliers.csv"
+    return insights.export_extreme_sales(spark, read_sales(spark, data_dir), path)
+
+
+def insights_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eleven-section JSON summary, written and read back."""
+    path = work_path(spark, "exports") + "/insights.json"
+    return insights.write_insights_json(spark, read_sales(spark, data_dir), path)
+
+
+def insight_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole report job: every output written; one row per output."""
+    out = work_path(spark, "report")
+    return insights.run_report(spark, read_sales(spark, data_dir), out, with_charts=True)

@@ -15,13 +15,10 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str],
                  how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` with null matching null (``<=>``), keeping the left keys.
 
-    ``how`` is one of inner, left, left_semi and left_anti. With no keys the
-    sides are cross-joined, which is only used for one-row tables.
+    ``how`` is one of inner, left, left_semi and left_anti.
     """
     if not keys:
-        if how in ("left_semi", "left_anti"):
-            raise ValueError("semi and anti joins need keys")
-        return left.crossJoin(right)
+        raise ValueError("a join on grouping keys needs at least one key")
     renamed = right.select(
         *[F.col(k).alias(f"__r_{k}") for k in keys],
         *[F.col(c) for c in right.columns if c not in keys],

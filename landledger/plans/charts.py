@@ -6,7 +6,7 @@ labels a chart needs, so a plotting tool only draws.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landledger.functions.codes import month_name, property_type_label, tenure_chart_label
@@ -36,13 +36,12 @@ def property_type_bars(sales: DataFrame) -> DataFrame:
     )
 
 
-def _histogram_input(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The one-row price cap and the rows the histogram keeps."""
-    cap = nearest_rank_quantiles(sales, [], "price", {"cap": HISTOGRAM_CAP_QUANTILE}).select("cap")
-    # the cap table has at most one row, so broadcasting it is always safe
-    kept = (sales.select("price", "property_type")
-            .join(F.broadcast(cap), F.col("price") <= F.col("cap"), "inner")
-            .where(F.col("property_type").isNotNull() & (F.col("property_type") != "O"))
+def _histogram_input(sales: DataFrame) -> tuple[Column, DataFrame]:
+    """The price cap (a scalar subquery) and the prices the histogram keeps."""
+    cap = (nearest_rank_quantiles(sales, [], "price", {"cap": HISTOGRAM_CAP_QUANTILE})
+           .select("cap").scalar())
+    kept = (sales.where((F.col("price") <= cap) & F.col("property_type").isNotNull()
+                        & (F.col("property_type") != "O"))
             .select("price"))
     return cap, kept
 
@@ -52,29 +51,29 @@ def price_histogram(spark: SparkSession, sales: DataFrame, bins: int = HISTOGRAM
 
     Bin i spans [lo + i*(hi-lo)/bins, lo + (i+1)*(hi-lo)/bins). The first
     guess from the scaled offset is corrected by one step against those
-    edges, so a price on an edge lands where the edge formula says.
+    edges, so a price on an edge lands where the edge formula says. The
+    range is a one-row aggregate used as a scalar subquery.
     """
     _, kept = _histogram_input(sales)
-    bounds = kept.agg(F.min("price").alias("lo0"), F.max("price").alias("hi0"))
     same = F.col("lo0") == F.col("hi0")
-    bounds = bounds.select(
+    bounds = kept.agg(F.min("price").alias("lo0"), F.max("price").alias("hi0")).select(F.struct(
         F.when(same, F.col("lo0") - F.lit(0.5)).otherwise(F.col("lo0").cast("double")).alias("lo"),
         F.when(same, F.col("hi0") + F.lit(0.5)).otherwise(F.col("hi0").cast("double")).alias("hi"),
-    )
+    )).scalar()
+    lo, hi = bounds.getField("lo"), bounds.getField("hi")
 
-    def edge(i):
-        return F.col("lo") + (i * (F.col("hi") - F.col("lo"))) / F.lit(float(bins))
+    def edge(i: Column) -> Column:
+        return lo + (i * (hi - lo)) / F.lit(float(bins))
 
     x = F.col("price").cast("double")
-    guess = F.least(F.floor((x - F.col("lo")) / (F.col("hi") - F.col("lo")) * F.lit(bins)),
-                    F.lit(bins - 1)).cast("int")
-    # bounds is one row; broadcast joins keep the kept rows where they are
-    placed = kept.crossJoin(F.broadcast(bounds)).select(x.alias("x"), "lo", "hi", guess.alias("g"))
+    guess = F.least(F.floor((x - lo) / (hi - lo) * F.lit(bins)), F.lit(bins - 1)).cast("int")
+    placed = kept.select(x.alias("x"), guess.alias("g"))
     fixed = (F.when(F.col("x") < edge(F.col("g")), F.col("g") - 1)
              .when((F.col("g") < bins - 1) & (F.col("x") >= edge(F.col("g") + 1)), F.col("g") + 1)
              .otherwise(F.col("g")))
     counts = placed.select(fixed.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
-    frame = spark.range(bins).select(F.col("id").cast("int").alias("bin")).crossJoin(F.broadcast(bounds))
+    # the frame of all bins is joined with at most ``bins`` counted rows
+    frame = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
     return (frame.join(F.broadcast(counts), "bin", "left")
             .select("bin", edge(F.col("bin")).alias("lower"), edge(F.col("bin") + 1).alias("upper"),
                     F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"))
@@ -85,11 +84,9 @@ def histogram_summary(sales: DataFrame) -> DataFrame:
     """The cap, the number of kept rows and their unrounded mean and median."""
     cap, kept = _histogram_input(sales)
     totals = kept.agg(F.count(F.lit(1)).alias("kept_rows"), F.sum("price").alias("total"))
-    median = exact_median(kept, [], "price", "median").drop("n")
-    return (cap.join(totals, F.lit(True), "right")
-            .join(median, F.lit(True), "left")
-            .select(F.col("cap").cast("long"), "kept_rows",
-                    exact_mean("total", "kept_rows").alias("mean"), "median"))
+    median = exact_median(kept, [], "price", "median").select("median").scalar()
+    return totals.select(cap.cast("long").alias("cap"), "kept_rows",
+                         exact_mean("total", "kept_rows").alias("mean"), median.alias("median"))
 
 
 def monthly_bars(sales: DataFrame) -> DataFrame:

@@ -53,11 +53,12 @@ def core_stats(sales: DataFrame) -> DataFrame:
         F.sum("price").alias("total"),
         F.stddev_samp("price").alias("std"),
     )
-    median = exact_median(sales, [], "price", "price_median").drop("n")
-    return totals.join(median, F.lit(True), "left").select(
+    # the median is a one-row result, used as a scalar subquery
+    median = exact_median(sales, [], "price", "price_median").select("price_median").scalar()
+    return totals.select(
         "total_transactions", "date_min", "date_max", "price_min", "price_max",
         mean_even("total", "n", 2).alias("price_mean"),
-        "price_median",
+        median.alias("price_median"),
         half_even("std", 2).alias("price_std"),
     )
 
