@@ -35,7 +35,9 @@ def test_listing_limits_each_partition_first(spark):
     df = jobs.top_sales(spark, data_dir("sf0.001"))
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in plan and "Partial" in plan
+    # the global listing becomes a per-partition top-k merged on the driver side
+    assert "TakeOrderedAndProject(limit=20" in plan
+    assert "Exchange" not in plan.split("TakeOrderedAndProject")[1].split("FileScan")[0]
     county = jobs.top_sales_by_county(spark, data_dir("sf0.001"))
     county.collect()
     assert "WindowGroupLimit" in county._jdf.queryExecution().executedPlan().toString()
