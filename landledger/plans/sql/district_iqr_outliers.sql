@@ -10,7 +10,7 @@ WITH ordered AS (
     FROM ordered GROUP BY district
 )
 SELECT s.district, any_value(f.q1)::BIGINT AS q1, any_value(f.q3)::BIGINT AS q3, count(*)::BIGINT AS total,
-       count_if(s.price < f.q1 - 1.5::DOUBLE * (f.q3 - f.q1) OR s.price > f.q3 + 1.5::DOUBLE * (f.q3 - f.q1))::BIGINT AS outlier_count,
-       count_if(s.price < f.q1 - 1.5::DOUBLE * (f.q3 - f.q1) OR s.price > f.q3 + 1.5::DOUBLE * (f.q3 - f.q1))::DOUBLE / count(*)::DOUBLE * 100.0 AS outlier_pct
+       count(*) FILTER (WHERE s.price < f.q1 - 1.5::DOUBLE * (f.q3 - f.q1) OR s.price > f.q3 + 1.5::DOUBLE * (f.q3 - f.q1))::BIGINT AS outlier_count,
+       count(*) FILTER (WHERE s.price < f.q1 - 1.5::DOUBLE * (f.q3 - f.q1) OR s.price > f.q3 + 1.5::DOUBLE * (f.q3 - f.q1))::DOUBLE / count(*)::DOUBLE * 100.0 AS outlier_pct
 FROM property_sales s LEFT JOIN fences f ON s.district IS NOT DISTINCT FROM f.district
 GROUP BY s.district

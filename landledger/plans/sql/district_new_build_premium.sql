@@ -1,6 +1,6 @@
 -- New-build versus existing-stock means and the unrounded premium per district.
 WITH s AS (
-    SELECT district, count_if(new_build = 'Y')::BIGINT AS new_count, count_if(new_build = 'N')::BIGINT AS existing_count,
+    SELECT district, count(*) FILTER (WHERE new_build = 'Y')::BIGINT AS new_count, count(*) FILTER (WHERE new_build = 'N')::BIGINT AS existing_count,
            avg(price) FILTER (WHERE new_build = 'Y') AS mean_new, avg(price) FILTER (WHERE new_build = 'N') AS mean_existing
     FROM property_sales GROUP BY district
 )

@@ -12,7 +12,7 @@ ordered AS (
     FROM ordered GROUP BY property_type_label
 )
 SELECT l.property_type_label, count(*)::BIGINT AS total,
-       count_if(l.price < f.q1 - 1.5::DOUBLE * (f.q3 - f.q1) OR l.price > f.q3 + 1.5::DOUBLE * (f.q3 - f.q1))::BIGINT AS outlier_count,
-       round_even(count_if(l.price < f.q1 - 1.5::DOUBLE * (f.q3 - f.q1) OR l.price > f.q3 + 1.5::DOUBLE * (f.q3 - f.q1))::DOUBLE / count(*)::DOUBLE * 100.0 * 100, 0) / 100 AS outlier_pct
+       count(*) FILTER (WHERE l.price < f.q1 - 1.5::DOUBLE * (f.q3 - f.q1) OR l.price > f.q3 + 1.5::DOUBLE * (f.q3 - f.q1))::BIGINT AS outlier_count,
+       round_even(count(*) FILTER (WHERE l.price < f.q1 - 1.5::DOUBLE * (f.q3 - f.q1) OR l.price > f.q3 + 1.5::DOUBLE * (f.q3 - f.q1))::DOUBLE / count(*)::DOUBLE * 100.0 * 100, 0) / 100 AS outlier_pct
 FROM labelled l LEFT JOIN fences f ON l.property_type_label IS NOT DISTINCT FROM f.property_type_label
 GROUP BY l.property_type_label

@@ -3,8 +3,8 @@ WITH means AS (
     SELECT CASE property_type WHEN 'D' THEN 'Detached' WHEN 'S' THEN 'Semi-detached' WHEN 'T' THEN 'Terraced' WHEN 'F' THEN 'Flat/Maisonette' WHEN 'O' THEN 'Other' ELSE property_type END AS property_type_label,
            round_even(avg(price) FILTER (WHERE new_build = 'Y') * 100, 0) / 100 AS avg_price_new,
            round_even(avg(price) FILTER (WHERE new_build = 'N') * 100, 0) / 100 AS avg_price_old,
-           count_if(new_build = 'Y')::BIGINT AS new_build_count,
-           count_if(new_build = 'N')::BIGINT AS existing_count
+           count(*) FILTER (WHERE new_build = 'Y')::BIGINT AS new_build_count,
+           count(*) FILTER (WHERE new_build = 'N')::BIGINT AS existing_count
     FROM property_sales
     GROUP BY 1
 )
