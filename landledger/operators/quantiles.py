@@ -24,7 +24,6 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landledger.operators.joins import join_on_keys
 
 PositionFn = Callable[[Column], Column]
 
@@ -60,24 +59,34 @@ def order_statistics(df: DataFrame, keys: list[str], value: str | Column,
     ``n`` (the number of non-null values) and one column per position name.
     A position outside 0..n-1 gives null. With ``weight``, each input row
     stands for that many copies of its value (rows of a value-count table).
+
+    The group travels as one struct column, whose null fields compare equal
+    in joins and windows, so every step after the first two shuffles reuses
+    their partitioning. Only the value counts and their re-partitioning by
+    (group, band) move more than a few rows per group.
     """
     value_col = F.col(value) if isinstance(value, str) else value
-    kcols = [f"_k{i}" for i in range(len(keys))] or ["_k"]
-    key_exprs = [F.col(k).alias(kc) for k, kc in zip(keys, kcols)] or [F.lit(0).alias("_k")]
+    group = F.struct(*[F.col(k) for k in keys]) if keys else F.struct(F.lit(0).alias("_all"))
     if weight is None:
         weight_col = F.lit(1).cast("long")
     else:
         weight_col = F.col(weight) if isinstance(weight, str) else weight
-    base = (df.select(*key_exprs, value_col.alias("_v"), weight_col.alias("_w"))
+    base = (df.select(group.alias("_g"), value_col.alias("_v"), weight_col.alias("_w"))
             .where(F.col("_v").isNotNull()))
 
-    counts = (base.groupBy(*kcols, "_v").agg(F.sum("_w").alias("_c"))
+    # 1. rows per (group, value), combined map-side
+    counts = (base.groupBy("_g", "_v").agg(F.sum("_w").alias("_c"))
               .where(F.col("_c") > 0)
               .withColumn("_b", value_band(F.col("_v"))))
-
-    per_group = Window.partitionBy(*kcols)
+    # 2. running count inside each (group, band) and the band's size
+    band = Window.partitionBy("_g", "_b")
+    upto = band.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (counts.withColumn("_cum", F.sum("_c").over(upto))
+              .withColumn("_bc", F.sum("_c").over(band)))
+    # 3. band offsets per group: a few hundred bands at most
+    per_group = Window.partitionBy("_g")
     before = per_group.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    bands = (counts.groupBy(*kcols, "_b").agg(F.sum("_c").alias("_bc"))
+    bands = (ranked.groupBy("_g", "_b").agg(F.max("_bc").alias("_bc"))
              .withColumn("_n", F.sum("_bc").over(per_group))
              .withColumn("_bstart", F.coalesce(F.sum("_bc").over(before), F.lit(0))))
     wanted = F.array(*[
@@ -88,24 +97,19 @@ def order_statistics(df: DataFrame, keys: list[str], value: str | Column,
                .withColumn("_tp", F.filter(wanted, lambda t: (t["pos"] >= F.col("_bstart"))
                                            & (t["pos"] < F.col("_bstart") + F.col("_bc"))))
                .where(F.size("_tp") > 0)
-               .select(*kcols, "_b", "_bstart", "_n", "_tp"))
-
-    in_band = Window.partitionBy(*kcols, "_b").orderBy("_v").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    hits = (join_on_keys(counts, targets, kcols + ["_b"])
-            .withColumn("_end", F.col("_bstart") + F.sum("_c").over(in_band))
-            .withColumn("_start", F.col("_end") - F.col("_c")))
+               .select("_g", "_b", "_bstart", "_n", "_tp"))
+    # 4. the value whose cumulative range covers each wanted position
+    hits = ranked.join(targets, ["_g", "_b"])
+    start = F.col("_bstart") + F.col("_cum") - F.col("_c")
+    end = F.col("_bstart") + F.col("_cum")
     picked = hits.select(
-        *kcols, "_n", "_v",
-        F.explode(F.filter("_tp", lambda t: (t["pos"] >= F.col("_start"))
-                           & (t["pos"] < F.col("_end")))).alias("_t"))
-    result = picked.groupBy(*kcols).agg(
+        "_g", "_n", "_v",
+        F.explode(F.filter("_tp", lambda t: (t["pos"] >= start) & (t["pos"] < end))).alias("_t"))
+    result = picked.groupBy("_g").agg(
         F.first("_n").alias("n"),
         *[F.max(F.when(F.col("_t.name") == name, F.col("_v"))).alias(name) for name in positions],
     )
-    if keys:
-        return result.select(*[F.col(kc).alias(k) for k, kc in zip(keys, kcols)], "n", *positions)
-    return result.select("n", *positions)
+    return result.select(*[F.col(f"_g.{k}").alias(k) for k in keys], "n", *positions)
 
 
 def exact_median(df: DataFrame, keys: list[str], value: str | Column,

@@ -125,6 +125,10 @@ def run_report(spark: SparkSession, sales: DataFrame, out_dir: str,
     loaded = with_register_columns(sales).checkpoint(eager=True)
     base = loaded.drop("postcode_area", "property_type_label")
     results = report.report_results(base)
+    # the results are small; caching them lets the JSON document, the CSV
+    # exports and the chart datasets (which rebuild the same plans) reuse them
+    for df in results.values():
+        df.cache()
     written = []
 
     write_json_document(spark, insights_document(results, base), f"{out}/insights.json")
@@ -150,4 +154,8 @@ def run_report(spark: SparkSession, sales: DataFrame, out_dir: str,
     summary = written[0]
     for df in written[1:]:
         summary = summary.unionByName(df)
+    summary = summary.cache()
+    summary.count()
+    for df in results.values():
+        df.unpersist()
     return summary
