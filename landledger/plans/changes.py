@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landledger.operators.joins import BROADCAST_MAX_ROWS
 from landledger.schema import SALE_COLUMNS
 from landledger.sources.change_lines import ACCEPTED, REJECTED, SKIPPED, classify_lines
 
@@ -78,17 +79,21 @@ def governing_changes(changes: DataFrame) -> DataFrame:
             .select(*[F.col(f"_last.{c}").alias(c) for c in SALE_COLUMNS]))
 
 
-def apply_changes(register: DataFrame, governing: DataFrame) -> DataFrame:
+def apply_changes(register: DataFrame, governing: DataFrame,
+                  max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Upsert by transaction id: ids with a governing change lose their rows;
     A and C changes add exactly one row; D changes add none.
 
-    The anti join broadcasts the changed ids only when their number is small
-    enough (adaptive execution measures it); otherwise both sides shuffle on
-    the id.
+    The governing changes are checkpointed and counted first: when there are
+    few enough, their ids are broadcast and the register is filtered where it
+    lies, without a shuffle; beyond the limit both sides shuffle on the id.
     """
-    changed_ids = governing.select("transaction_id")
+    stored = governing.select(*SALE_COLUMNS).checkpoint(eager=True)
+    changed_ids = stored.select("transaction_id")
+    if stored.count() <= max_broadcast_rows:
+        changed_ids = F.broadcast(changed_ids)
     kept = register.select(*SALE_COLUMNS).join(changed_ids, "transaction_id", "left_anti")
-    upserts = governing.where(F.col("record_status").isin("A", "C")).select(*SALE_COLUMNS)
+    upserts = stored.where(F.col("record_status").isin("A", "C"))
     return kept.unionByName(upserts)
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from landledger.plans.changes import CHANGE_STATUSES
+from landledger.plans.changes import CHANGE_STATUSES, apply_changes
 from landledger.schema import CHANGE_LINE_SCHEMA, SALE_COLUMNS, SALE_SCHEMA
 from landledger.sinks.files import exists
 from landledger.sources.change_lines import ACCEPTED, REJECTED, SKIPPED, classify_lines
@@ -142,9 +142,7 @@ def current_register(spark: SparkSession, base: DataFrame, log_table: str) -> Da
     governing = (log.groupBy("transaction_id")
                  .agg(F.max(F.struct("period", "file_name", "line_no", *SALE_COLUMNS)).alias("_g"))
                  .select(*[F.col(f"_g.{c}").alias(c) for c in SALE_COLUMNS]))
-    kept = base.select(*SALE_COLUMNS).join(governing.select("transaction_id"),
-                                           "transaction_id", "left_anti")
-    return kept.unionByName(governing.where(F.col("record_status").isin("A", "C")))
+    return apply_changes(base, governing)
 
 
 # --- monitors ---------------------------------------------------------------
