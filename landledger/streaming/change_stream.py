@@ -63,19 +63,11 @@ def accepted_with_delivery(lines: DataFrame, files: DataFrame) -> DataFrame:
     return accepted.join(manifest, "file_id", "inner")
 
 
-def _write_batch(batch: DataFrame, batch_id: int, table: str) -> None:
+def _write_batch(batch: DataFrame, batch_id: int, table: str, *partitions: str) -> None:
     """Replace this micro-batch's partition of ``table`` (idempotent on retry)."""
     (batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH_COLUMN).parquet(table))
-
-
-def _earlier_batches(spark: SparkSession, table: str, schema_ddl: str, batch_id: int) -> DataFrame:
-    """Rows written by earlier micro-batches (none before the first write)."""
-    full = f"{schema_ddl}, {BATCH_COLUMN} long"
-    if not exists(spark, table):
-        return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(table).where(F.col(BATCH_COLUMN) < batch_id)
+     .partitionBy(BATCH_COLUMN, *partitions).parquet(table))
 
 
 # --- accepted records -----------------------------------------------------
@@ -84,25 +76,39 @@ RECORD_COLUMNS = ["file_name", "line_no", *SALE_COLUMNS]
 _RECORD_DDL = ", ".join(
     ["file_name string", "line_no long"]
     + [f"{f.name} {f.dataType.simpleString()}" for f in SALE_SCHEMA.fields])
+_STORED_DDL = f"{_RECORD_DDL}, {BATCH_COLUMN} long, period string"
 
 
 def start_ingest(spark: SparkSession, lines: DataFrame, files: DataFrame, table: str,
                  checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
-    """Append accepted records to ``table``, each (file_name, line_no) once."""
-    records = accepted_with_delivery(lines, files).select(*RECORD_COLUMNS)
+    """Append accepted records to ``table``, each (file_name, line_no) once.
+
+    The table is partitioned by micro-batch and by the delivery period, so a
+    micro-batch checks for records already stored only in the periods it
+    carries (a handful of values), not in the whole table.
+    """
+    records = accepted_with_delivery(lines, files).select(*RECORD_COLUMNS, "period")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(["file_name", "line_no"])
-        seen = _earlier_batches(spark, table, _RECORD_DDL, batch_id).select("file_name", "line_no")
-        fresh = fresh.join(seen, ["file_name", "line_no"], "left_anti")
-        _write_batch(fresh, batch_id, table)
+        fresh = batch.dropDuplicates(["file_name", "line_no"]).persist()
+        try:
+            periods = [r["period"] for r in fresh.select("period").distinct().collect()]
+            if exists(spark, table):
+                stored = (spark.read.schema(_STORED_DDL).parquet(table)
+                          .where((F.col(BATCH_COLUMN) < batch_id) & F.col("period").isin(periods))
+                          .select("file_name", "line_no"))
+                new = fresh.join(stored, ["file_name", "line_no"], "left_anti")
+            else:
+                new = fresh
+            _write_batch(new, batch_id, table, "period")
+        finally:
+            fresh.unpersist()
 
     return _start(records.writeStream.foreachBatch(write), checkpoint, trigger_once, "append")
 
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(f"{_RECORD_DDL}, {BATCH_COLUMN} long").parquet(table).select(
-        *RECORD_COLUMNS)
+    return spark.read.schema(_STORED_DDL).parquet(table).select(*RECORD_COLUMNS)
 
 
 # --- governing changes and the current register ------------------------------
@@ -155,7 +161,7 @@ def start_transfer_month_counts(spark: SparkSession, lines: DataFrame, files: Da
     Each (file_name, line_no) counts once across the whole stream, so
     re-delivered files and replayed lines do not double count; late lines
     update the month they belong to. The result is small (one row per
-    month) and is rewritten whole after each micro-batch.
+    month); each micro-batch stores it whole (see ``read_latest``).
     """
     use_rocksdb_state(spark)
     new = (accepted_with_delivery(lines, files).where(F.col("record_status") == "A")
@@ -163,7 +169,7 @@ def start_transfer_month_counts(spark: SparkSession, lines: DataFrame, files: Da
     counts = (new.groupBy(F.year("date_of_transfer").alias("year"),
                           F.month("date_of_transfer").alias("month"))
               .agg(F.count(F.lit(1)).alias("new_records"), F.sum("price").alias("total_price")))
-    return _start(counts.writeStream.foreachBatch(_overwrite(table)), checkpoint,
+    return _start(counts.writeStream.foreachBatch(_snapshot(table)), checkpoint,
                   trigger_once, "complete")
 
 
@@ -177,16 +183,24 @@ def start_received_daily_volume(spark: SparkSession, lines: DataFrame, table: st
                    F.count_if(F.col("status") == SKIPPED).alias("skipped_lines"),
                    F.count_if(F.col("status") == ACCEPTED).alias("accepted_lines"),
                    F.count_if(F.col("status") == REJECTED).alias("rejected_lines")))
-    return _start(volume.writeStream.foreachBatch(_overwrite(table)), checkpoint,
+    return _start(volume.writeStream.foreachBatch(_snapshot(table)), checkpoint,
                   trigger_once, "complete")
 
 
-def _overwrite(table: str):
+def _snapshot(table: str):
+    """Write each micro-batch's complete result into its own batch partition."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+        _write_batch(batch, batch_id, table)
     return write
 
 
+def read_latest(spark: SparkSession, table: str) -> DataFrame:
+    """The newest complete result of a monitor table (its highest micro-batch)."""
+    stored = spark.read.parquet(table)
+    newest = stored.agg(F.max(BATCH_COLUMN)).scalar()
+    return stored.where(F.col(BATCH_COLUMN) == newest).drop(BATCH_COLUMN)
+
+
 def _start(writer, checkpoint: str, trigger_once: bool, mode: str) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint).outputMode(mode)
     if trigger_once:
