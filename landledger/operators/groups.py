@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landledger.functions.numeric import div_half_away, exact_mean, half_even
-from landledger.operators.joins import join_on_keys
-from landledger.operators.quantiles import exact_median
+from landledger.operators.quantiles import lower_middle, upper_middle, value_stats
 
 
 def price_totals(df: DataFrame, keys: list[str], price: str = "price") -> DataFrame:
@@ -31,10 +30,11 @@ def mean_whole_half_away(total: str = "total", n: str = "n") -> Column:
 
 
 def stats_with_median(df: DataFrame, keys: list[str], price: str = "price") -> DataFrame:
-    """Totals per group joined with the exact median of its non-null prices."""
-    totals = price_totals(df, keys, price)
-    medians = exact_median(df, keys, price, "median").drop("n")
-    return join_on_keys(totals, medians, keys, "left")
+    """Per group: count, n, exact total and the exact median of the non-null prices,
+    all from one scan (see ``value_stats``)."""
+    stats = value_stats(df, keys, price, {"_lo": lower_middle, "_hi": upper_middle})
+    median = (F.col("_lo").cast("double") + F.col("_hi").cast("double")) / F.lit(2.0)
+    return stats.select(*keys, "count", "n", "total", median.alias("median"))
 
 
 def order_column(c: str, descending: bool, nulls_first: bool) -> Column:

@@ -50,40 +50,31 @@ def upper_middle(n: Column) -> Column:
     return F.floor(n / F.lit(2))
 
 
-def order_statistics(df: DataFrame, keys: list[str], value: str | Column,
-                     positions: Mapping[str, PositionFn],
-                     weight: str | Column | None = None) -> DataFrame:
-    """Values at given 0-based positions of each group's sorted non-null values.
+def _group_key(keys: list[str]) -> Column:
+    return F.struct(*[F.col(k) for k in keys]) if keys else F.struct(F.lit(0).alias("_all"))
 
-    Returns one row per group with at least one non-null value: the keys,
-    ``n`` (the number of non-null values) and one column per position name.
-    A position outside 0..n-1 gives null. With ``weight``, each input row
-    stands for that many copies of its value (rows of a value-count table).
 
-    The group travels as one struct column, whose null fields compare equal
-    in joins and windows, so every step after the first two shuffles reuses
-    their partitioning. Only the value counts and their re-partitioning by
-    (group, band) move more than a few rows per group.
-    """
+def _value_counts(df: DataFrame, keys: list[str], value: str | Column,
+                  weight: str | Column | None) -> DataFrame:
+    """Rows per (group, value) as columns _g, _v, _c; null values are kept as a value."""
     value_col = F.col(value) if isinstance(value, str) else value
-    group = F.struct(*[F.col(k) for k in keys]) if keys else F.struct(F.lit(0).alias("_all"))
     if weight is None:
         weight_col = F.lit(1).cast("long")
     else:
         weight_col = F.col(weight) if isinstance(weight, str) else weight
-    base = (df.select(group.alias("_g"), value_col.alias("_v"), weight_col.alias("_w"))
-            .where(F.col("_v").isNotNull()))
-
-    # 1. rows per (group, value), combined map-side
-    counts = (base.groupBy("_g", "_v").agg(F.sum("_w").alias("_c"))
-              .where(F.col("_c") > 0)
-              .withColumn("_b", value_band(F.col("_v"))))
-    # 2. running count inside each (group, band) and the band's size
+    base = df.select(_group_key(keys).alias("_g"), value_col.alias("_v"), weight_col.alias("_w"))
+    return base.groupBy("_g", "_v").agg(F.sum("_w").alias("_c")).where(F.col("_c") > 0)
+
+
+def _positions_from_counts(counts: DataFrame, positions: Mapping[str, PositionFn]) -> DataFrame:
+    """Per group (_g): n and the value at each wanted position, from value counts."""
+    counts = counts.where(F.col("_v").isNotNull()).withColumn("_b", value_band(F.col("_v")))
+    # running count inside each (group, band) and the band's size
     band = Window.partitionBy("_g", "_b")
     upto = band.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = (counts.withColumn("_cum", F.sum("_c").over(upto))
               .withColumn("_bc", F.sum("_c").over(band)))
-    # 3. band offsets per group: a few hundred bands at most
+    # band offsets per group: a few hundred bands at most
     per_group = Window.partitionBy("_g")
     before = per_group.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     bands = (ranked.groupBy("_g", "_b").agg(F.max("_bc").alias("_bc"))
@@ -98,18 +89,56 @@ def order_statistics(df: DataFrame, keys: list[str], value: str | Column,
                                            & (t["pos"] < F.col("_bstart") + F.col("_bc"))))
                .where(F.size("_tp") > 0)
                .select("_g", "_b", "_bstart", "_n", "_tp"))
-    # 4. the value whose cumulative range covers each wanted position
+    # the value whose cumulative range covers each wanted position
     hits = ranked.join(targets, ["_g", "_b"])
     start = F.col("_bstart") + F.col("_cum") - F.col("_c")
     end = F.col("_bstart") + F.col("_cum")
     picked = hits.select(
         "_g", "_n", "_v",
         F.explode(F.filter("_tp", lambda t: (t["pos"] >= start) & (t["pos"] < end))).alias("_t"))
-    result = picked.groupBy("_g").agg(
+    return picked.groupBy("_g").agg(
         F.first("_n").alias("n"),
         *[F.max(F.when(F.col("_t.name") == name, F.col("_v"))).alias(name) for name in positions],
     )
-    return result.select(*[F.col(f"_g.{k}").alias(k) for k in keys], "n", *positions)
+
+
+def order_statistics(df: DataFrame, keys: list[str], value: str | Column,
+                     positions: Mapping[str, PositionFn],
+                     weight: str | Column | None = None) -> DataFrame:
+    """Values at given 0-based positions of each group's sorted non-null values.
+
+    Returns one row per group with at least one non-null value: the keys,
+    ``n`` (the number of non-null values) and one column per position name.
+    A position outside 0..n-1 gives null. With ``weight``, each input row
+    stands for that many copies of its value (rows of a value-count table).
+
+    The group travels as one struct column, whose null fields compare equal
+    in joins and windows, so every step after the first two shuffles reuses
+    their partitioning. Only the value counts and their re-partitioning by
+    (group, band) move more than a few rows per group.
+    """
+    stats = _positions_from_counts(_value_counts(df, keys, value, weight), positions)
+    return stats.select(*[F.col(f"_g.{k}").alias(k) for k in keys], "n", *positions)
+
+
+def value_stats(df: DataFrame, keys: list[str], value: str | Column,
+                positions: Mapping[str, PositionFn]) -> DataFrame:
+    """Per group: ``count`` (rows, null values included), ``n`` (non-null values),
+    their exact ``total`` and the values at the wanted positions.
+
+    Counts, sums and order statistics all come from one shuffled table of
+    counts per (group, value), so the input is scanned and shuffled once.
+    """
+    counts = _value_counts(df, keys, value, None)
+    totals = counts.groupBy("_g").agg(
+        F.sum("_c").alias("count"),
+        F.coalesce(F.sum(F.when(F.col("_v").isNotNull(), F.col("_c"))), F.lit(0)).alias("n"),
+        F.sum(F.col("_v") * F.col("_c")).alias("total"),
+    )
+    stats = _positions_from_counts(counts, positions).drop("n")
+    joined = totals.join(stats, "_g", "left")
+    return joined.select(*[F.col(f"_g.{k}").alias(k) for k in keys], "count", "n", "total",
+                         *positions)
 
 
 def exact_median(df: DataFrame, keys: list[str], value: str | Column,

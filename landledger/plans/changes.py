@@ -118,9 +118,3 @@ def late_record_profile(lines: DataFrame, files: DataFrame) -> DataFrame:
     transfer_idx = F.year("date_of_transfer") * 12 + F.month("date_of_transfer")
     return (records.select((period_idx - transfer_idx).cast("int").alias("lag_months"))
             .groupBy("lag_months").agg(F.count(F.lit(1)).alias("records")))
-
-
-__all__ = [
-    "parsed_records", "line_rejects", "load_audit", "change_records", "governing_changes",
-    "apply_changes", "merge_monthly_changes", "new_records_once", "late_record_profile",
-]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landledger.functions.codes import property_type_label
-from landledger.functions.numeric import exact_mean, half_even, ratio_pct, relative_change_pct
+from landledger.functions.numeric import half_even, ratio_pct, relative_change_pct
 from landledger.functions.postcode import outward_code
 from landledger.operators.groups import mean_even, price_totals, stats_with_median, top_groups
 from landledger.operators.joins import join_on_keys, size_checked_broadcast
@@ -288,12 +288,3 @@ def report_results(sales: DataFrame) -> dict[str, DataFrame]:
         "postcode_area_most_expensive": postcode_top(sales),
         "postcode_area_least_expensive": postcode_bottom(sales),
     }
-
-
-__all__ = [
-    "core_stats", "by_property_type", "county_top", "county_bottom", "district_top",
-    "district_bottom", "postcode_top", "postcode_bottom", "tenure_summary",
-    "leasehold_share", "monthly_trend", "new_build_premium", "top_sales",
-    "cheapest_sales", "iqr_flags", "iqr_outlier_rates", "label_fences",
-    "outlier_rates", "report_results", "group_means", "ranked_means", "exact_mean",
-]

@@ -68,6 +68,3 @@ def with_register_columns(sales: DataFrame) -> DataFrame:
             .withColumn("property_type_label", property_type_label("property_type"))
             .select(*REGISTER_COLUMNS))
 
-
-def with_label(sales: DataFrame) -> DataFrame:
-    return sales.withColumn("property_type_label", property_type_label("property_type"))
