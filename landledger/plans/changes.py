@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landledger.operators.joins import BROADCAST_MAX_ROWS
+from landledger.operators.joins import BROADCAST_MAX_ROWS, size_checked_broadcast
 from landledger.schema import SALE_COLUMNS
 from landledger.sources.change_lines import ACCEPTED, REJECTED, SKIPPED, classify_lines
 
@@ -56,15 +56,23 @@ def load_audit(lines: DataFrame, files: DataFrame) -> DataFrame:
     ).withColumn("declared_match", F.col("declared_lines") == F.col("landed_lines"))
 
 
+def delivery_manifest(files: DataFrame) -> DataFrame:
+    """file_id, file_name and period of each delivery, broadcast when its size allows.
+
+    The manifest has one row per delivered file; it is materialised and
+    counted first, so the lines are joined where they lie instead of being
+    shuffled to meet it.
+    """
+    return size_checked_broadcast(files.select("file_id", "file_name", "period"))
+
+
 def change_records(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Accepted A, C and D records with the period and file name of their delivery.
 
-    Lines of deliveries missing from the manifest are dropped (inner join on
-    file_id against the manifest, which is small: one row per delivery).
+    Lines of deliveries missing from the manifest are dropped.
     """
     records = parsed_records(lines).where(F.col("record_status").isin(CHANGE_STATUSES))
-    manifest = files.select("file_id", "file_name", "period")
-    return records.join(manifest, "file_id", "inner")
+    return records.join(delivery_manifest(files), "file_id", "inner")
 
 
 def governing_changes(changes: DataFrame) -> DataFrame:
@@ -105,8 +113,7 @@ def merge_monthly_changes(register: DataFrame, lines: DataFrame, files: DataFram
 def new_records_once(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Accepted A records once per (file_name, line_no), so a re-delivered file counts once."""
     records = parsed_records(lines).where(F.col("record_status") == "A")
-    manifest = files.select("file_id", "file_name", "period")
-    joined = records.join(manifest, "file_id", "inner")
+    joined = records.join(delivery_manifest(files), "file_id", "inner")
     return joined.dropDuplicates(["file_name", "line_no"])
 
 

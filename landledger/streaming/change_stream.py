@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from landledger.plans.changes import CHANGE_STATUSES, apply_changes
+from landledger.plans.changes import CHANGE_STATUSES, apply_changes, delivery_manifest
 from landledger.schema import CHANGE_LINE_SCHEMA, SALE_COLUMNS, SALE_SCHEMA
 from landledger.sinks.files import exists
 from landledger.sources.change_lines import ACCEPTED, REJECTED, SKIPPED, classify_lines
@@ -54,13 +54,11 @@ def read_landed_lines(spark: SparkSession, landing: str,
 def accepted_with_delivery(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Accepted records with file_name and period of their delivery (stream-static join).
 
-    The manifest is one row per delivery; lines of deliveries missing from it
-    are dropped.
+    Lines of deliveries missing from the manifest are dropped.
     """
     classified = classify_lines(lines.select("file_id", "line_no", "line", "received_at"))
     accepted = classified.where(F.col("status") == ACCEPTED)
-    manifest = files.select("file_id", "file_name", "period")
-    return accepted.join(manifest, "file_id", "inner")
+    return accepted.join(delivery_manifest(files), "file_id", "inner")
 
 
 def _write_batch(batch: DataFrame, batch_id: int, table: str, *partitions: str) -> None:
