@@ -12,11 +12,11 @@ from pathlib import Path
 _SQL_DIR = Path(__file__).with_name("sql")
 
 
-def reference_sql(name: str) -> str | None:
+def expected_sql(name: str) -> str | None:
     """The SQL statement stating the result of query ``name``, if there is one."""
     path = _SQL_DIR / f"{name}.sql"
     return path.read_text() if path.exists() else None
 
 
-def reference_sql_names() -> list[str]:
+def expected_sql_names() -> list[str]:
     return sorted(p.stem for p in _SQL_DIR.glob("*.sql"))

@@ -1,4 +1,4 @@
-"""Reference for change-file parsing: a character scanner in plain Python."""
+"""A model of change-file parsing: a character scanner in plain Python."""
 import re, datetime
 CODES = [4, 5, 6, 14, 15]
 def scan(s):

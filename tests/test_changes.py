@@ -7,7 +7,7 @@ import pytest
 
 from landledger import jobs
 from landledger.plans.changes import line_rejects, parsed_records
-from tests.reference_parser import classify
+from tests.line_scanner import classify
 from tests.support import data_dir, rows_of
 
 FOLDERS = ["sf0.01", "odd"]
@@ -61,7 +61,7 @@ def test_load_audit(spark, folder):
 
 
 def _governing(lines, files):
-    """Last change per id by (period, file_name, line_no), from the reference scanner."""
+    """Last change per id by (period, file_name, line_no), from the plain-Python scanner."""
     manifest = {f.file_id: (f.period, f.file_name) for f in files.itertuples(index=False)}
     best = {}
     for f, n, _, st, _, rec in _classified(lines):
