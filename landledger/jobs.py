@@ -251,6 +251,16 @@ def district_rank_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.district_rank_by_year(read_sales(spark, data_dir))
 
 
+def county_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly median-price index per county against its first month."""
+    return market.county_price_index(read_sales(spark, data_dir))
+
+
+def postcode_area_yearly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-on-year median growth per outward postcode with enough sales in both years."""
+    return market.postcode_area_yearly_growth(read_sales(spark, data_dir))
+
+
 def monthly_volume_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales and new-build sales per property type label."""
     return market.monthly_volume_by_type(read_sales(spark, data_dir))

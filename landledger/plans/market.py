@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from landledger.functions.codes import property_type_label
 from landledger.functions.numeric import exact_mean, ratio_pct, relative_change_pct
+from landledger.functions.postcode import outward_code
 from landledger.operators.groups import price_totals, stats_with_median
 from landledger.operators.joins import join_on_keys
-from landledger.operators.quantiles import exact_median, nearest_rank_quantiles
+from landledger.operators.quantiles import exact_median, nearest_rank, value_stats
 from landledger.plans.report import outlier_rates
 
 # Fixed price cap and bucket width of the per-type price distribution.
@@ -146,10 +147,9 @@ def top_sales_by_county(sales: DataFrame, k: int = SALES_PER_COUNTY) -> DataFram
 
 def price_quantiles_by_county(sales: DataFrame) -> DataFrame:
     """Exact nearest-rank deciles and quartiles of price per county."""
-    counties = sales.groupBy("county").agg(F.count("price").alias("n_all"))
-    q = nearest_rank_quantiles(sales, ["county"], "price", COUNTY_QUANTILES).drop("n")
-    joined = join_on_keys(counties, q, ["county"], "left")
-    return joined.select("county", F.col("n_all").alias("n"), *COUNTY_QUANTILES)
+    positions = {name: nearest_rank(q) for name, q in COUNTY_QUANTILES.items()}
+    stats = value_stats(sales, ["county"], "price", positions)
+    return stats.select("county", "n", *COUNTY_QUANTILES)
 
 
 def district_leasehold_share(sales: DataFrame) -> DataFrame:
@@ -209,3 +209,38 @@ def monthly_volume_by_type(sales: DataFrame) -> DataFrame:
                  F.count_if(F.col("new_build") == "Y").alias("new_build_count"))
             .select(F.col("year").cast("int"), F.col("month").cast("int"),
                     "property_type_label", "count", "new_build_count"))
+
+
+def county_price_index(sales: DataFrame) -> DataFrame:
+    """Monthly median-price index per county: each month's exact median relative
+    to the county's first month with a median, times 100 (unrounded)."""
+    stats = stats_with_median(_dated(sales), ["county", "year", "month"])
+    # windows over the aggregated months of a county
+    whole = (Window.partitionBy("county").orderBy("year", "month")
+             .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    base = F.first("median", ignorenulls=True).over(whole)
+    return stats.select(
+        "county", F.col("year").cast("int"), F.col("month").cast("int"),
+        F.col("count").alias("sales"), F.col("median").alias("median_price"),
+        F.when(base != 0, F.col("median") / base * F.lit(100.0)).alias("price_index"),
+    )
+
+
+def postcode_area_yearly_growth(sales: DataFrame, min_count: int = MIN_DISTRICT_YEAR_SALES) -> DataFrame:
+    """Year-on-year change of the exact median price per outward postcode, for areas
+    with at least ``min_count`` sales in both the year and the year before."""
+    dated = _dated(sales).withColumn("postcode_area", outward_code("postcode"))
+    stats = (stats_with_median(dated, ["postcode_area", "year"])
+             .where(F.col("count") >= min_count))
+    # windows over the aggregated years of an area
+    w = Window.partitionBy("postcode_area").orderBy("year")
+    prev_ok = F.lag("year").over(w) == F.col("year") - 1
+    out = stats.select(
+        "postcode_area", F.col("year").cast("int"), F.col("count").alias("sales"),
+        F.col("median").alias("median_price"),
+        F.when(prev_ok, F.lag("median").over(w)).alias("previous_median"),
+        prev_ok.alias("_has_previous"),
+    )
+    return (out.where(F.col("_has_previous"))
+            .withColumn("growth_pct", relative_change_pct("median_price", "previous_median"))
+            .drop("_has_previous"))

@@ -19,7 +19,7 @@ from landledger.functions.numeric import half_even, ratio_pct, relative_change_p
 from landledger.functions.postcode import outward_code
 from landledger.operators.groups import mean_even, price_totals, stats_with_median, top_groups
 from landledger.operators.joins import join_on_keys, size_checked_broadcast
-from landledger.operators.quantiles import exact_median, nearest_rank_quantiles
+from landledger.operators.quantiles import exact_median, nearest_rank, order_statistics
 from landledger.schema import LISTING_COLUMNS
 
 # Minimum sales for a county, district or postcode area to be ranked.
@@ -208,9 +208,12 @@ def cheapest_sales(sales: DataFrame, k: int = SALES_LIST_SIZE,
                     [F.col("price").asc()], k)
 
 
-def label_fences(sales: DataFrame, key: str = "property_type_label") -> DataFrame:
-    """Nearest-rank quartiles and Tukey fences of price per value of ``key``."""
-    q = nearest_rank_quantiles(sales, [key], "price", {"q1": 0.25, "q3": 0.75})
+def label_fences(sales: DataFrame, key: str = "property_type_label",
+                 weight: str | None = None) -> DataFrame:
+    """Nearest-rank quartiles and Tukey fences of price per value of ``key``
+    (rows weighted by ``weight`` when given, as in a value-count table)."""
+    q = order_statistics(sales, [key], "price",
+                         {"q1": nearest_rank(0.25), "q3": nearest_rank(0.75)}, weight)
     iqr = F.col("q3") - F.col("q1")
     return q.select(
         key, "q1", "q3", iqr.alias("iqr"),
@@ -245,11 +248,12 @@ def iqr_flags(sales: DataFrame) -> DataFrame:
 def outlier_rates(sales: DataFrame, key: str) -> DataFrame:
     """Fences per group and the count of sales outside them.
 
-    Works on counts per (group, price) rather than on sale rows, so the
-    join with the fences is over distinct prices only.
+    Works on counts per (group, price) rather than on sale rows: the fences
+    and the outlier count both come from that one table, so the sales are
+    scanned once and the join with the fences is over distinct prices only.
     """
     counts = sales.groupBy(key, "price").agg(F.count(F.lit(1)).alias("c"))
-    fences = label_fences(sales, key)
+    fences = label_fences(counts, key, weight="c")
     joined = join_on_keys(counts, fences, [key], "left")
     return joined.groupBy(key).agg(
         F.first("q1", ignorenulls=True).alias("q1"),
