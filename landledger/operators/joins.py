@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landledger.session import reliable_checkpoint
+
 # Largest row count of a side that is broadcast after its size was measured.
 BROADCAST_MAX_ROWS = 2_000_000
 
@@ -38,7 +40,7 @@ def size_checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) ->
     the later join read the same data; above ``max_rows`` the table is
     returned unmarked and the planner picks a shuffle join.
     """
-    stored = df.checkpoint(eager=True)
+    stored = reliable_checkpoint(df)
     if stored.count() <= max_rows:
         return F.broadcast(stored)
     return stored

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from landledger.operators.joins import BROADCAST_MAX_ROWS, size_checked_broadcast
 from landledger.schema import SALE_COLUMNS
+from landledger.session import reliable_checkpoint
 from landledger.sources.change_lines import ACCEPTED, REJECTED, SKIPPED, classify_lines
 
 CHANGE_STATUSES = ["A", "C", "D"]
@@ -96,7 +97,7 @@ def apply_changes(register: DataFrame, governing: DataFrame,
     few enough, their ids are broadcast and the register is filtered where it
     lies, without a shuffle; beyond the limit both sides shuffle on the id.
     """
-    stored = governing.select(*SALE_COLUMNS).checkpoint(eager=True)
+    stored = reliable_checkpoint(governing.select(*SALE_COLUMNS))
     changed_ids = stored.select("transaction_id")
     if stored.count() <= max_broadcast_rows:
         changed_ids = F.broadcast(changed_ids)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landledger.plans import charts, report
+from landledger.session import reliable_checkpoint
 from landledger.sinks.exports import export_stacked, json_document, stack_sides, write_json_document
 from landledger.sources.sales import with_register_columns
 
@@ -122,7 +123,7 @@ def run_report(spark: SparkSession, sales: DataFrame, out_dir: str,
     (records for the JSON document's sections are counted in the document).
     """
     out = out_dir.rstrip("/")
-    loaded = with_register_columns(sales).checkpoint(eager=True)
+    loaded = reliable_checkpoint(with_register_columns(sales))
     base = loaded.drop("postcode_area", "property_type_label")
     results = report.report_results(base)
     # the results are small; caching them lets the JSON document, the CSV

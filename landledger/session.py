@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "landledger", master: str | None = None,
@@ -69,3 +69,12 @@ def work_path(spark: SparkSession, name: str) -> str:
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/landledger/{name}-{uuid.uuid4().hex[:12]}"
 
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Unlike a cache, the copy survives the loss of the executors that made it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
