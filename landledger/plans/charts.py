@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from landledger.functions.codes import month_name, property_type_label, tenure_chart_label
 from landledger.functions.numeric import exact_mean, thousands
 from landledger.operators.groups import mean_even, price_totals, ranked, stats_with_median
-from landledger.operators.quantiles import exact_median, nearest_rank_quantiles
+from landledger.operators.quantiles import exact_median, nearest_rank, order_statistics
 from landledger.plans import report
 
 # Histogram bins and the quantile that caps the prices it shows.
@@ -36,13 +36,21 @@ def property_type_bars(sales: DataFrame) -> DataFrame:
     )
 
 
-def _histogram_input(sales: DataFrame) -> tuple[Column, DataFrame]:
-    """The price cap (a scalar subquery) and the prices the histogram keeps."""
-    cap = (nearest_rank_quantiles(sales, [], "price", {"cap": HISTOGRAM_CAP_QUANTILE})
+def _kept_price_counts(sales: DataFrame) -> tuple[Column, DataFrame]:
+    """The price cap (a scalar subquery) and the counts per kept price.
+
+    One scan of the sales gives counts per (price, type kept); the cap is the
+    nearest-rank quantile over all of them, and the histogram and its summary
+    use the kept rows under the cap. Everything after the scan works on
+    distinct prices only.
+    """
+    keep_type = F.coalesce(F.col("property_type") != "O", F.lit(False))
+    counts = (sales.groupBy("price", keep_type.alias("kept_type"))
+              .agg(F.count(F.lit(1)).alias("c")))
+    cap = (order_statistics(counts, [], "price", {"cap": nearest_rank(HISTOGRAM_CAP_QUANTILE)},
+                            weight="c")
            .select("cap").scalar())
-    kept = (sales.where((F.col("price") <= cap) & F.col("property_type").isNotNull()
-                        & (F.col("property_type") != "O"))
-            .select("price"))
+    kept = counts.where(F.col("kept_type") & (F.col("price") <= cap)).select("price", "c")
     return cap, kept
 
 
@@ -52,28 +60,30 @@ def price_histogram(spark: SparkSession, sales: DataFrame, bins: int = HISTOGRAM
     Bin i spans [lo + i*(hi-lo)/bins, lo + (i+1)*(hi-lo)/bins). The first
     guess from the scaled offset is corrected by one step against those
     edges, so a price on an edge lands where the edge formula says. The
-    range is a one-row aggregate used as a scalar subquery.
+    range is a one-row aggregate used as a scalar subquery, attached once as
+    a column so the plan holds a single copy of it.
     """
-    _, kept = _histogram_input(sales)
+    _, kept = _kept_price_counts(sales)
     same = F.col("lo0") == F.col("hi0")
     bounds = kept.agg(F.min("price").alias("lo0"), F.max("price").alias("hi0")).select(F.struct(
         F.when(same, F.col("lo0") - F.lit(0.5)).otherwise(F.col("lo0").cast("double")).alias("lo"),
         F.when(same, F.col("hi0") + F.lit(0.5)).otherwise(F.col("hi0").cast("double")).alias("hi"),
     )).scalar()
-    lo, hi = bounds.getField("lo"), bounds.getField("hi")
+    lo, hi = F.col("_r.lo"), F.col("_r.hi")
 
     def edge(i: Column) -> Column:
         return lo + (i * (hi - lo)) / F.lit(float(bins))
 
-    x = F.col("price").cast("double")
+    x = F.col("x")
     guess = F.least(F.floor((x - lo) / (hi - lo) * F.lit(bins)), F.lit(bins - 1)).cast("int")
-    placed = kept.select(x.alias("x"), guess.alias("g"))
+    placed = (kept.select(F.col("price").cast("double").alias("x"), "c", bounds.alias("_r"))
+              .withColumn("g", guess))
     fixed = (F.when(F.col("x") < edge(F.col("g")), F.col("g") - 1)
              .when((F.col("g") < bins - 1) & (F.col("x") >= edge(F.col("g") + 1)), F.col("g") + 1)
              .otherwise(F.col("g")))
-    counts = placed.select(fixed.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
+    counts = placed.select(fixed.alias("bin"), "c").groupBy("bin").agg(F.sum("c").alias("count"))
     # the frame of all bins is joined with at most ``bins`` counted rows
-    frame = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
+    frame = spark.range(bins).select(F.col("id").cast("int").alias("bin"), bounds.alias("_r"))
     return (frame.join(F.broadcast(counts), "bin", "left")
             .select("bin", edge(F.col("bin")).alias("lower"), edge(F.col("bin") + 1).alias("upper"),
                     F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"))
@@ -82,9 +92,10 @@ def price_histogram(spark: SparkSession, sales: DataFrame, bins: int = HISTOGRAM
 
 def histogram_summary(sales: DataFrame) -> DataFrame:
     """The cap, the number of kept rows and their unrounded mean and median."""
-    cap, kept = _histogram_input(sales)
-    totals = kept.agg(F.count(F.lit(1)).alias("kept_rows"), F.sum("price").alias("total"))
-    median = exact_median(kept, [], "price", "median").select("median").scalar()
+    cap, kept = _kept_price_counts(sales)
+    totals = kept.agg(F.coalesce(F.sum("c"), F.lit(0)).cast("long").alias("kept_rows"),
+                      F.sum(F.col("price") * F.col("c")).alias("total"))
+    median = exact_median(kept, [], "price", "median", weight="c").select("median").scalar()
     return totals.select(cap.cast("long").alias("cap"), "kept_rows",
                          exact_mean("total", "kept_rows").alias("mean"), median.alias("median"))
 
