@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from landledger.functions.codes import property_type_label, tenure_name
 from landledger.functions.numeric import EXACT, div_half_away
 from landledger.operators.groups import mean_whole_half_away, price_totals, stats_with_median, top_groups
+from landledger.session import run_concurrently
 
 # Fixed cap and bucket width of the dashboard's price distribution.
 DISTRIBUTION_CAP = 1_200_000
@@ -183,14 +184,18 @@ def publish_questions(spark: SparkSession, sales: DataFrame, folder: str) -> Dat
     A BI tool reads the small tables instead of rescanning the register on
     every view. Returns one row per question: question_id and row_count.
     """
-    counts = []
-    for question_id, df in questions(sales).items():
-        path = f"{folder.rstrip('/')}/{question_id}"
-        with_display_names(question_id, df).coalesce(1).write.mode("overwrite").parquet(path)
-        stored = spark.read.parquet(path)
-        stored.createOrReplaceTempView(view_name(question_id))
-        counts.append(stored.agg(F.count(F.lit(1)).alias("row_count"))
-                      .select(F.lit(question_id).alias("question_id"), "row_count"))
+    def publish(question_id: str, df: DataFrame):
+        def write() -> DataFrame:
+            path = f"{folder.rstrip('/')}/{question_id}"
+            with_display_names(question_id, df).coalesce(1).write.mode("overwrite").parquet(path)
+            stored = spark.read.parquet(path)
+            stored.createOrReplaceTempView(view_name(question_id))
+            return (stored.agg(F.count(F.lit(1)).alias("row_count"))
+                    .select(F.lit(question_id).alias("question_id"), "row_count"))
+        return write
+
+    # the eight small writes are independent, so they run as concurrent jobs
+    counts = run_concurrently([publish(q, df) for q, df in questions(sales).items()])
     out = counts[0]
     for df in counts[1:]:
         out = out.unionByName(df)

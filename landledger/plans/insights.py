@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landledger.plans import charts, report
-from landledger.session import reliable_checkpoint
+from landledger.session import reliable_checkpoint, run_concurrently
 from landledger.sinks.exports import export_stacked, json_document, stack_sides, write_json_document
 from landledger.sources.sales import with_register_columns
 
@@ -119,39 +119,49 @@ def run_report(spark: SparkSession, sales: DataFrame, out_dir: str,
                with_charts: bool = True) -> DataFrame:
     """Load once, compute every report result and write all outputs under ``out_dir``.
 
-    Returns one row per written output: output name, path and row count
-    (records for the JSON document's sections are counted in the document).
+    The fifteen results are computed together and cached (they are small),
+    then the outputs, which only read them, are written concurrently.
+    Returns one row per written output: output name, path and row count.
     """
     out = out_dir.rstrip("/")
     loaded = reliable_checkpoint(with_register_columns(sales))
     base = loaded.drop("postcode_area", "property_type_label")
     results = report.report_results(base)
-    # the results are small; caching them lets the JSON document, the CSV
-    # exports and the chart datasets (which rebuild the same plans) reuse them
     for df in results.values():
         df.cache()
-    written = []
-
-    write_json_document(spark, insights_document(results, base), f"{out}/insights.json")
-    doc = spark.read.option("multiLine", True).json(f"{out}/insights.json")
-    written.append(doc.agg(F.count(F.lit(1)).alias("rows"))
-                   .select(F.lit("insights_json").alias("output"),
-                           F.lit(f"{out}/insights.json").alias("path"), "rows"))
-    for name, path, stacked in [
-        ("district_csv", f"{out}/insights_by_district.csv", district_extremes(base)),
-        ("postcode_csv", f"{out}/insights_postcode_area.csv", postcode_extremes(base)),
-        ("outliers_csv", f"{out}/insights_outliers.csv", extreme_sales(base)),
-    ]:
-        back = export_stacked(spark, stacked, path)
-        written.append(back.agg(F.count(F.lit(1)).alias("rows"))
-                       .select(F.lit(name).alias("output"), F.lit(path).alias("path"), "rows"))
-    if with_charts:
-        for name, build in CHART_DATASETS.items():
+    run_concurrently([df.count for df in results.values()])
+
+    def json_output() -> DataFrame:
+        path = f"{out}/insights.json"
+        write_json_document(spark, insights_document(results, base), path)
+        doc = spark.read.option("multiLine", True).json(path)
+        return doc.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit("insights_json").alias("output"), F.lit(path).alias("path"), "rows")
+
+    def csv_output(name: str, path: str, stacked: DataFrame):
+        def write() -> DataFrame:
+            back = export_stacked(spark, stacked, path)
+            return back.agg(F.count(F.lit(1)).alias("rows")).select(
+                F.lit(name).alias("output"), F.lit(path).alias("path"), "rows")
+        return write
+
+    def chart_output(name: str, build):
+        def write() -> DataFrame:
             path = f"{out}/charts/{name}"
             build(spark, base).coalesce(1).write.mode("errorifexists").parquet(path)
-            written.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
-                           .select(F.lit(f"chart_{name}").alias("output"),
-                                   F.lit(path).alias("path"), "rows"))
+            return spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
+                F.lit(f"chart_{name}").alias("output"), F.lit(path).alias("path"), "rows")
+        return write
+
+    tasks = [
+        json_output,
+        csv_output("district_csv", f"{out}/insights_by_district.csv", district_extremes(base)),
+        csv_output("postcode_csv", f"{out}/insights_postcode_area.csv", postcode_extremes(base)),
+        csv_output("outliers_csv", f"{out}/insights_outliers.csv", extreme_sales(base)),
+    ]
+    if with_charts:
+        tasks += [chart_output(name, build) for name, build in CHART_DATASETS.items()]
+    written = run_concurrently(tasks)
     summary = written[0]
     for df in written[1:]:
         summary = summary.unionByName(df)

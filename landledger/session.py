@@ -78,3 +78,18 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def run_concurrently(tasks: list, max_workers: int = 8) -> list:
+    """Run independent Spark actions from several driver threads at once.
+
+    Small jobs use only a few tasks each; submitting them together keeps the
+    executors busy instead of waiting on each job's scheduling in turn.
+    Results come back in the order of ``tasks``.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if not tasks:
+        return []
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        return list(pool.map(lambda task: task(), tasks))
