@@ -122,14 +122,16 @@ def order_statistics(df: DataFrame, keys: list[str], value: str | Column,
 
 
 def value_stats(df: DataFrame, keys: list[str], value: str | Column,
-                positions: Mapping[str, PositionFn]) -> DataFrame:
+                positions: Mapping[str, PositionFn],
+                weight: str | Column | None = None) -> DataFrame:
     """Per group: ``count`` (rows, null values included), ``n`` (non-null values),
     their exact ``total`` and the values at the wanted positions.
 
     Counts, sums and order statistics all come from one shuffled table of
     counts per (group, value), so the input is scanned and shuffled once.
+    With ``weight``, each input row stands for that many rows.
     """
-    counts = _value_counts(df, keys, value, None)
+    counts = _value_counts(df, keys, value, weight)
     totals = counts.groupBy("_g").agg(
         F.sum("_c").alias("count"),
         F.coalesce(F.sum(F.when(F.col("_v").isNotNull(), F.col("_c"))), F.lit(0)).alias("n"),

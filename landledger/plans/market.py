@@ -16,7 +16,7 @@ from landledger.functions.numeric import exact_mean, ratio_pct, relative_change_
 from landledger.functions.postcode import outward_code
 from landledger.operators.groups import price_totals, stats_with_median
 from landledger.operators.joins import join_on_keys
-from landledger.operators.quantiles import exact_median, nearest_rank, value_stats
+from landledger.operators.quantiles import lower_middle, nearest_rank, upper_middle, value_stats
 from landledger.plans.report import outlier_rates
 
 # Fixed price cap and bucket width of the per-type price distribution.
@@ -175,14 +175,14 @@ def rolling_12m_median_by_county(sales: DataFrame, months: int = ROLLING_MONTHS)
               .withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))
               .select("county", (F.col("idx") + F.col("shift")).alias("idx"), "price", "c"))
     spread = join_on_keys(spread, active, ["county", "idx"], "left_semi")
-    windows = spread.groupBy("county", "idx").agg(F.sum("c").alias("window_sales"))
-    medians = exact_median(spread, ["county", "idx"], "price", "window_median", weight="c").drop("n")
-    out = join_on_keys(windows, medians, ["county", "idx"], "left")
-    return out.select(
+    stats = value_stats(spread, ["county", "idx"], "price",
+                        {"_lo": lower_middle, "_hi": upper_middle}, weight="c")
+    median = (F.col("_lo").cast("double") + F.col("_hi").cast("double")) / F.lit(2.0)
+    return stats.select(
         "county",
         F.floor(F.col("idx") / 12).cast("int").alias("year"),
         (F.pmod(F.col("idx"), F.lit(12)) + 1).cast("int").alias("month"),
-        "window_sales", "window_median",
+        F.col("count").alias("window_sales"), median.alias("window_median"),
     )
 
 
