@@ -66,9 +66,22 @@ def _value_counts(df: DataFrame, keys: list[str], value: str | Column,
     return base.groupBy("_g", "_v").agg(F.sum("_w").alias("_c")).where(F.col("_c") > 0)
 
 
+# Band of the null value: below every real band, and never a target.
+_NULL_BAND = -(2 ** 31)
+
+
 def _positions_from_counts(counts: DataFrame, positions: Mapping[str, PositionFn]) -> DataFrame:
-    """Per group (_g): n and the value at each wanted position, from value counts."""
-    counts = counts.where(F.col("_v").isNotNull()).withColumn("_b", value_band(F.col("_v")))
+    """Per group (_g): n and the value at each wanted position, from value counts.
+
+    Null values stay in the counts under their own band and are left out
+    only through window results. A plain ``IS NOT NULL`` filter would be
+    pushed below the counting aggregate and make this input differ from the
+    counts that feed the group totals, so the scan and shuffle could no
+    longer be shared.
+    """
+    counts = counts.withColumn(
+        "_b", F.coalesce(value_band(F.col("_v")), F.lit(_NULL_BAND)))
+    real = F.col("_b") != _NULL_BAND
     # running count inside each (group, band) and the band's size
     band = Window.partitionBy("_g", "_b")
     upto = band.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -77,15 +90,16 @@ def _positions_from_counts(counts: DataFrame, positions: Mapping[str, PositionFn
     # band offsets per group: a few hundred bands at most
     per_group = Window.partitionBy("_g")
     before = per_group.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    size = F.when(real, F.col("_bc")).otherwise(F.lit(0))
     bands = (ranked.groupBy("_g", "_b").agg(F.max("_bc").alias("_bc"))
-             .withColumn("_n", F.sum("_bc").over(per_group))
-             .withColumn("_bstart", F.coalesce(F.sum("_bc").over(before), F.lit(0))))
+             .withColumn("_n", F.sum(size).over(per_group))
+             .withColumn("_bstart", F.coalesce(F.sum(size).over(before), F.lit(0))))
     wanted = F.array(*[
         F.struct(F.lit(name).alias("name"), fn(F.col("_n")).cast("long").alias("pos"))
         for name, fn in positions.items()
     ])
     targets = (bands
-               .withColumn("_tp", F.filter(wanted, lambda t: (t["pos"] >= F.col("_bstart"))
+               .withColumn("_tp", F.filter(wanted, lambda t: real & (t["pos"] >= F.col("_bstart"))
                                            & (t["pos"] < F.col("_bstart") + F.col("_bc"))))
                .where(F.size("_tp") > 0)
                .select("_g", "_b", "_bstart", "_n", "_tp"))

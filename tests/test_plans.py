@@ -47,3 +47,28 @@ def test_fences_are_broadcast_to_the_sale_rows(spark):
     df = jobs.iqr_flags(spark, data_dir("sf0.001"))
     df.collect()
     assert "BroadcastHashJoin" in plan_of(df)
+
+
+def test_merge_filters_the_register_without_a_shuffle(spark):
+    from landledger.plans import changes
+    from landledger.sources.tables import read_change_files, read_change_lines, read_sales
+    folder = data_dir("sf0.001")
+    merged = changes.merge_monthly_changes(read_sales(spark, folder), read_change_lines(spark, folder),
+                                           read_change_files(spark, folder))
+    merged.collect()
+    plan = plan_of(merged)
+    assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
+    register_scan = [line for line in plan.split("\n") if "FileScan parquet" in line
+                     and "property_sales" in line]
+    assert register_scan
+    anti = plan.split("LeftAnti", 1)[1]
+    assert "Exchange hashpartitioning(transaction_id" not in anti.split("BroadcastExchange")[0]
+
+
+def test_grouped_medians_scan_the_register_once(spark):
+    df = jobs.by_property_type(spark, data_dir("sf0.001"))
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    final = plan.split("== Initial Plan ==")[0]
+    scans = [line for line in final.split("\n") if "FileScan parquet" in line]
+    assert len(scans) == 1
