@@ -170,7 +170,11 @@ def rolling_12m_median_by_county(sales: DataFrame, months: int = ROLLING_MONTHS)
     """
     dated = _dated(sales).withColumn("idx", _month_index(F.col("year"), F.col("month")))
     counts = dated.groupBy("county", "idx", "price").agg(F.count(F.lit(1)).alias("c"))
-    active = counts.select("county", "idx").distinct()
+    # months with a sale, taken from the counts; the filter on the summed rows
+    # keeps this on the shared shuffle (a bare distinct is re-planned as a
+    # second scan of the sales)
+    active = (counts.groupBy("county", "idx").agg(F.sum("c").alias("_rows"))
+              .where(F.col("_rows") > 0).select("county", "idx"))
     spread = (counts
               .withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))
               .select("county", (F.col("idx") + F.col("shift")).alias("idx"), "price", "c"))
