@@ -11,9 +11,14 @@ from tests.support import data_dir
 LABELS = {"D": "Detached", "S": "Semi-detached", "T": "Terraced", "F": "Flat/Maisonette", "O": "Other"}
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request):
+    return data_dir(request.param)
+
+
 @pytest.fixture(scope="module")
-def sales():
-    return pd.read_parquet(f"{data_dir('sf0.01')}/property_sales.parquet")
+def sales(folder):
+    return pd.read_parquet(f"{folder}/property_sales.parquet")
 
 
 def _groups(frame, key):
@@ -28,8 +33,8 @@ def _rank_ok(values, v, target, slack):
     return lo <= hi and (lo - slack <= target <= hi + slack)
 
 
-def test_approx_district_median(spark, sales):
-    got = {r["district"]: r for r in jobs.approx_district_median(spark, data_dir("sf0.01")).collect()}
+def test_approx_district_median(spark, sales, folder):
+    got = {r["district"]: r for r in jobs.approx_district_median(spark, folder).collect()}
     groups = _groups(sales, "district")
     assert set(got) == set(groups)
     for d, g in groups.items():
@@ -42,10 +47,10 @@ def test_approx_district_median(spark, sales):
         assert _rank_ok(prices, got[d]["approx_median"], n / 2, 0.01 * n + 1)
 
 
-def test_approx_price_deciles(spark, sales):
+def test_approx_price_deciles(spark, sales, folder):
     labelled = sales.assign(label=sales.property_type.map(lambda c: LABELS.get(c, c)))
     got = {(r["property_type_label"], r["decile"]): r["value"]
-           for r in jobs.approx_price_deciles_by_type(spark, data_dir("sf0.01")).collect()}
+           for r in jobs.approx_price_deciles_by_type(spark, folder).collect()}
     expected_keys = set()
     for label, g in _groups(labelled, "label").items():
         prices = g.price.dropna().astype(int).tolist()
@@ -58,9 +63,9 @@ def test_approx_price_deciles(spark, sales):
     assert set(got) == expected_keys
 
 
-def test_approx_distinct_postcodes(spark, sales):
+def test_approx_distinct_postcodes(spark, sales, folder):
     got = {r["district"]: r for r in
-           jobs.approx_distinct_postcodes_by_district(spark, data_dir("sf0.01")).collect()}
+           jobs.approx_distinct_postcodes_by_district(spark, folder).collect()}
     for d, g in _groups(sales, "district").items():
         exact = g.postcode.dropna().nunique()
         assert got[d]["rows"] == len(g)
