@@ -125,3 +125,14 @@ def test_parser_on_made_up_lines(spark):
     assert set(parsed) == {"{A}", "{B}"}
     assert parsed["{B}"]["paon"] == 'THE "OLD" MILL, X'
     assert parsed["{B}"]["price"] is None and parsed["{B}"]["postcode"] == ""
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_merge_is_idempotent(spark, folder):
+    from landledger.plans.changes import merge_monthly_changes
+    from landledger.sources.tables import read_change_files, read_change_lines, read_sales
+    path, _, _ = _tables(folder)
+    lines, files = read_change_lines(spark, path), read_change_files(spark, path)
+    once = merge_monthly_changes(read_sales(spark, path), lines, files)
+    twice = merge_monthly_changes(once, lines, files)
+    assert _sorted(rows_of(once.toPandas())) == _sorted(rows_of(twice.toPandas()))

@@ -101,3 +101,18 @@ def test_register_refresh_job_reads_back_every_row(spark):
     assert back.columns == REGISTER_COLUMNS
     assert back.count() == read_sales(spark, folder).count()
     assert back.select(*SALE_COLUMNS).exceptAll(read_sales(spark, folder)).count() == 0
+
+
+def test_lookup_layout_files_are_sorted_for_lookups(spark, tmp_path):
+    import glob
+
+    import pyarrow.parquet as pq
+    path = str(tmp_path / "layout")
+    register_sink.write_lookup_layout(spark, read_sales(spark, data_dir("sf0.01")), path)
+    files = glob.glob(f"{path}/property_type=*/*.parquet")
+    assert files
+    for f in files:
+        t = pq.ParquetFile(f).read(columns=["district", "county", "date_of_transfer"]).to_pylist()
+        keys = [((r["district"] is not None, r["district"] or ""), (r["county"] is not None, r["county"] or ""),
+                 (r["date_of_transfer"] is not None, r["date_of_transfer"] or 0)) for r in t]
+        assert keys == sorted(keys), f
