@@ -116,3 +116,28 @@ def test_lookup_layout_files_are_sorted_for_lookups(spark, tmp_path):
         keys = [((r["district"] is not None, r["district"] or ""), (r["county"] is not None, r["county"] or ""),
                  (r["date_of_transfer"] is not None, r["date_of_transfer"] or 0)) for r in t]
         assert keys == sorted(keys), f
+
+
+def test_report_job_writes_every_output(spark, tmp_path):
+    golden = read_extract_csv(spark, write_golden(tmp_path))
+    out = str(tmp_path / "report")
+    summary = {r["output"]: r["rows"] for r in insights.run_report(spark, golden, out).collect()}
+    assert set(summary) == {"insights_json", "district_csv", "postcode_csv", "outliers_csv"} | {
+        f"chart_{name}" for name in insights.CHART_DATASETS}
+    # 13 most expensive sales (all rows) and 12 cheapest above 1,000
+    assert summary["outliers_csv"] == 25
+    assert summary["chart_histogram"] == 60
+    doc = json.loads(open(f"{out}/insights.json").read())
+    assert doc["core_stats"]["total_transactions"] == 13
+    lines = open(f"{out}/insights_outliers.csv").read().splitlines()
+    assert lines[0].startswith("side,position,price,date_of_transfer")
+    assert lines[1].startswith("most,1,9000000,2026-04-30 00:00,")
+
+
+def test_cli_refresh(spark, tmp_path, capsys):
+    from landledger import cli
+    spark.sql("DROP TABLE IF EXISTS cli_register")
+    cli.main(["refresh", "--extract", write_golden(tmp_path), "--csv", "--table", "cli_register",
+              "--work", str(tmp_path / "work")])
+    assert "rows read 13, rows stored 13" in capsys.readouterr().out
+    assert spark.table("cli_register").count() == 13
