@@ -72,3 +72,35 @@ def test_grouped_medians_scan_the_register_once(spark):
     final = plan.split("== Initial Plan ==")[0]
     scans = [line for line in final.split("\n") if "FileScan parquet" in line]
     assert len(scans) == 1
+
+
+def _single_partition_inputs(plan: str) -> list[str]:
+    """Subtrees feeding an ``Exchange SinglePartition`` that reach a file scan
+    without passing an aggregate, a top-k or another exchange."""
+    lines = plan.split("\n")
+    found = []
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" not in line:
+            continue
+        depth = len(line) - len(line.lstrip(" :+-"))
+        for below in lines[i + 1:]:
+            if len(below) - len(below.lstrip(" :+-")) <= depth:
+                break
+            if any(k in below for k in ("HashAggregate", "TakeOrderedAndProject", "Exchange",
+                                        "QueryStage", "WindowGroupLimit")):
+                break
+            if "FileScan" in below or "Scan " in below:
+                found.append(below.strip())
+                break
+    return found
+
+
+def test_no_raw_rows_reach_a_single_partition(spark):
+    from landledger import cli
+    offenders = {}
+    for name in cli.job_names():
+        df = getattr(jobs, name)(spark, data_dir("sf0.001"))
+        raw = _single_partition_inputs(df._jdf.queryExecution().executedPlan().toString())
+        if raw:
+            offenders[name] = raw
+    assert offenders == {}
