@@ -95,12 +95,16 @@ def _single_partition_inputs(plan: str) -> list[str]:
     return found
 
 
-def test_no_raw_rows_reach_a_single_partition(spark):
+def test_every_job_stays_distributed_and_in_the_jvm(spark):
+    """No job sends raw rows to a single partition or evaluates Python."""
     from landledger import cli
     offenders = {}
     for name in cli.job_names():
         df = getattr(jobs, name)(spark, data_dir("sf0.001"))
-        raw = _single_partition_inputs(df._jdf.queryExecution().executedPlan().toString())
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        raw = _single_partition_inputs(plan)
         if raw:
             offenders[name] = raw
+        if "Python" in plan or "ArrowEval" in plan:
+            offenders[name] = "python evaluation"
     assert offenders == {}
