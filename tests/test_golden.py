@@ -133,9 +133,18 @@ def test_histogram_and_summary(spark, golden):
     assert bins[0]["lower"] == 1000.0 and bins[59]["upper"] == 1200001.0
 
 
-def test_bad_input_fails_the_load(spark, tmp_path):
-    # a made-up extract with a malformed price
-    path = tmp_path / "bad.csv"
-    path.write_text('"{B1}","£250,000","2026-01-05 00:00","AB1 2CD","D","N","F","1","","S","","T","D","C","A","A"\n')
+BAD_LINES = {
+    # made-up extract lines, each with one defect
+    "price": '"{B1}","£250,000","2026-01-05 00:00","AB1 2CD","D","N","F","1","","S","","T","D","C","A","A"',
+    "date": '"{B2}","250000","05/01/2026","AB1 2CD","D","N","F","1","","S","","T","D","C","A","A"',
+    "fields": '"{B3}","250000","2026-01-05 00:00","AB1 2CD","D","N","F","1","","S","","T","D","C","A"',
+    "code": '"{B4}","250000","2026-01-05 00:00","AB1 2CD","DD","N","F","1","","S","","T","D","C","A","A"',
+}
+
+
+@pytest.mark.parametrize("defect", sorted(BAD_LINES))
+def test_bad_input_fails_the_load(spark, tmp_path, defect):
+    path = tmp_path / f"bad-{defect}.csv"
+    path.write_text(BAD_LINES[defect] + "\n")
     with pytest.raises(Exception):
         read_extract_csv(spark, str(path)).collect()
