@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landledger.plans import approx, changes, charts, dashboard, insights, market, quality, report
 from landledger.schema import SALE_SCHEMA
-from landledger.session import work_path
+from landledger.session import run_concurrently, work_path
 from landledger.sinks import register as register_sink
 from landledger.sources.tables import read_change_files, read_change_lines, read_sales
 
@@ -340,10 +340,17 @@ def monthly_change_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_path(spark, "merge")
     lines = read_change_lines(spark, data_dir)
     files = read_change_files(spark, data_dir)
-    changes.line_rejects(lines).write.mode("errorifexists").parquet(f"{folder}/quarantine")
     table = "sales_register_merged"
-    merged = changes.merge_monthly_changes(read_sales(spark, data_dir), lines, files)
-    register_sink.replace_table(spark, merged, table, SALE_SCHEMA, folder, f"{folder}/register")
+
+    def quarantine() -> None:
+        changes.line_rejects(lines).write.mode("errorifexists").parquet(f"{folder}/quarantine")
+
+    def merge() -> None:
+        merged = changes.merge_monthly_changes(read_sales(spark, data_dir), lines, files)
+        register_sink.replace_table(spark, merged, table, SALE_SCHEMA, folder, f"{folder}/register")
+
+    # the quarantine and the merge read the same lines but are independent
+    run_concurrently([quarantine, merge])
     return spark.table(table)
 
 
