@@ -1,7 +1,7 @@
 """Command line: run the report job, refresh the register or run one named job.
 
     python -m landledger.cli report  --extract PATH [--csv] --out DIR [--no-charts]
-    python -m landledger.cli refresh --extract PATH [--csv] --table NAME --work DIR
+    python -m landledger.cli refresh --extract PATH [--csv] --table NAME --work DIR [--location DIR]
     python -m landledger.cli run     NAME --data DIR [--out DIR]
 
 ``--extract`` is a data folder holding ``property_sales.parquet`` or, with
@@ -45,6 +45,7 @@ def main(argv: list[str] | None = None) -> None:
     ref.add_argument("--csv", action="store_true")
     ref.add_argument("--table", required=True)
     ref.add_argument("--work", required=True)
+    ref.add_argument("--location", help="where the table's files live when it is created")
     run = sub.add_parser("run", help="run one named job over a data folder")
     run.add_argument("name", choices=job_names())
     run.add_argument("--data", required=True)
@@ -57,7 +58,7 @@ def main(argv: list[str] | None = None) -> None:
                    with_charts=not args.no_charts).show(truncate=False)
     elif args.command == "refresh":
         result = refresh_register(spark, _extract(spark, args.extract, args.csv), args.table,
-                                  args.work)
+                                  args.work, args.location)
         print(f"rows read {result.rows_read}, rows stored {result.rows_stored}")
     else:
         df = getattr(jobs, args.name)(spark, args.data)

@@ -138,6 +138,6 @@ def test_cli_refresh(spark, tmp_path, capsys):
     from landledger import cli
     spark.sql("DROP TABLE IF EXISTS cli_register")
     cli.main(["refresh", "--extract", write_golden(tmp_path), "--csv", "--table", "cli_register",
-              "--work", str(tmp_path / "work")])
+              "--work", str(tmp_path / "work"), "--location", str(tmp_path / "table")])
     assert "rows read 13, rows stored 13" in capsys.readouterr().out
     assert spark.table("cli_register").count() == 13
