@@ -6,9 +6,13 @@ the whole table, with the digest columns that callers compare.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
-from landledger.llm import repetition, simhash
+from landledger.llm import repetition, simhash, token_shards
+from landledger.session import work_path
 from landledger.sources.tables import table_path
 
 
@@ -16,6 +20,11 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def _tokenizer(name: str, folder: str | None = None) -> Path:
+    """A tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"]) / name
+
+
 def repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length, symbol and repetition measures per document and whether it is kept."""
     return repetition.judge_repetition(_table(spark, data_dir, "documents"))
@@ -24,3 +33,11 @@ def repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint of each document and its group of near-duplicates."""
     return simhash.near_duplicate_groups(_table(spark, data_dir, "documents"))
+
+
+def token_shard_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the documents' token ids to searchable shards and list what the files hold."""
+    path = work_path(spark, "token-shards")
+    definition = _tokenizer("byte_bpe_50k.json").read_text(encoding="utf-8")
+    token_shards.write_shards(_table(spark, data_dir, "documents"), definition, 2, path)
+    return token_shards.shard_contents(spark, path)
