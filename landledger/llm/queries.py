@@ -11,10 +11,13 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landledger.llm import repetition, simhash, token_shards
+from landledger.llm import personal_data, repetition, simhash, token_shards, url_filter
 from landledger.session import work_path
 from landledger.sources.tables import table_path
 
+URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow",
+             "net/es/": "block", "net/fr/": "block"}
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -41,3 +44,13 @@ def token_shard_index(spark: SparkSession, data_dir: str) -> DataFrame:
     definition = _tokenizer("byte_bpe_50k.json").read_text(encoding="utf-8")
     token_shards.write_shards(_table(spark, data_dir, "documents"), definition, 2, path)
     return token_shards.shard_contents(spark, path)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data found in each document, by format and by context."""
+    return personal_data.find_personal_data(_table(spark, data_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by rule or by the words in it."""
+    return url_filter.judge_urls(_table(spark, data_dir, "pages"), URL_RULES)
