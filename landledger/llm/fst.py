@@ -23,7 +23,7 @@ SPACE = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
 # Segments whose ids a task remembers before it starts over.
-KNOWN_SEGMENTS = 400_000
+KNOWN_SEGMENTS = 300_000
 # SentencePiece scores a character without a piece this much below the least likely piece.
 UNKNOWN_PENALTY = 10.0
 
@@ -79,7 +79,7 @@ class PieceTransducer:
             return True
         pair = (left, right)
         if pair not in self.together:
-            if len(self.together) > 4 * KNOWN_SEGMENTS:
+            if len(self.together) > KNOWN_SEGMENTS:
                 self.together.clear()
             self.together[pair] = self._merged(left + right) == [left, right]
         return self.together[pair]

@@ -10,8 +10,10 @@ import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from landledger.llm import personal_data, repetition, simhash, token_shards, url_filter
+from landledger.llm import (decontamination, personal_data, piece_tokens, repetition, simhash, site_quality,
+                            token_shards, url_filter)
 from landledger.session import work_path
 from landledger.sources.tables import table_path
 
@@ -54,3 +56,20 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, by rule or by the words in it."""
     return url_filter.judge_urls(_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, word for word or with other names and numbers."""
+    return decontamination.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is good and not toxic, by its words and its site."""
+    labels = _table(spark, data_dir, "labels").select(
+        "doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).cast("int").alias("good"))
+    return site_quality.judge_quality(_table(spark, data_dir, "documents"), labels)
+
+
+def sentencepiece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece token count and checksum of each document, and whether decoding restores it."""
+    return piece_tokens.token_digests(_table(spark, data_dir, "documents"), _tokenizer("piece_bpe_32k.model").read_bytes())
