@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landledger.llm import (decontamination, personal_data, piece_tokens, repetition, simhash, site_quality,
+from landledger.llm import (decontamination, line_dedup, personal_data, piece_tokens, repetition, simhash, site_quality,
                             token_shards, url_filter)
 from landledger.session import work_path
 from landledger.sources.tables import table_path
@@ -73,3 +73,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentencepiece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """SentencePiece token count and checksum of each document, and whether decoding restores it."""
     return piece_tokens.token_digests(_table(spark, data_dir, "documents"), _tokenizer("piece_bpe_32k.model").read_bytes())
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that an earlier document, or line, already has."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(docs)
