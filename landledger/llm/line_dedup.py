@@ -27,7 +27,7 @@ from landledger.session import reliable_checkpoint
 MIN_CHARS = 20
 PLACE = ["doc_id", "text_id", "line_no"]
 # Rows of fixed width (under 80 bytes) up to this number are broadcast.
-BROADCAST_ROWS = 500_000
+BROADCAST_ROWS = 200_000
 
 # m is the length that a line is compared at: its own, or one less against shorter lines.
 HALVES = [f"xxhash64(m{k}, {side})" for k in (0, 1) for side in (

@@ -10,67 +10,85 @@ lost task leaves no half-written shard and any store that Spark reaches works.
 from __future__ import annotations
 
 import functools
-import os
-import re
+import json
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
+from tokenizers import Tokenizer
 
 from landledger.llm.wavelet import WaveletMatrix
 
 # A shard closes once it holds this many ids.
 SHARD_TOKENS = 1 << 21
 # Words whose ids a task remembers before it starts over.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_000_000
 SHARD = "part int, number int, doc_ids array<long>, ends array<long>, n_tokens long, planes array<binary>"
 
-# A space after other white space joins it to one token; at any other space the text can be cut.
-JOINED_SPACE = re.compile(r"[^\S\x1c-\x1f] ")
+# How byte-level BPE cuts a text before it merges anything.
+PRETOKENS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+# Its alphabet: printable bytes stand for themselves, the others for characters from U+0100 on.
+PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+ALPHABET = {byte: 0x100 + k for k, byte in enumerate(b for b in range(0x100) if b not in PRINTABLE)}
 
 
 class TextEncoder:
-    """Encodes texts as the tokenizer would, remembering the ids of each word.
+    """Encodes texts as a byte-level BPE tokenizer would, remembering the ids of each word.
 
-    A byte-level BPE tokenizer never merges across a space that follows a
-    character other than white space, so words can be encoded one by one.
-    Texts with joined spaces or special tokens are encoded whole.
+    Texts are cut at spaces, which always begin a new token unless white space
+    follows; texts with such spaces are cut as a whole. Texts that spell a
+    special token go to the tokenizer unchanged.
     """
 
     def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
-        from tokenizers import Tokenizer
-
         self.tokenizer = Tokenizer.from_str(definition)
+        cut = json.loads(definition)
+        rule = cut["pre_tokenizer"] or {}
+        if cut["normalizer"] or (rule.get("type"), rule.get("add_prefix_space"), rule.get("use_regex", True)) != (
+                "ByteLevel", False, True):
+            raise ValueError("only byte-level BPE without normalisation or prefix space is supported")
         self.bits = max(self.tokenizer.get_vocab_size() - 1, 1).bit_length()
         self.kind = np.uint16 if self.bits <= 16 else np.uint32
-        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.whole = re.compile("|".join([JOINED_SPACE.pattern, *added]))
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, self.kind).tobytes() for e in found]
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.known: dict[str, bytes | None] = {}
+        self.parts: dict[str, bytes] = {}
+
+    def _ids(self, text: str) -> bytes:
+        """The ids of a text, token by token."""
+        found = []
+        for part in PRETOKENS.findall(text):
+            ids = self.parts.get(part)
+            if ids is None:
+                if len(self.parts) > KNOWN_WORDS:
+                    self.parts.clear()
+                letters = part.encode("utf-8").decode("latin-1").translate(ALPHABET)
+                ids = np.array([t.id for t in self.tokenizer.model.tokenize(letters)], self.kind).tobytes()
+                self.parts[part] = ids
+            found.append(ids)
+        return b"".join(found)
 
     def __call__(self, text: str) -> bytes:
         """The ids of ``text``, in 2 or 4 bytes each."""
-        if self.whole.search(text):
-            return self._encode([text])[0]
+        if any(token in text for token in self.special):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
         first, *words = text.split(" ")
+        known = self.known
         try:
-            rest = b"".join([self.known[w] for w in words])
+            found = [known[w] for w in words]
         except KeyError:
-            if len(self.known) > KNOWN_WORDS:
-                self.known.clear()
-            new = list({w for w in words if w not in self.known})
-            self.known.update(zip(new, self._encode([" " + w for w in new]), strict=True))
-            rest = b"".join([self.known[w] for w in words])
-        return self._encode([first])[0] + rest
+            if len(known) > KNOWN_WORDS:
+                known.clear()
+            for w in words:
+                if w not in known:
+                    known[w] = None if not w or w[0].isspace() else self._ids(" " + w)
+            found = [known[w] for w in words]
+        return self._ids(text) if None in found else self._ids(first) + b"".join(found)
 
 
 @functools.lru_cache(maxsize=2)
