@@ -16,7 +16,7 @@ import inspect
 
 from landledger import jobs
 from landledger.plans.insights import run_report
-from landledger.session import build_session
+from landledger.session import build_session, work_path
 from landledger.sinks.register import refresh_register
 from landledger.sources.sales import read_extract_csv
 from landledger.sources.tables import read_sales
@@ -25,7 +25,7 @@ from landledger.sources.tables import read_sales
 def job_names() -> list[str]:
     return sorted(name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
                   if fn.__module__ == jobs.__name__ and list(inspect.signature(fn).parameters)
-                  == ["spark", "data_dir"])
+                  [:2] == ["spark", "data_dir"])
 
 
 def _extract(spark, path: str, csv: bool):
@@ -54,7 +54,12 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session()
     if args.command == "report":
-        run_report(spark, _extract(spark, args.extract, args.csv), args.out,
+        extract = _extract(spark, args.extract, args.csv)
+        if args.csv:
+            stored = work_path(spark, "extract")
+            extract.write.parquet(stored)
+            extract = spark.read.parquet(stored)
+        run_report(spark, extract, args.out,
                    with_charts=not args.no_charts).show(truncate=False)
     elif args.command == "refresh":
         result = refresh_register(spark, _extract(spark, args.extract, args.csv), args.table,

@@ -142,11 +142,17 @@ def dash_new_build_premium(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saved_questions_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the eight questions as small tables and views; rows per question."""
+    """Publish the eight questions as small catalog tables; rows per question."""
     folder = work_path(spark, "questions")
     return dashboard.publish_questions(spark, read_sales(spark, data_dir), folder)
 
 
+def question_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the eight questions and list what other sessions find of them."""
+    saved_questions_publish(spark, data_dir)
+    return dashboard.question_catalog(spark)
+
+
 # --- chart datasets -------------------------------------------------------
 
 def chart_property_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,6 +262,16 @@ def county_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.county_price_index(read_sales(spark, data_dir))
 
 
+def county_mix_adjusted_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly price index per county at a fixed mix of property types."""
+    return market.county_mix_adjusted_index(read_sales(spark, data_dir))
+
+
+def resale_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price change of each sale of a property that was sold before."""
+    return market.resale_price_changes(read_sales(spark, data_dir))
+
+
 def postcode_area_yearly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-on-year median growth per outward postcode with enough sales in both years."""
     return market.postcode_area_yearly_growth(read_sales(spark, data_dir))
@@ -310,8 +326,10 @@ def approx_distinct_postcodes_by_district(spark: SparkSession, data_dir: str) ->
 # --- monthly change files -------------------------------------------------
 
 def update_file_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted change-file lines as typed records."""
-    return changes.parsed_records(read_change_lines(spark, data_dir))
+    """Accepted change-file lines as typed records; rejected ones go to a quarantine table."""
+    lines = read_change_lines(spark, data_dir)
+    changes.line_rejects(lines).write.parquet(work_path(spark, "rejected-lines"))
+    return changes.parsed_records(lines)
 
 
 def update_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -354,6 +372,12 @@ def monthly_change_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(table)
 
 
+def register_as_of_period(spark: SparkSession, data_dir: str, period: str = "2025-12") -> DataFrame:
+    """The register as it stood after the change files of ``period``."""
+    return changes.register_as_of(read_sales(spark, data_dir), read_change_lines(spark, data_dir),
+                                  read_change_files(spark, data_dir), period)
+
+
 # --- storing and exporting ------------------------------------------------
 
 def register_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -111,6 +111,14 @@ def merge_monthly_changes(register: DataFrame, lines: DataFrame, files: DataFram
     return apply_changes(register, governing_changes(change_records(lines, files)))
 
 
+def register_as_of(register: DataFrame, lines: DataFrame, files: DataFrame, period: str) -> DataFrame:
+    """The register after the change files up to ``period`` (``yyyy-MM``, inclusive).
+
+    Later files never matter, so the figures of a past month can be made again.
+    """
+    return merge_monthly_changes(register, lines, files.where(F.col("period") <= period))
+
+
 def new_records_once(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Accepted A records once per (file_name, line_no), so a re-delivered file counts once."""
     records = parsed_records(lines).where(F.col("record_status") == "A")

@@ -10,6 +10,8 @@ happens before the final one.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from landledger.functions.codes import property_type_label, tenure_name
 from landledger.functions.numeric import EXACT, div_half_away
 from landledger.operators.groups import mean_whole_half_away, price_totals, stats_with_median, top_groups
 from landledger.session import run_concurrently
+from landledger.sinks.register import replace_table
 
 # Fixed cap and bucket width of the dashboard's price distribution.
 DISTRIBUTION_CAP = 1_200_000
@@ -48,6 +51,17 @@ QUESTIONS = {
                            "avg_existing": "Avg Existing", "premium_pct": "Premium %"}),
 }
 
+DESCRIPTIONS = {
+    "by-property-type": "Sales count and whole-pound mean price per property type.",
+    "price-distribution": "Sales per £20,000 price bucket up to £1.2M, without Other property types.",
+    "monthly-trend": "Sales count and median price per month of the year.",
+    "district-most-expensive": "The 15 districts with the highest mean price, from 15 sales on.",
+    "district-least-expensive": "The 15 districts with the lowest mean price, from 15 sales on.",
+    "freehold-leasehold": "Sales count and whole-pound mean price per tenure.",
+    "leasehold-share": "How many sales of each property type were leasehold.",
+    "new-build-premium": "Mean price of new homes against existing ones per property type.",
+}
+
 
 def _labelled(sales: DataFrame) -> DataFrame:
     return sales.withColumn("property_type_label", property_type_label("property_type"))
@@ -172,31 +186,47 @@ def with_display_names(question_id: str, df: DataFrame) -> DataFrame:
     return df.select(*[F.col(c).alias(names.get(c, c)) for c in df.columns])
 
 
-def view_name(question_id: str) -> str:
-    """Temporary view name of a published question (ids use hyphens)."""
+def table_name(question_id: str) -> str:
+    """Catalog table of a published question (ids use hyphens)."""
     return "question_" + question_id.replace("-", "_")
 
 
+def _text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def publish_questions(spark: SparkSession, sales: DataFrame, folder: str) -> DataFrame:
-    """Write each question's result as a small Parquet table under ``folder``
-    and (re)register a view over it, replacing earlier copies.
+    """Store each question's result as a small catalog table with title and description.
 
-    A BI tool reads the small tables instead of rescanning the register on
-    every view. Returns one row per question: question_id and row_count.
+    Other sessions open the tables by name and need not scan the register.
+    Publishing again switches each table to new files under ``folder``, so a
+    failed run leaves the old answers in place. Returns question_id and
+    row_count per question.
     """
     def publish(question_id: str, df: DataFrame):
         def write() -> DataFrame:
-            path = f"{folder.rstrip('/')}/{question_id}"
-            with_display_names(question_id, df).coalesce(1).write.mode("overwrite").parquet(path)
-            stored = spark.read.parquet(path)
-            stored.createOrReplaceTempView(view_name(question_id))
-            return (stored.agg(F.count(F.lit(1)).alias("row_count"))
+            table, shown = table_name(question_id), with_display_names(question_id, df).coalesce(1)
+            replace_table(spark, shown, table, shown.schema, f"{folder.rstrip('/')}/{question_id}",
+                          f"{folder.rstrip('/')}/{question_id}/first")
+            spark.sql(f"COMMENT ON TABLE {table} IS {_text(DESCRIPTIONS[question_id])}")
+            spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('title' = {_text(QUESTIONS[question_id][0])})")
+            return (spark.table(table).agg(F.count(F.lit(1)).alias("row_count"))
                     .select(F.lit(question_id).alias("question_id"), "row_count"))
         return write
 
     # the eight small writes are independent, so they run as concurrent jobs
-    counts = run_concurrently([publish(q, df) for q, df in questions(sales).items()])
-    out = counts[0]
-    for df in counts[1:]:
-        out = out.unionByName(df)
-    return out
+    return reduce(DataFrame.unionByName, run_concurrently([publish(q, df) for q, df in questions(sales).items()]))
+
+
+def question_catalog(spark: SparkSession) -> DataFrame:
+    """What a session finds of the published questions: names, texts, columns and row counts."""
+    def found(question_id: str) -> DataFrame:
+        table = table_name(question_id)
+        rows = spark.table(table)
+        title = spark.sql(f"SHOW TBLPROPERTIES {table} ('title')").first()["value"]
+        return rows.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(question_id).alias("question_id"), F.lit(title).alias("title"),
+            F.lit(spark.catalog.getTable(table).description).alias("description"),
+            F.array(*[F.lit(c) for c in rows.columns]).alias("column_names"), "row_count")
+
+    return reduce(DataFrame.unionByName, [found(q) for q in QUESTIONS if spark.catalog.tableExists(table_name(q))])

@@ -13,13 +13,14 @@ executor), computes the fifteen report results, and writes:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landledger.plans import charts, report
-from landledger.session import reliable_checkpoint, run_concurrently
+from landledger.session import run_concurrently
 from landledger.sinks.exports import export_stacked, json_document, stack_sides, write_json_document
-from landledger.sources.sales import with_register_columns
 
 # Sections of the JSON summary, in document order, with the report result
 # each holds and the order of its records.
@@ -117,19 +118,18 @@ CHART_DATASETS = {
 
 def run_report(spark: SparkSession, sales: DataFrame, out_dir: str,
                with_charts: bool = True) -> DataFrame:
-    """Load once, compute every report result and write all outputs under ``out_dir``.
+    """Compute every report result from ``sales`` and write all outputs under ``out_dir``.
 
+    ``sales`` is read several times, each time only the columns that a result
+    needs, so it should be a Parquet table; store a CSV extract as one first.
     The fifteen results are computed together and cached (they are small),
     then the outputs, which only read them, are written concurrently.
     Returns one row per written output: output name, path and row count.
     """
-    out = out_dir.rstrip("/")
-    loaded = reliable_checkpoint(with_register_columns(sales))
-    base = loaded.drop("postcode_area", "property_type_label")
+    out, base = out_dir.rstrip("/"), sales
     results = report.report_results(base)
     for df in results.values():
         df.cache()
-    run_concurrently([df.count for df in results.values()])
 
     def json_output() -> DataFrame:
         path = f"{out}/insights.json"
@@ -161,12 +161,10 @@ def run_report(spark: SparkSession, sales: DataFrame, out_dir: str,
     ]
     if with_charts:
         tasks += [chart_output(name, build) for name, build in CHART_DATASETS.items()]
-    written = run_concurrently(tasks)
-    summary = written[0]
-    for df in written[1:]:
-        summary = summary.unionByName(df)
-    summary = summary.cache()
-    summary.count()
-    for df in results.values():
-        df.unpersist()
-    return summary
+    try:
+        run_concurrently([df.count for df in results.values()])
+        written = run_concurrently(tasks)
+    finally:
+        for df in results.values():
+            df.unpersist()
+    return reduce(DataFrame.unionByName, written)

@@ -248,3 +248,50 @@ def postcode_area_yearly_growth(sales: DataFrame, min_count: int = MIN_DISTRICT_
     return (out.where(F.col("_has_previous"))
             .withColumn("growth_pct", relative_change_pct("median_price", "previous_median"))
             .drop("_has_previous"))
+
+
+def county_mix_adjusted_index(sales: DataFrame) -> DataFrame:
+    """Monthly price index per county at the county's overall mix of property types.
+
+    A month's level is what its medians cost against the medians of all
+    months, both weighted by each type's share of all the county's sales. So
+    selling more flats in a month does not move the index; only prices do.
+    """
+    used = _dated(sales).where(F.col("price").isNotNull() & F.col("date_of_transfer").isNotNull()
+                               & F.col("property_type").isNotNull() & (F.col("property_type") != "O"))
+    overall = stats_with_median(used, ["county", "property_type"]).select(
+        "county", "property_type", F.col("count").alias("weight"), F.col("median").alias("usual"))
+    months = join_on_keys(stats_with_median(used, ["county", "property_type", "year", "month"]), overall,
+                          ["county", "property_type"])
+    levels = months.groupBy("county", "year", "month").agg(
+        F.sum("count").alias("sales"),
+        F.try_divide(F.sum(F.col("weight") * F.col("median")), F.sum(F.col("weight") * F.col("usual"))).alias("level"))
+    # a county has one row per month here
+    first = F.first("level").over(Window.partitionBy("county").orderBy("year", "month"))
+    return levels.select("county", F.col("year").cast("int"), F.col("month").cast("int"), "sales",
+                         F.try_divide(F.col("level") * 100.0, first).alias("price_index"))
+
+
+def resale_price_changes(sales: DataFrame) -> DataFrame:
+    """Each sale of a property that was sold before, with the change from the sale before it.
+
+    A property is its postcode, house and flat in capitals without white
+    space. Records of one property and date are one sale at the highest
+    price, so repeated rows are no resales.
+    """
+    def plain(c: str):
+        return F.regexp_replace(F.upper(c), r"(?U)\s+", "")
+
+    address = ["postcode", "paon", "saon"]
+    sold = (sales.select(plain("postcode").alias("postcode"), plain("paon").alias("paon"),
+                         F.coalesce(plain("saon"), F.lit("")).alias("saon"), "date_of_transfer", "price")
+            .where("price is not null and date_of_transfer is not null and postcode <> '' and paon <> ''")
+            .groupBy(*address, "date_of_transfer").agg(F.max("price").alias("price")))
+    # a property has one row per date here
+    before = Window.partitionBy(*address).orderBy("date_of_transfer")
+    return (sold.withColumn("previous_date", F.lag("date_of_transfer").over(before))
+            .withColumn("previous_price", F.lag("price").over(before)).where("previous_date is not null")
+            .select(*address, "previous_date", "date_of_transfer", "previous_price", "price",
+                    F.try_divide((F.col("price") - F.col("previous_price")).cast("double"),
+                                 F.col("previous_price").cast("double")).alias("_change"))
+            .withColumn("change_pct", F.col("_change") * 100.0).drop("_change"))

@@ -59,3 +59,6 @@ CHANGE_FILE_SCHEMA = T.StructType([
     T.StructField("declared_lines", T.LongType(), True),
     T.StructField("checksum", T.StringType(), False),
 ])
+
+# A price in delivered text: a whole number of at most 18 digits.
+PRICE_PATTERN = r"^[0-9]{1,18}\z"

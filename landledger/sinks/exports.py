@@ -28,6 +28,8 @@ def write_single_csv(spark: SparkSession, df: DataFrame, path: str, order: list[
     (df.repartition(1).sortWithinPartitions(*order).write
      .option("header", True).option("escape", '"')
      .option("timestampNTZFormat", MINUTE_FORMAT)
+     # text stays exact; by default the writer trims it
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(parts))
     try:
         move(spark, single_part_file(spark, parts, ".csv"), path)

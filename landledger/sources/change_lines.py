@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landledger.schema import CODE_COLUMNS, SALE_COLUMNS
+from landledger.schema import CODE_COLUMNS, PRICE_PATTERN, SALE_COLUMNS
 
 SKIPPED = "skipped"
 ACCEPTED = "accepted"
@@ -35,14 +35,14 @@ REJECT_REASONS = ["unclosed_quote", "field_count", "bad_price", "bad_date", "bad
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _BARE = r'[^,"]*+'
 _FIELD = f"(?:{_QUOTED}|{_BARE})"
-_WELL_FORMED = f"^{_FIELD}(?:,{_FIELD})*+$"
-_OPEN_QUOTE = f'^(?:{_FIELD},)*+"(?:[^"]++|"")*+$'
+# \z, unlike $, does not match before a final line break.
+_WELL_FORMED = rf"^{_FIELD}(?:,{_FIELD})*+\z"
+_OPEN_QUOTE = rf'^(?:{_FIELD},)*+"(?:[^"]++|"")*+\z'
 # One field with the comma before it; applied to the line with a comma put in
 # front, every match starts at a separator, so fields are read left to right
 # in one pass and an empty field is never skipped.
 _SEPARATED_FIELD = f",({_FIELD})"
-_PRICE = r"^[0-9]{1,18}$"
-_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2})$"
+_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2})\z"
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
                         F.call_function("try_make_timestamp_ntz", *date_parts, F.lit(0))))
     price_text = F.get(f, F.lit(1))
     date_ok = (date_text == "") | F.col("_date").isNotNull()
-    price_ok = (price_text == "") | price_text.rlike(_PRICE)
+    price_ok = (price_text == "") | price_text.rlike(PRICE_PATTERN)
     code_ok = None
     for c in CODE_COLUMNS:
         test = F.length(F.get(f, F.lit(SALE_COLUMNS.index(c)))) <= 1
@@ -105,11 +105,3 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         typed.append(F.when(accepted, value).alias(c))
     result = F.struct(status.alias("status"), F.col("_reason").alias("reason"), *typed)
     return step.select(*lines.columns, F.inline(F.array(result)))
-
-
-def accepted_records(classified: DataFrame) -> DataFrame:
-    return classified.where(F.col("status") == ACCEPTED)
-
-
-def rejected_lines(classified: DataFrame) -> DataFrame:
-    return classified.where(F.col("status") == REJECTED)

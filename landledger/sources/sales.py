@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from landledger.functions.codes import property_type_label
 from landledger.functions.postcode import outward_code
-from landledger.schema import CODE_COLUMNS, RAW_EXTRACT_SCHEMA, REGISTER_COLUMNS, SALE_COLUMNS
+from landledger.schema import CODE_COLUMNS, PRICE_PATTERN, RAW_EXTRACT_SCHEMA, REGISTER_COLUMNS, SALE_COLUMNS
 
 DATE_FORMAT = "yyyy-MM-dd HH:mm"
 
@@ -32,6 +32,8 @@ def read_extract_csv(spark: SparkSession, path: str) -> DataFrame:
            .option("nullValue", "\u0000")
            .option("mode", "FAILFAST")
            .option("multiLine", "false")
+           # a pruned read would not count the fields of a line
+           .option("columnPruning", "false")
            .csv(path))
     return type_extract(raw)
 
@@ -41,7 +43,7 @@ def type_extract(raw: DataFrame) -> DataFrame:
     price_text = F.nullif(F.col("price"), F.lit(""))
     date_text = F.nullif(F.col("date_of_transfer"), F.lit(""))
     checks = [
-        F.when(price_text.isNotNull() & ~price_text.rlike(r"^-?[0-9]{1,18}$"),
+        F.when(price_text.isNotNull() & ~price_text.rlike(PRICE_PATTERN),
                F.raise_error(F.concat(F.lit("bad price: "), price_text))),
         F.when(date_text.isNotNull() & F.try_to_timestamp(date_text, F.lit(DATE_FORMAT)).isNull(),
                F.raise_error(F.concat(F.lit("bad date: "), date_text))),

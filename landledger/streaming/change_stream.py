@@ -7,13 +7,15 @@ left off. Writes go through ``foreachBatch`` into a partition named by the
 micro-batch id and replaced on retry, so a batch that is re-run after a
 failure is written once.
 
-The results do not depend on arrival order, micro-batch sizes or stops:
+Accepted lines are kept by delivery id and rejected ones go to a quarantine
+table. The delivery manifest is read anew whenever a result is made, so lines
+that arrive before their delivery is announced count as soon as it is. The
+results do not depend on arrival order, micro-batch sizes or stops:
 
 * ``start_ingest``: accepted records, one per (file_name, line_no), so a
   re-delivered file is stored once;
-* ``start_apply``: per transaction id, the governing change (last by period,
-  file_name, line_no) kept by a stateful max; the current register is the
-  base register without changed ids plus the governing A and C records;
+* ``start_apply``: the register with every governing change applied, stored
+  anew by each micro-batch;
 * ``start_transfer_month_counts``: new records per transfer month;
 * ``start_received_daily_volume``: landed, skipped, accepted and rejected
   lines per arrival day.
@@ -21,13 +23,14 @@ The results do not depend on arrival order, micro-batch sizes or stops:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from landledger.plans.changes import CHANGE_STATUSES, apply_changes, delivery_manifest
+from landledger.plans.changes import CHANGE_STATUSES, apply_changes, delivery_manifest, governing_changes
 from landledger.schema import CHANGE_LINE_SCHEMA, SALE_COLUMNS, SALE_SCHEMA
-from landledger.sinks.files import exists
 from landledger.sources.change_lines import ACCEPTED, REJECTED, SKIPPED, classify_lines
 
 BATCH_COLUMN = "batch_id"
@@ -51,16 +54,6 @@ def read_landed_lines(spark: SparkSession, landing: str,
     return reader.parquet(landing)
 
 
-def accepted_with_delivery(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Accepted records with file_name and period of their delivery (stream-static join).
-
-    Lines of deliveries missing from the manifest are dropped.
-    """
-    classified = classify_lines(lines.select("file_id", "line_no", "line", "received_at"))
-    accepted = classified.where(F.col("status") == ACCEPTED)
-    return accepted.join(delivery_manifest(files), "file_id", "inner")
-
-
 def _write_batch(batch: DataFrame, batch_id: int, table: str, *partitions: str) -> None:
     """Replace this micro-batch's partition of ``table`` (idempotent on retry)."""
     (batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
@@ -68,107 +61,97 @@ def _write_batch(batch: DataFrame, batch_id: int, table: str, *partitions: str)
      .partitionBy(BATCH_COLUMN, *partitions).parquet(table))
 
 
-# --- accepted records -----------------------------------------------------
+# --- accepted records and quarantine -----------------------------------------
 
 RECORD_COLUMNS = ["file_name", "line_no", *SALE_COLUMNS]
-_RECORD_DDL = ", ".join(
-    ["file_name string", "line_no long"]
-    + [f"{f.name} {f.dataType.simpleString()}" for f in SALE_SCHEMA.fields])
-_STORED_DDL = f"{_RECORD_DDL}, {BATCH_COLUMN} long, period string"
+_SALE_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SALE_SCHEMA.fields)
+_ACCEPTED_DDL = f"file_id long, line_no long, {_SALE_DDL}, {BATCH_COLUMN} long"
+_REJECTED_DDL = f"file_id long, line_no long, line string, reason string, {BATCH_COLUMN} long"
 
+# Reads the manifest as it stands now; a DataFrame made earlier may not see new deliveries.
+Manifest = Callable[[], DataFrame]
 
-def start_ingest(spark: SparkSession, lines: DataFrame, files: DataFrame, table: str,
-                 checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
-    """Append accepted records to ``table``, each (file_name, line_no) once.
 
-    The table is partitioned by micro-batch and by the delivery period, so a
-    micro-batch checks for records already stored only in the periods it
-    carries (a handful of values), not in the whole table.
-    """
-    records = accepted_with_delivery(lines, files).select(*RECORD_COLUMNS, "period")
+def _store_lines(batch: DataFrame, batch_id: int, folder: str) -> None:
+    """Store a micro-batch's accepted records and its rejected lines with their reason."""
+    classified = classify_lines(batch.select("file_id", "line_no", "line")).persist()
+    try:
+        _write_batch(classified.where(F.col("status") == ACCEPTED).select("file_id", "line_no", *SALE_COLUMNS),
+                     batch_id, f"{folder}/accepted")
+        _write_batch(classified.where(F.col("status") == REJECTED).select("file_id", "line_no", "line", "reason"),
+                     batch_id, f"{folder}/rejected")
+    finally:
+        classified.unpersist()
 
+
+def start_ingest(spark: SparkSession, lines: DataFrame, folder: str, checkpoint: str,
+                 trigger_once: bool = True) -> StreamingQuery:
+    """Append the accepted records and the quarantine of rejected lines to tables under ``folder``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(["file_name", "line_no"]).persist()
-        try:
-            periods = [r["period"] for r in fresh.select("period").distinct().collect()]
-            if exists(spark, table):
-                stored = (spark.read.schema(_STORED_DDL).parquet(table)
-                          .where((F.col(BATCH_COLUMN) < batch_id) & F.col("period").isin(periods))
-                          .select("file_name", "line_no"))
-                new = fresh.join(stored, ["file_name", "line_no"], "left_anti")
-            else:
-                new = fresh
-            _write_batch(new, batch_id, table, "period")
-        finally:
-            fresh.unpersist()
+        _store_lines(batch, batch_id, folder)
+
+    return _start(lines.writeStream.foreachBatch(write), checkpoint, trigger_once, "append")
 
-    return _start(records.writeStream.foreachBatch(write), checkpoint, trigger_once, "append")
 
+def _announced(spark: SparkSession, folder: str, files: DataFrame) -> DataFrame:
+    """Stored records whose delivery is in the manifest, with its file_name and period."""
+    stored = spark.read.schema(_ACCEPTED_DDL).parquet(f"{folder}/accepted").drop(BATCH_COLUMN)
+    return stored.join(delivery_manifest(files), "file_id")
 
-def read_ingested(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(_STORED_DDL).parquet(table).select(*RECORD_COLUMNS)
 
+def read_ingested(spark: SparkSession, folder: str, files: DataFrame) -> DataFrame:
+    """The accepted records of all announced deliveries, each (file_name, line_no) once."""
+    return _announced(spark, folder, files).dropDuplicates(["file_name", "line_no"]).select(*RECORD_COLUMNS)
 
-# --- governing changes and the current register ------------------------------
 
-_CHANGE_DDL = ", ".join(
-    ["period string", "file_name string", "line_no long"]
-    + [f"{f.name} {f.dataType.simpleString()}" for f in SALE_SCHEMA.fields])
+def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected lines with the reason."""
+    return spark.read.schema(_REJECTED_DDL).parquet(f"{folder}/rejected").drop(BATCH_COLUMN)
 
 
-def start_apply(spark: SparkSession, lines: DataFrame, files: DataFrame, log_table: str,
+# --- the register, kept current ----------------------------------------------
+
+def start_apply(spark: SparkSession, lines: DataFrame, files: Manifest, base: DataFrame, folder: str,
                 checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
-    """Keep the governing change per transaction id in an upsert log.
+    """Store the register anew with each micro-batch's changes applied.
 
-    A stateful aggregate holds, per id, the maximum of (period, file_name,
-    line_no, fields); each micro-batch emits the ids whose governing change
-    moved and writes them to the log. Replaying the same lines changes no
-    maximum, so re-deliveries and restarts are harmless.
+    The new version is ``base`` with the governing change of every id, taken
+    from all records stored so far. An older change that arrives late
+    therefore never undoes a newer one, a micro-batch that runs again writes
+    the same rows, and no state is held between micro-batches. Parquet files
+    cannot be changed in place, so any upsert writes the register once.
     """
-    use_rocksdb_state(spark)
-    changes = (accepted_with_delivery(lines, files)
-               .where(F.col("record_status").isin(CHANGE_STATUSES)))
-    latest = (changes.groupBy("transaction_id")
-              .agg(F.max(F.struct("period", "file_name", "line_no", *SALE_COLUMNS)).alias("_g"))
-              .select(F.col("_g.period").alias("period"), F.col("_g.file_name").alias("file_name"),
-                      F.col("_g.line_no").alias("line_no"),
-                      *[F.col(f"_g.{c}").alias(c) for c in SALE_COLUMNS]))
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, batch_id, log_table)
+        _store_lines(batch, batch_id, folder)
+        changes = _announced(spark, folder, files()).where(F.col("record_status").isin(CHANGE_STATUSES))
+        _write_batch(apply_changes(base, governing_changes(changes)), batch_id, f"{folder}/register")
 
-    return _start(latest.writeStream.foreachBatch(write), checkpoint, trigger_once, "update")
+    return _start(lines.writeStream.foreachBatch(write), checkpoint, trigger_once, "append")
 
 
-def current_register(spark: SparkSession, base: DataFrame, log_table: str) -> DataFrame:
-    """The register: base rows of unchanged ids plus governing A and C records."""
-    log = spark.read.schema(f"{_CHANGE_DDL}, {BATCH_COLUMN} long").parquet(log_table)
-    governing = (log.groupBy("transaction_id")
-                 .agg(F.max(F.struct("period", "file_name", "line_no", *SALE_COLUMNS)).alias("_g"))
-                 .select(*[F.col(f"_g.{c}").alias(c) for c in SALE_COLUMNS]))
-    return apply_changes(base, governing)
+def current_register(spark: SparkSession, folder: str) -> DataFrame:
+    """The register as the last micro-batch left it."""
+    return read_latest(spark, f"{folder}/register", f"{_SALE_DDL}, {BATCH_COLUMN} long")
 
 
 # --- monitors ---------------------------------------------------------------
 
-def start_transfer_month_counts(spark: SparkSession, lines: DataFrame, files: DataFrame,
-                                table: str, checkpoint: str,
-                                trigger_once: bool = True) -> StreamingQuery:
+def start_transfer_month_counts(spark: SparkSession, lines: DataFrame, files: Manifest, folder: str,
+                                checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
     """New records (A) and their value per transfer year and month.
 
-    Each (file_name, line_no) counts once across the whole stream, so
-    re-delivered files and replayed lines do not double count; late lines
-    update the month they belong to. The result is small (one row per
-    month); each micro-batch stores it whole (see ``read_latest``).
+    Counted from the stored records, each (file_name, line_no) once, so
+    re-delivered files do not count twice and late lines update their month.
+    Each micro-batch stores the small result whole (see ``read_latest``).
     """
-    use_rocksdb_state(spark)
-    new = (accepted_with_delivery(lines, files).where(F.col("record_status") == "A")
-           .dropDuplicates(["file_name", "line_no"]))
-    counts = (new.groupBy(F.year("date_of_transfer").alias("year"),
-                          F.month("date_of_transfer").alias("month"))
-              .agg(F.count(F.lit(1)).alias("new_records"), F.sum("price").alias("total_price")))
-    return _start(counts.writeStream.foreachBatch(_snapshot(table)), checkpoint,
-                  trigger_once, "complete")
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _store_lines(batch, batch_id, folder)
+        new = read_ingested(spark, folder, files()).where(F.col("record_status") == "A")
+        counts = (new.groupBy(F.year("date_of_transfer").alias("year"), F.month("date_of_transfer").alias("month"))
+                  .agg(F.count(F.lit(1)).alias("new_records"), F.sum("price").alias("total_price")))
+        _write_batch(counts, batch_id, f"{folder}/months")
+
+    return _start(lines.writeStream.foreachBatch(write), checkpoint, trigger_once, "append")
 
 
 def start_received_daily_volume(spark: SparkSession, lines: DataFrame, table: str,
@@ -192,9 +175,10 @@ def _snapshot(table: str):
     return write
 
 
-def read_latest(spark: SparkSession, table: str) -> DataFrame:
+def read_latest(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
     """The newest complete result of a monitor table (its highest micro-batch)."""
-    stored = spark.read.parquet(table)
+    reader = spark.read.schema(schema) if schema else spark.read
+    stored = reader.parquet(table)
     newest = stored.agg(F.max(BATCH_COLUMN)).scalar()
     return stored.where(F.col(BATCH_COLUMN) == newest).drop(BATCH_COLUMN)
 

@@ -48,8 +48,10 @@ def test_lookup_layout_round_trip(spark, tmp_path):
     assert back.columns == REGISTER_COLUMNS
     assert _same(back, with_register_columns(sales))
     assert any(name.startswith("property_type=") for name in os.listdir(path))
+    spark.conf.set("spark.sql.maxMetadataStringLength", 2000)
     plan = back.where("property_type = 'F' AND district = 'X'")._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(property_type" in plan
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "PartitionFilters: [(CASE WHEN (property_type" in plan
 
 
 @pytest.mark.parametrize("name,builder", [
