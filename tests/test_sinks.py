@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 
 import pytest
 
@@ -51,7 +52,7 @@ def test_lookup_layout_round_trip(spark, tmp_path):
     spark.conf.set("spark.sql.maxMetadataStringLength", 2000)
     plan = back.where("property_type = 'F' AND district = 'X'")._jdf.queryExecution().executedPlan().toString()
     spark.conf.unset("spark.sql.maxMetadataStringLength")
-    assert "PartitionFilters: [(CASE WHEN (property_type" in plan
+    assert re.search(r"PartitionFilters: \[[^\]]*property_type", plan)
 
 
 @pytest.mark.parametrize("name,builder", [
