@@ -24,6 +24,8 @@ LONGEST_WORD = 20
 BAD_WORDS = ("adult", "ads", "bet", "bets", "betting", "casino", "escort", "gambling", "loans", "lottery", "pills",
              "poker", "porn", "replica", "sex", "slots", "spam", "viagra", "warez", "xxx")
 SMOOTHING = 1.0
+# A word in more than one of this many rows is common; there are fewer common words than this.
+COMMON = 10_000
 
 
 def host_of(url: Column) -> Column:
@@ -75,16 +77,33 @@ def split_name(name: str, counts: dict[str, int], total: int) -> list[str]:
     return words[::-1]
 
 
+def join_words(rows: DataFrame, words: DataFrame) -> DataFrame:
+    """``rows`` left-joined with ``words`` on their column ``word``.
+
+    Words such as "com" would send a large part of all rows to one task. The
+    common ones are few by definition, so they are broadcast, and only the
+    rows of other words are shuffled.
+    """
+    sizes = reliable_checkpoint(rows.groupBy("word").agg(F.count("*").alias("n_rows")))
+    total = sizes.agg(F.sum("n_rows")).first()[0] or 0
+    common = sizes.where(F.col("n_rows") * COMMON > total).select("word")
+    common = F.broadcast(reliable_checkpoint(common.join(words, "word", "left")))
+    others = rows.join(common.select("word"), "word", "left_anti").join(words, "word", "left")
+    return rows.join(common, "word").unionByName(others)
+
+
 def segment_names(names: DataFrame, words: DataFrame) -> DataFrame:
     """(name, words) for each distinct ``name`` of a-z, given the counts (word, n).
 
     Only the counts of substrings are brought to a name, never the whole vocabulary.
     """
+    words = reliable_checkpoint(words)
     total = words.agg(F.sum("n")).first()[0] or 1
     pieces = F.expr(f"""flatten(transform(sequence(1, length(name)), i ->
         transform(sequence(1, least({LONGEST_WORD}, length(name) - i + 1)), n -> substring(name, i, n))))""")
-    parts = names.where("name <> ''").distinct().select("name", F.explode(F.array_distinct(pieces)).alias("word"))
-    known = parts.join(words, "word", "left").groupBy("name").agg(
+    names = reliable_checkpoint(names.where("name <> ''").distinct())
+    parts = names.select("name", F.explode(F.array_distinct(pieces)).alias("word"))
+    known = join_words(parts, words).groupBy("name").agg(
         F.collect_list(F.when(F.col("n").isNotNull(), F.struct("word", "n"))).alias("known"))
 
     @F.pandas_udf("array<string>")
@@ -108,7 +127,7 @@ def word_scores(urls: DataFrame, bad_words: Iterable[str]) -> DataFrame:
     prior = math.log((n_bad + SMOOTHING) / (n_all - n_bad + SMOOTHING))
     shift = math.log((g + SMOOTHING * (size + 1)) / (b + SMOOTHING * (size + 1)))
     weights = counts.select("word", (F.log(F.col("b") + SMOOTHING) - F.log(F.col("g") + SMOOTHING) + shift).alias("w"))
-    sums = tokens.join(weights, "word").groupBy("host", "path").agg(F.sum("w").alias("w"))
+    sums = join_words(tokens, weights).groupBy("host", "path").agg(F.sum("w").alias("w"))
     return sums.select("host", "path", (F.col("w") + prior).alias("score"))
 
 
