@@ -9,9 +9,11 @@ lost task leaves no half-written shard and any store that Spark reaches works.
 
 from __future__ import annotations
 
+import codecs
 import functools
 import json
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,7 +37,10 @@ SHARD = "part int, number int, doc_ids array<long>, ends array<long>, n_tokens l
 PRETOKENS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 # Its alphabet: printable bytes stand for themselves, the others for characters from U+0100 on.
 PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-ALPHABET = {byte: 0x100 + k for k, byte in enumerate(b for b in range(0x100) if b not in PRINTABLE)}
+OTHERS = [b for b in range(0x100) if b not in PRINTABLE]
+ALPHABET = "".join(chr(b) if b in PRINTABLE else chr(0x100 + OTHERS.index(b)) for b in range(0x100))
+# A word of plain letters and one of these behind it are two parts.
+MARKS = ".,;:!?"
 
 
 class TextEncoder:
@@ -55,23 +60,36 @@ class TextEncoder:
             raise ValueError("only byte-level BPE without normalisation or prefix space is supported")
         self.bits = max(self.tokenizer.get_vocab_size() - 1, 1).bit_length()
         self.kind = np.uint16 if self.bits <= 16 else np.uint32
+        self.code = np.dtype(self.kind).char
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes | None] = {}
         self.parts: dict[str, bytes] = {}
 
+    def _part(self, part: str) -> bytes:
+        """The ids of a text that is not cut any further."""
+        ids = self.parts.get(part)
+        if ids is None:
+            if len(self.parts) > KNOWN_WORDS:
+                self.parts.clear()
+            letters = codecs.charmap_decode(part.encode("utf-8"), "strict", ALPHABET)[0]
+            ids = array(self.code, [t.id for t in self.tokenizer.model.tokenize(letters)]).tobytes()
+            self.parts[part] = ids
+        return ids
+
     def _ids(self, text: str) -> bytes:
-        """The ids of a text, token by token."""
-        found = []
-        for part in PRETOKENS.findall(text):
-            ids = self.parts.get(part)
-            if ids is None:
-                if len(self.parts) > KNOWN_WORDS:
-                    self.parts.clear()
-                letters = part.encode("utf-8").decode("latin-1").translate(ALPHABET)
-                ids = np.array([t.id for t in self.tokenizer.model.tokenize(letters)], self.kind).tobytes()
-                self.parts[part] = ids
-            found.append(ids)
-        return b"".join(found)
+        """The ids of a text, part by part."""
+        return b"".join(map(self._part, PRETOKENS.findall(text)))
+
+    def _word(self, word: str) -> bytes | None:
+        """The ids of a word behind a space; None if that space does not begin a token of its own."""
+        if not word or word[0].isspace():
+            return None
+        if word.isascii():  # most words need no pattern
+            if word.isalpha():
+                return self._part(" " + word)
+            if word[-1] in MARKS and word[:-1].isalpha():
+                return self._part(" " + word[:-1]) + self._part(word[-1])
+        return self._ids(" " + word)
 
     def __call__(self, text: str) -> bytes:
         """The ids of ``text``, in 2 or 4 bytes each."""
@@ -86,7 +104,7 @@ class TextEncoder:
                 known.clear()
             for w in words:
                 if w not in known:
-                    known[w] = None if not w or w[0].isspace() else self._ids(" " + w)
+                    known[w] = self._word(w)
             found = [known[w] for w in words]
         return self._ids(text) if None in found else self._ids(first) + b"".join(found)
 
