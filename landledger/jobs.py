@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landledger.plans import approx, changes, charts, dashboard, insights, market, quality, report
+from landledger.plans import approx, changes, charts, dashboard, insights, market, quality, releases, report
 from landledger.schema import SALE_SCHEMA
 from landledger.session import run_concurrently, work_path
 from landledger.sinks import register as register_sink
@@ -378,6 +378,19 @@ def register_as_of_period(spark: SparkSession, data_dir: str, period: str = "202
                                   read_change_files(spark, data_dir), period)
 
 
+def monthly_figure_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales and median price per transfer month as they stood after each period's change files."""
+    return releases.monthly_figure_vintages(read_sales(spark, data_dir), read_change_lines(spark, data_dir),
+                                            read_change_files(spark, data_dir))
+
+
+def monthly_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the change files, publish the questions anew and count the changed answers."""
+    return releases.release_month(spark, read_sales(spark, data_dir), read_change_lines(spark, data_dir),
+                                  read_change_files(spark, data_dir), "sales_register_released",
+                                  work_path(spark, "release"))
+
+
 # --- storing and exporting ------------------------------------------------
 
 def register_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -196,7 +196,12 @@ def _text(value: str) -> str:
 
 
 def publish_questions(spark: SparkSession, sales: DataFrame, folder: str) -> DataFrame:
-    """Store each question's result as a small catalog table with title and description.
+    """Answer the eight questions from ``sales`` and publish the answers."""
+    return publish_answers(spark, questions(sales), folder)
+
+
+def publish_answers(spark: SparkSession, answers: dict[str, DataFrame], folder: str) -> DataFrame:
+    """Store each question's answer as a small catalog table with title and description.
 
     Other sessions open the tables by name and need not scan the register.
     Publishing again switches each table to new files under ``folder``, so a
@@ -215,7 +220,7 @@ def publish_questions(spark: SparkSession, sales: DataFrame, folder: str) -> Dat
         return write
 
     # the eight small writes are independent, so they run as concurrent jobs
-    return reduce(DataFrame.unionByName, run_concurrently([publish(q, df) for q, df in questions(sales).items()]))
+    return reduce(DataFrame.unionByName, run_concurrently([publish(q, df) for q, df in answers.items()]))
 
 
 def question_catalog(spark: SparkSession) -> DataFrame:

@@ -5,7 +5,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from landledger.plans import changes, dashboard, market, quality
+from landledger.plans import changes, dashboard, market, quality, releases
 from landledger.schema import CHANGE_FILE_SCHEMA, CHANGE_LINE_SCHEMA, SALE_COLUMNS, SALE_SCHEMA
 from landledger.sinks.exports import read_csv, write_single_csv
 from landledger.sinks.register import write_lookup_layout
@@ -51,6 +51,24 @@ def test_register_as_of(spark):
     assert prices == [0, 1, 2]
 
 
+def test_release_reports_changed_answers(spark, tmp_path):
+    line = '"{2}","30","2024-01-01 00:00","","F","N","F","","","","","","","","A","C"'
+    lines = spark.createDataFrame([(1, 1, line, day(1)), (1, 2, "torn", day(1))], CHANGE_LINE_SCHEMA)
+    files = spark.createDataFrame([(1, "f", "2025-01", day(1), 1, "0" * 64)], CHANGE_FILE_SCHEMA)
+    base = sales(spark, {"price": 10}, {"transaction_id": "{2}", "price": 20, "property_type": "T"})
+
+    def released(name, landed):
+        rows = releases.release_month(spark, base, landed, files, "released_sales", str(tmp_path / name)).collect()
+        return {r["question_id"]: tuple(r)[1:] for r in rows}
+    # the terraced house became a flat, and detached houses stay as they are
+    first = released("a", lines)
+    assert len(first) == 8 and first["by-property-type"] == (2, 1, 1) and released("b", lines) == first
+    assert sorted(r["price"] for r in spark.table("released_sales").collect()) == [10, 30]
+    assert spark.table(dashboard.table_name("by-property-type")).count() == 2
+    assert spark.read.parquet(str(tmp_path / "a" / "quarantine")).count() == 1
+    assert {r[1:] for r in released("c", lines.where("line = 'torn'")).values()} == {(0, 0)}
+
+
 def test_repeats_by_id(spark):
     df = sales(spark, {"price": 1}, {"price": 1}, {"price": 2}, {"transaction_id": "{2}"})
     assert [tuple(r) for r in quality.duplicate_transactions(df).collect()] == [("{1}", 3, 2, 1, 2)]
