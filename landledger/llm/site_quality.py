@@ -1,6 +1,8 @@
 """Quality of documents from their words and from the sites they come from.
 
-A logistic regression on words gives each document's own evidence. Sites are
+A logistic regression on words gives each document's own evidence. Its L1
+penalty keeps the few words that matter, so that one insult in a long text is
+not outweighed by many ordinary words. Sites are
 judged by hierarchical empirical Bayes: the mean of a path's documents is
 shrunk towards its host, and the host's towards the whole corpus, by weights
 estimated from how much hosts really differ. Sparse sites so stay near the
@@ -11,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, RegexTokenizer
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,29 +23,48 @@ from landledger.session import reliable_checkpoint
 
 # Labelled documents that the classifier is fitted on, chosen by a hash of doc_id.
 TRAINING_ROWS = 20_000
-FEATURES = 1 << 16
-REGULARISATION = 0.002
+# Words that the classifier knows: at most so many, each in at least so many labelled documents.
+VOCABULARY = 1 << 16
+LEAST_DOCUMENTS = 5
+REGULARISATION = 0.001
+WORD = r"[\p{L}\p{M}]+|\p{N}+|[^\s\p{L}\p{M}\p{N}]+"
 # Bounds of the prior weight, in documents.
 LEAST_WEIGHT, MOST_WEIGHT = 10.0, 10_000.0
 
 
-def fit_classifier(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> PipelineModel:
+def with_words(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``text`` replaced by ``words``: its words, numbers and runs of other marks.
+
+    Three more entries, with a space in them, stand for any text, for the tenths
+    of words that are distinct and for the tenths that repeat the word before.
+    """
+    found = docs.withColumn("words", F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))).drop("text")
+    again = F.filter("words", lambda word, i: (i > 0) & (word == F.get("words", i - 1)))
+    tenths = [F.concat_ws(" ", F.lit(name), F.floor(10 * F.size(part) / F.greatest(F.size("words"), F.lit(1))))
+              for name, part in (("distinct", F.array_distinct("words")), ("again", again))]
+    return found.withColumn("words", F.concat("words", F.array(F.lit("any text"), *tenths)))
+
+
+def fit_classifier(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> PipelineModel | None:
     """Fit on up to ``rows`` labelled documents; labels has doc_id and good (0 or 1).
 
-    Words, numbers and runs of other marks each count once per text.
+    Each word counts once per text, and good and bad documents weigh the same
+    in total. None without labelled documents.
     """
     chosen = (labels.where("doc_id is not null and good is not null").groupBy("doc_id").agg(F.min("good").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
     # at most ``rows`` pairs of numbers
     training = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
-    words = RegexTokenizer(inputCol="text", outputCol="words", gaps=False, pattern=r"[\p{L}\p{M}]+|\p{N}+|[^\s\p{L}\p{M}\p{N}]+",
-                           toLowercase=True)
-    counts = HashingTF(inputCol="words", outputCol="features", numFeatures=FEATURES, binary=True)
-    fit = LogisticRegression(featuresCol="features", labelCol="label", regParam=REGULARISATION, maxIter=30,
-                             standardization=False)
-    tokens = Pipeline(stages=[words, counts]).fit(training)
-    features = reliable_checkpoint(tokens.transform(training).select("features", F.col("label").cast("double")))
-    return PipelineModel([*tokens.stages, fit.fit(features)])
+    training = reliable_checkpoint(with_words(training).select("words", F.col("label").cast("double")))
+    n, good = training.agg(F.count("*"), F.sum("label")).first()
+    if not n:
+        return None
+    counts = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY, binary=True,
+                             minDF=min(LEAST_DOCUMENTS, n)).fit(training)
+    weight = F.when(F.col("label") == 1, n / max(good, 1)).otherwise(n / max(n - good, 1))
+    fit = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", regParam=REGULARISATION,
+                             elasticNetParam=1.0, maxIter=50, standardization=False)
+    return PipelineModel([counts, fit.fit(counts.transform(training).withColumn("weight", weight))])
 
 
 def _logit(p: Column) -> Column:
@@ -91,14 +112,14 @@ def judge_quality(docs: DataFrame, labels: DataFrame, host: str = "source", path
     ``labels`` has doc_id and good (0 or 1). quality is the probability of a
     good document and kept says whether it reaches one half. Null texts count
     as empty, null hosts and paths as sites of their own. Repeated rows are
-    all judged; other columns are ignored. Without both kinds of labels there
-    is no evidence: every document then has the odds of the labels there are.
+    all judged; other columns are ignored. With one kind of label only, every
+    document is of that kind; without labelled documents, quality is one half.
     """
     model = fit_classifier(docs, labels, rows)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
                         F.col(host).alias("host"), F.col(path).alias("path"))
-    p = vector_to_array("probability")[1]
-    scores = reliable_checkpoint(model.transform(texts).select(
+    p = vector_to_array("probability")[1] if model else F.lit(0.5)
+    scores = reliable_checkpoint((model.transform(with_words(texts)) if model else texts).select(
         "doc_id", "host", "path", F.greatest(F.lit(1e-6), F.least(F.lit(1 - 1e-6), p)).alias("p")))
     odds = join_on_keys(scores, site_posteriors(scores), ["host", "path"]).select(
         "doc_id", _logit(F.col("p")).alias("text_odds"), F.col("shift").alias("site_odds"))

@@ -154,6 +154,9 @@ def test_quality_by_text_and_site(spark):
     got = by_id(site_quality.judge_quality(docs, labels))
     held_out = [got[k]["kept"] == (k % 3 > 0) for k in range(120, 240)]
     assert sum(held_out) >= 0.95 * len(held_out) and len(got) == 241
+    assert site_quality.judge_quality(docs.limit(0), labels).count() == 0
+    assert {r["quality"] for r in site_quality.judge_quality(docs, labels.limit(0)).collect()} == {0.5}
+    assert {r["kept"] for r in site_quality.judge_quality(docs, labels.where("good = 0")).collect()} == {False}
     scores = spark.createDataFrame([("a", "x", 0.9)] * 200 + [("b", "x", 0.1)] * 200 + [("c", None, 0.1)],
                                    "host string, path string, p double")
     shift = {r["host"]: r["shift"] for r in site_quality.site_posteriors(scores).collect()}
