@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from landledger.operators.joins import join_on_keys, size_checked_broadcast
 from landledger.session import reliable_checkpoint
 
-# Shorter lines are left alone: one edit makes them another word.
+# Shorter lines go only if they repeat exactly: one edit makes them another word.
 MIN_CHARS = 20
 PLACE = ["doc_id", "text_id", "line_no"]
 # Rows of fixed width (under 80 bytes) up to this number are broadcast.
@@ -51,11 +51,11 @@ DELETIONS = """concat(
         'key', xxhash64(context, if(longer = 0, i, 0), concat(left(inner, i - 1), substring(inner, i + 1))))))"""
 
 
-def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """The lines of all texts and where they stand."""
+def _lines(docs: DataFrame) -> DataFrame:
+    """The lines of all texts and where they stand, without blank ones."""
     return (docs.select("doc_id", F.xxhash64("text").alias("text_id"),
                         F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-            .where(F.char_length(F.trim("line")) >= min_chars))
+            .where(F.col("line").rlike(r"(?U)\S")))
 
 
 def _hashed(lines: DataFrame) -> DataFrame:
@@ -92,17 +92,20 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """(doc_id, text_id, removed): numbers of the lines to remove from each text that has any.
 
     The first place of a line, by doc_id and line number, stays unless an
-    earlier line is within one edit of it; all later places go.
+    earlier line is within one edit of it; all later places go. Lines shorter
+    than ``min_chars`` are compared exactly only, and blank lines stay.
     """
-    lines = _lines(docs, min_chars)
+    lines = _lines(docs)
+    edited = F.char_length(F.trim("line")) >= min_chars
     halved = _hashed(lines).withColumn("m0", F.char_length("line")).withColumn("m1", F.col("m0") - 1)
     halved = halved.select(F.struct(*PLACE).alias("place"), "h1", "h2",
-                           *[F.expr(half).alias(f"half{k}") for k, half in enumerate(HALVES)])
+                           *[F.when(edited, F.expr(half)).alias(f"half{k}") for k, half in enumerate(HALVES)])
     halves = [f"half{k}" for k in range(len(HALVES))]
     distinct = reliable_checkpoint(halved.groupBy("h1", "h2", *halves).agg(
         F.min("place").alias("first"), F.count("*").alias("n_places")))
 
-    similar = _shared(distinct.select("h1", "h2", "first", F.explode(F.array(*halves)).alias("half")), "half")
+    similar = distinct.where("half0 is not null").select("h1", "h2", "first", F.explode(F.array(*halves)).alias("half"))
+    similar = _shared(similar, "half")
     similar = size_checked_broadcast(similar.select("h1", "h2", "first", "first.*").distinct(), BROADCAST_ROWS)
     texts = join_on_keys(lines, similar, PLACE).select("h1", "h2", "first", "line").dropDuplicates(["h1", "h2"])
     near = near_copies(reliable_checkpoint(texts)).withColumn("near", F.lit(True))
@@ -119,8 +122,9 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFram
     """``docs`` with repeated lines taken out of ``text``, and n_removed, the number of lines taken out.
 
     Every row stays, with its other columns as they are; a text may become
-    empty, and null stays null. Lines shorter than ``min_chars`` stay. Rows
-    that repeat both doc_id and text count as one document.
+    empty, and null stays null. Blank lines stay, and lines shorter than
+    ``min_chars`` go only if they repeat exactly. Rows that repeat both doc_id
+    and text count as one document.
     """
     removed = repeated_lines(docs, min_chars)
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id"), F.xxhash64("text").alias("text_id"))

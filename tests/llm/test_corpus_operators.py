@@ -108,7 +108,8 @@ def test_linked_fingerprints_share_a_key():
 def test_line_dedup(spark):
     def close(a, b):
         i = next((k for k, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
-        return a[i + 1:] == b[i + 1:] or a[i:] == b[i + 1:] or a[i + 1:] == b[i:]
+        return min(len(a.strip(" ")), len(b.strip(" "))) >= 5 and (
+            a[i + 1:] == b[i + 1:] or a[i:] == b[i + 1:] or a[i + 1:] == b[i:])
 
     rng = random.Random(4)
     lines = ["".join(rng.choice("ab é日") for _ in range(rng.choice([5, 8, 30, 70]))) for _ in range(12)]
@@ -120,10 +121,10 @@ def test_line_dedup(spark):
     first = {}
     for i, text in enumerate(texts):
         for n, line in enumerate((text or "").split("\n")):
-            if len(line.strip(" ")) >= 5:
+            if line.strip():
                 first.setdefault(line, (i, n))
     wanted = {i: text and "\n".join(
-        line for n, line in enumerate(text.split("\n")) if len(line.strip(" ")) < 5 or (
+        line for n, line in enumerate(text.split("\n")) if not line.strip() or (
             first[line] == (i, n) and not any(at < (i, n) and close(line, other) for other, at in first.items())))
         for i, text in enumerate(texts)}
     docs = documents(spark, texts, "1 as line, 2 as row, 3 as removed, 4 as text_id")
@@ -131,6 +132,8 @@ def test_line_dedup(spark):
     got = {i: r["text"] for i, r in by_id(cleaned).items() if i is not None}
     assert got == wanted and cleaned.columns == [*docs.columns, "n_removed"]
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
+    short = documents(spark, ["Yes.\n\nNo.", "Yes!\n\nNo.\nYes."])
+    assert by_id(line_dedup.drop_repeated_lines(short))[1]["text"] == "Yes!\n"
 
 
 def test_benchmark_leaks(spark):
