@@ -3,7 +3,7 @@
 Texts are turned into templates: numbers, capitalised words and units become
 typed placeholders. Windows of five template words are hashed and joined, and
 the words behind the placeholders must change consistently: one value of the
-benchmark item stands for one value in the document.
+benchmark item stands for one value in an occurrence of it.
 
 Documents are read once. A bitmap of fixed size tells which of their windows
 can occur in the benchmark at all, and only those leave the scan. Items and
@@ -14,6 +14,7 @@ document above the required share can miss all.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -119,21 +120,66 @@ def windows_of(text: Column, bitmap: np.ndarray | None = None) -> Column:
     return scan.asNondeterministic()(text)
 
 
-def compare(found, item) -> tuple[float, float, int, int]:
-    """Share of the item's windows found, share of consistent placeholders, first and last place."""
-    slots = {w["key"]: w["slots"] for w in item}
-    hits = [w for w in found if w["key"] in slots]
+def _measure(hits: list[tuple], n_keys: int) -> tuple[float, float, int, int]:
+    """Share of the item's windows in ``hits``, share of consistent placeholders, first and last place."""
     replaced: dict[int, Counter] = defaultdict(Counter)
-    for hit in hits:
-        for ours, theirs in zip(slots[hit["key"]], hit["slots"], strict=False):
-            replaced[ours][theirs] += 1
+    for _, _, _, ours, theirs in hits:
+        for our, their in zip(ours, theirs, strict=False):
+            replaced[our][their] += 1
     total = sum(c.total() for c in replaced.values())
     usual = sum(c.most_common(1)[0][1] for c in replaced.values())
-    places = [hit["place"] for hit in hits]
-    return (len({hit["key"] for hit in hits}) / len(slots), usual / total if total else 1.0,
+    places = [place for _, place, *_ in hits]
+    return (len({key for _, _, key, *_ in hits}) / n_keys, usual / total if total else 1.0,
             min(places), max(places) + WINDOW_WORDS)
 
 
+def _occurrences(hits: list[tuple], reach: int, least_keys: float) -> Iterator[list[tuple]]:
+    """Hits that one occurrence can explain, where they have ``least_keys`` different windows.
+
+    Within an occurrence, document place minus item place changes only by the
+    words added or left out, up to ``reach``. ``hits`` are sorted by it. A
+    window found several times counts where most others agree on the difference.
+    """
+    held: Counter = Counter()
+    votes = Counter(shift for shift, *_ in hits)
+    end = 0
+    for start, (shift, _, key, *_) in enumerate(hits):
+        if start == 0 or shift != hits[start - 1][0]:
+            while end < len(hits) and hits[end][0] <= shift + reach:
+                held[hits[end][2]] += 1
+                end += 1
+            if len(held) >= least_keys:
+                best: dict[int, tuple] = {}
+                for hit in hits[start:end]:
+                    if hit[2] not in best or votes[hit[0]] > votes[best[hit[2]][0]]:
+                        best[hit[2]] = hit
+                yield list(best.values())
+        held[key] -= 1
+        if not held[key]:
+            del held[key]
+
+
+def compare(found, item, min_share: float = MIN_SHARE,
+            min_consistent: float = MIN_CONSISTENT) -> tuple[float, float, int, int]:
+    """Share of the item's windows found, share of consistent placeholders, first and last place.
+
+    Each occurrence of the item is measured by itself, so that variants of it
+    in the same text do not blur each other, and the best one counts. If none
+    passes, all hits together do: other text may stand between parts of an item.
+    """
+    own = {w["key"]: w for w in reversed(item)}
+    hits = sorted(((w["place"] - own[w["key"]]["place"], w["place"], w["key"], own[w["key"]]["slots"], w["slots"])
+                   for w in found if w["key"] in own), key=lambda hit: hit[:2])
+    reach = (max(w["place"] for w in item) + WINDOW_WORDS) // 2
+    best = _measure(hits, len(own))
+    for reached in (0, reach):
+        measured = [_measure(held, len(own)) for held in _occurrences(hits, reached, min_share * len(own) - 1e-9)]
+        passing = [m for m in measured if m[0] >= min_share and m[1] >= min_consistent]
+        if passing:
+            return max(passing, key=lambda m: (m[0], m[1], -m[2]))
+    return best
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE,
                min_consistent: float = MIN_CONSISTENT) -> DataFrame:
     """Documents that hold a benchmark item, one row per document and item template.
@@ -170,7 +216,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
 
     @F.pandas_udf("share double, consistent double, first_word int, end_word int")
     def compared(found: pd.Series, windows: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([compare(f, w) for f, w in zip(found, windows, strict=True)],
+        return pd.DataFrame([compare(f, w, min_share, min_consistent) for f, w in zip(found, windows, strict=True)],
                             columns=["share", "consistent", "first_word", "end_word"])
 
     leaks = (pairs.join(hits, "row").join(items, "item")

@@ -144,6 +144,11 @@ def test_benchmark_leaks(spark):
     texts = [prose(5), f"{prose(6)} {question} {prose(7)}", f"{prose(8)}\n{changed}\n{prose(9)}", question[:60], *ODD]
     docs = documents(spark, texts, "1 as row, 2 as item, 3 as key, 4 as item_id")
     assert {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(docs, benchmark).collect()} == {(1, 1), (2, 1)}
+    other = changed.replace("40", "12").replace("7 ", "9 ").replace("Maria", "Tom").replace("Paul", "Anna")
+    longer = question.replace("the market", "the very large market")
+    sheets = [f"{question} {changed}", f"{changed} {prose(5)} {other} {question}", f"{other} {longer} {changed}"]
+    found = decontamination.find_leaks(documents(spark, [prose(5), *sheets]), benchmark).collect()
+    assert {r["doc_id"] for r in found} == {1, 2, 3}
     kept = decontamination.remove_leaks(docs, benchmark)
     assert kept.columns == docs.columns and kept.count() == docs.count() - 2
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
