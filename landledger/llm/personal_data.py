@@ -2,22 +2,30 @@
 
 E-mail addresses, IP addresses, card numbers, phone numbers and long random
 keys are found by format. They seed a bootstrapped search: a lexical pattern
-is the label in front of a value (``token =``, ``phone:``), and patterns and
-values form a graph. A pattern is trusted by the share of its values that are
-trusted, a value by the best pattern that introduces it. After a few rounds,
-values behind trusted labels are reported although no format matches them.
+is the label in front of a value (``token =``, ``phone:``), or the one to
+three words before or after it (``call me on _``), and patterns and values form
+a graph. A pattern is trusted by the share of its values that are trusted, a
+value by the best pattern that introduces it. After a few rounds, values at
+trusted patterns are reported although no format matches them.
+
+Texts are read twice: once for seeds and the words around them, once for the
+other values that stand in the same words.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landledger.llm.texts import steps
+from landledger.operators.joins import size_checked_broadcast
 from landledger.session import reliable_checkpoint
 
 LOCAL = re.compile(r"[A-Za-z0-9._%+-]+")
@@ -27,18 +35,29 @@ IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 KEY = re.compile(r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{32,}+")
-# A label of one or two words, a separator, then a value up to white space or a quote.
-LABEL = re.compile(r"(?<!\w)(\w{1,40}(?:\x20\w{1,40})?)\x20?[:=#]\x20?[\"'`]?([^\s\"'`<>]{4,})")
+# A label of one or two words, a separator, then a value up to white space or a quote. Groups with digits go on after a space.
+LABEL = re.compile(r"(?<!\w)(\w{1,40}(?:\x20\w{1,40})?)\x20?[:=#]\x20?[\"'`]?"
+                   r"((?=[^\s\"'`<>0-9]*+[0-9])[^\s\"'`<>]++(?:\x20(?=[^\s\"'`<>0-9]*+[0-9])[^\s\"'`<>:=#]++(?![:=#]))++|[^\s\"'`<>]{4,})")
+WORD = re.compile(r"\S+")
+DIGIT = re.compile(r"[0-9]")
+OPENING, CLOSING = "\"'`([{<", "\"'`.,;:!?)]}>"
+MARKS = OPENING + CLOSING
+# Words around a value that make a pattern, and the characters in which they are looked for.
+CONTEXT_WORDS, CONTEXT_CHARS = 3, 150
 KINDS = ("email", "ip", "card", "phone")
 
 MENTION = "kind string, start long, end long, label string, value long, known boolean"
 FOUND = ("n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, "
-         f"spans array<struct<kind:string,start:long,end:long>>, mentions array<struct<{MENTION.replace(' ', ':', 1)}>>")
+         f"spans array<struct<kind:string,start:long,end:long>>, mentions array<struct<{MENTION.replace(' ', ':', 1)}>>, "
+         "seeds array<struct<label:string,value:long>>")
 
 ROUNDS = 3
 # Values that must share a label before it can be trusted, and the share of them that must be trusted.
 LEAST_VALUES = 5
 TRUST = 0.8
+# Words that surround more than so many other values for each seed surround ordinary words.
+MOST_OTHERS = 4
+BROADCAST_ROWS = 50_000
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -86,8 +105,79 @@ def _value_id(value: str) -> int:
     return int.from_bytes(hashlib.blake2b(value.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)
 
 
+@lru_cache(1 << 16)
+def _bare(word: str) -> str:
+    return word.strip(MARKS).lower() or word
+
+
+def _patterns(before: list[str], after: list[str]) -> list[str]:
+    """The patterns of a value between these words: up to three words on either side, ``_`` for the value."""
+    return ([" ".join([*before[-k:], "_"]) for k in range(1, min(len(before), CONTEXT_WORDS) + 1)]
+            + [" ".join(["_", *after[:k]]) for k in range(1, min(len(after), CONTEXT_WORDS) + 1)])
+
+
+def seed_patterns(text: str, known: list[tuple[str, int, int]]) -> list[dict]:
+    """The patterns around each value that was found by format."""
+    found = []
+    for _, start, end in known:
+        before = text[max(start - CONTEXT_CHARS, 0):start].rstrip(OPENING).split()[-CONTEXT_WORDS:]
+        after = text[end:end + CONTEXT_CHARS].lstrip(CLOSING).split()[:CONTEXT_WORDS]
+        value = _value_id(text[start:end])
+        found += [{"label": p, "value": value} for p in _patterns([*map(_bare, before)], [*map(_bare, after)])]
+    return found
+
+
+def other_values(texts: list[str], patterns: dict[str, int], others: dict[str, set[int]]) -> list[list[dict]]:
+    """Values without a known format that stand in ``patterns`` (pattern: number of its seeds), for each text.
+
+    ``others`` collects the values of each pattern from call to call. A pattern
+    with more than MOST_OTHERS different ones for each seed is not followed further.
+    """
+    found: list[list[dict]] = [[] for _ in texts]
+    live, n_live = {p for p, n in patterns.items() if len(others[p]) <= MOST_OTHERS * n}, -1
+    for own, text in zip(found, texts, strict=True):
+        if len(live) != n_live:
+            n_live = len(live)
+            before = {p.split(" ")[-2] for p in live if p.endswith(" _")}
+            after = {p.split(" ")[1] for p in live if p.startswith("_ ")}
+        words = [_bare(w) for w in text.split()]
+        places = {i + 1 for i, w in enumerate(words) if w in before} | {i - 1 for i, w in enumerate(words) if w in after}
+        spans, known, last = None, [], -1
+        for i in sorted(places):
+            if not last < i < len(words):
+                continue
+            first = last = i
+            if DIGIT.search(words[i]):  # a number written in groups is one value
+                while first and DIGIT.search(words[first - 1]):
+                    first -= 1
+                while last + 1 < len(words) and DIGIT.search(words[last + 1]):
+                    last += 1
+            at = [p for p in _patterns(words[max(first - CONTEXT_WORDS, 0):first], words[last + 1:last + 1 + CONTEXT_WORDS])
+                  if p in live]
+            if not at:
+                continue
+            if spans is None:
+                spans, known = [m.span() for m in WORD.finditer(text)], known_spans(text)
+            start, end = spans[first][0], spans[last][1]
+            start, end = end - len(text[start:end].lstrip(OPENING)), start + len(text[start:end].rstrip(CLOSING))
+            if start >= end or any(a < end and b > start for _, a, b in known):
+                continue
+            value = _value_id(text[start:end])
+            for p in at:
+                own.append({"kind": "labelled", "start": start, "end": end, "label": p, "value": value, "known": False})
+                others[p].add(value)
+                if len(others[p]) > MOST_OTHERS * patterns[p]:
+                    live.remove(p)
+    return found
+
+
+def known_spans(text: str) -> list[tuple[str, int, int]]:
+    """All matches by format, long random keys among them."""
+    return base_spans(text) + [("key", *m.span()) for m in KEY.finditer(text)]
+
+
 def scan(text: str | None) -> dict:
-    """Everything one pass over a text finds: spans by format, and labelled values."""
+    """Everything one pass over a text finds: spans by format, the words around them, and labelled values."""
     text = text or ""
     base = base_spans(text)
     keys = [("key", *m.span()) for m in KEY.finditer(text)]
@@ -95,13 +185,13 @@ def scan(text: str | None) -> dict:
     mentions = []
     for m in LABEL.finditer(text):
         start, end = m.start(2), m.start(2) + len(m[2].rstrip(".,;:!?)]}"))
-        kind = next((k for k, a, b in known if a < end and b > start), None)
+        kind, start, end = next((span for span in known if span[1] < end and span[2] > start), (None, start, end))
         mentions.append({"kind": kind or "labelled", "start": start, "end": end, "label": " ".join(m[1].lower().split()),
                          "value": _value_id(text[start:end]), "known": kind is not None})
     listed = ",".join(f"{k}:{a}:{b}" for k, a, b in base)
     counts = {f"n_{k}": sum(x[0] == k for x in base) for k in KINDS}
     return counts | {"base_sha256": hashlib.sha256(listed.encode()).hexdigest(), "mentions": mentions,
-                     "spans": [{"kind": k, "start": a, "end": b} for k, a, b in known]}
+                     "spans": [{"kind": k, "start": a, "end": b} for k, a, b in known], "seeds": seed_patterns(text, known)}
 
 
 def trusted_labels(mentions: DataFrame, rounds: int = ROUNDS, least_values: int = LEAST_VALUES,
@@ -131,7 +221,7 @@ def find_personal_data(docs: DataFrame, rounds: int = ROUNDS, least_values: int
 
     Returns doc_id, the number of matches by format, their digest, all spans
     as ``kind:start:end`` (code points, end exclusive), and n_found, the spans
-    that only their label gave away. Null and empty texts have none; repeated
+    that only their label or the words around them gave away. Null and empty texts have none; repeated
     rows are searched one by one.
     """
 
@@ -139,18 +229,45 @@ def find_personal_data(docs: DataFrame, rounds: int = ROUNDS, least_values: int
     def search(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([scan(t) for t in texts], columns=FOUND_NAMES)
 
-    found = docs.select("doc_id", search.asNondeterministic()("text").alias("found")).select("doc_id", "found.*")
-    found = reliable_checkpoint(found.withColumn("row", F.monotonically_increasing_id()))
-    mentions = found.select("row", F.inline("mentions"))
-    labels = trusted_labels(mentions, rounds, least_values, trust)
+    text_id = [F.xxhash64("text").alias("t1"), F.xxhash64(F.lit(1), "text").alias("t2")]
+    found = docs.select("doc_id", *text_id, search.asNondeterministic()("text").alias("found"))
+    found = reliable_checkpoint(found.select("doc_id", "t1", "t2", "found.*"))
+    seeds = found.select(F.inline("seeds")).distinct()
+    # a pattern with fewer seeds cannot reach the share of trusted values
+    patterns = {r["label"]: r["n"] for r in seeds.groupBy("label").agg(F.count("*").alias("n"))
+                .where(F.col("n") >= least_values * trust).collect()}
+
+    @F.pandas_udf(f"array<struct<{MENTION.replace(' ', ':', 1)}>>")
+    def search_again(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        others: dict[str, set[int]] = defaultdict(set)
+        for texts in batches:
+            yield pd.Series([own for held in steps(texts) for own in other_values(held, patterns, others)], dtype=object)
+
+    mentions = found.select("t1", "t2", F.inline("mentions"))
+    pairs = mentions.select("label", "value", "known")
+    if patterns:
+        again = docs.select(*text_id, search_again.asNondeterministic()("text").alias("others")).where(F.size("others") > 0)
+        others = reliable_checkpoint(again.select("t1", "t2", F.inline("others")))
+        n_seeds = seeds.groupBy("label").agg(F.count("*").alias("n_seeds")).where(F.col("n_seeds") >= least_values * trust)
+        ordinary = (others.groupBy("label").agg(F.countDistinct("value").alias("n")).join(n_seeds, "label")
+                    .where(F.col("n") > MOST_OTHERS * F.col("n_seeds")))
+        # as few as the patterns that every task holds
+        n_seeds, ordinary = F.broadcast(n_seeds), F.broadcast(ordinary)
+        others = others.join(ordinary, "label", "left_anti")
+        around = seeds.join(n_seeds, "label", "left_semi").join(ordinary, "label", "left_anti")
+        pairs = pairs.unionByName(around.withColumn("known", F.lit(True))).unionByName(others.select(pairs.columns))
+        mentions = mentions.unionByName(others)
+    labels = trusted_labels(pairs, rounds, least_values, trust)
     new = (mentions.where("not known").join(labels.select("label"), "label", "left_semi")
-           .groupBy("row").agg(F.sort_array(F.collect_set(F.struct("kind", "start", "end"))).alias("more")))
-    # few texts hold labelled values, so only those rows meet
+           .groupBy("t1", "t2").agg(F.sort_array(F.collect_set(F.struct("kind", "start", "end"))).alias("more")))
+    # a value can stand behind a label and between known words, with other ends
+    new = new.withColumn("more", F.expr("filter(more, (s, i) -> i = 0 or s.start >= more[i - 1].end)"))
+    new = size_checked_broadcast(new, BROADCAST_ROWS)
     spans = F.concat("spans", F.coalesce("more", F.array().cast("array<struct<kind:string,start:long,end:long>>")))
-    return found.join(new, "row", "left").select(
+    return found.join(new, ["t1", "t2"], "left").select(
         "doc_id", *[f"n_{k}" for k in KINDS], "base_sha256",
         F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",").alias("spans"),
         F.coalesce(F.size("more"), F.lit(0)).cast("long").alias("n_found"))
 
 
-FOUND_NAMES = [*(f"n_{k}" for k in KINDS), "base_sha256", "spans", "mentions"]
+FOUND_NAMES = [*(f"n_{k}" for k in KINDS), "base_sha256", "spans", "mentions", "seeds"]

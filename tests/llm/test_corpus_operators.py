@@ -244,6 +244,12 @@ def test_personal_data(spark):
     assert got[known]["spans"] == "email:0:6,ip:17:24,card:27:46,phone:47:64"
     assert all(got[len(keys) + k]["spans"] == "" for k in range(len(notes)))
     assert got[known + 1]["base_sha256"] == hashlib.sha256(b"").hexdigest()
+    # made-up messages: numbers in running text, one of them without a known format; "me" also stands before ordinary words
+    calls = [f"{prose(k, 9)} call me on +1 (555) 010-{1000 + k} {prose(k + 50, 9)}" for k in range(8)]
+    texts = [*calls, "please call me on 0155 010 77 today", *[f"{a} me {b}" for a in PROSE for b in PROSE], "badge no: 12 345 678"]
+    got = by_id(personal_data.find_personal_data(documents(spark, [*texts, *keys])))
+    assert got[8]["spans"] == "labelled:18:29" and got[len(texts) - 1]["spans"] == "labelled:10:20"
+    assert sum(r["n_found"] for r in got.values()) == 2
 
 
 def test_url_filter(spark):
