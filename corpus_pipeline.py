@@ -3,7 +3,7 @@
 Five stages, each working on all that the stage before it kept: quality rules
 reject documents, repeated lines are taken out, one document of each group of
 near-duplicates stays, documents that hold benchmark items go, and what is
-left is encoded. The result of each stage is written as Parquet and read
+left is encoded, and decoded to see that nothing was lost. The result of each stage is written as Parquet and read
 again, so a lost executor costs one stage at most.
 """
 
@@ -42,10 +42,14 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The SentencePiece ids of each document; the model lies in the folder that TOKENIZER_DIR names."""
+    """The SentencePiece ids of each document, and whether they restore its text.
+
+    The model lies in the folder that TOKENIZER_DIR names.
+    """
     model = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
-    ids = docs.select("doc_id", "lang", "source", piece_tokens.piece_ids(F.col("text"), model).alias("ids"))
-    return ids.withColumn("n_tokens", F.size("ids"))
+    ids = docs.select("doc_id", "lang", "source", "text", piece_tokens.piece_ids(F.col("text"), model).alias("ids"))
+    restored = piece_tokens.piece_text(F.col("ids"), model) == F.coalesce("text", F.lit(""))
+    return ids.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), restored.alias("restored"))
 
 
 STAGES = [
@@ -53,7 +57,7 @@ STAGES = [
     ("line dedup", drop_repeated_lines),
     ("SimHash near-dedup", keep_one_copy),
     ("benchmark decontamination", drop_benchmark_leaks),
-    ("SentencePiece encoding", encode),
+    ("SentencePiece encoding and decoding", encode),
 ]
 
 

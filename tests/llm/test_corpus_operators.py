@@ -21,6 +21,7 @@ from landledger.llm import (chat, decontamination, line_dedup, personal_data, pi
 from landledger.llm.fst import PieceTransducer
 from landledger.llm.texts import words_of
 from landledger.llm.wavelet import WaveletMatrix
+from landledger.sources.tables import table_path
 
 TOKENIZERS = Path(os.environ["TOKENIZER_DIR"])
 PROSE = "the quick brown fox jumps over a lazy dog while seven small birds sing under old green trees".split()
@@ -271,3 +272,6 @@ def test_pipeline_on_odd_tables(spark, folder):
     data = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     encoded = run(spark, data)
     assert len(STAGES) == 5 and 500 < encoded.count() < 1000 and encoded.where("n_tokens is null").count() == 0
+    # the model uses U+2581 for spaces, so only texts that hold it may come back changed
+    marked = spark.read.parquet(table_path(data, "documents")).where(F.col("text").contains("\u2581")).select("doc_id")
+    assert encoded.where("restored is null or not restored").join(marked, "doc_id", "left_anti").count() == 0
