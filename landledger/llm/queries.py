@@ -12,8 +12,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landledger.llm import (decontamination, line_dedup, personal_data, piece_tokens, repetition, simhash, site_quality,
-                            token_shards, url_filter)
+from landledger.llm import (decontamination, filter_audit, hyperminhash, line_dedup, personal_data, piece_tokens, repetition,
+                            simhash, site_quality, token_shards, url_filter, whitening)
 from landledger.session import work_path
 from landledger.sources.tables import table_path
 
@@ -79,3 +79,18 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that an earlier document, or line, already has."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return line_dedup.drop_repeated_lines(docs)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leading 32 whitened coordinates of each embedding."""
+    return whitening.whiten(_table(spark, data_dir, "embeddings"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of documents with at least 80% of their word pairs in common."""
+    return hyperminhash.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five document filters remove in every order, per language."""
+    return filter_audit.audit_filters(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
