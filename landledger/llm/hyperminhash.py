@@ -8,8 +8,9 @@ the ones that are equal by chance after compression, estimates the
 similarity, and what may reach the limit is confirmed on the full sets.
 
 Documents with the same set are one node. Within a band, candidates are first
-compared with one member only, then with others as long as they belong to
-different groups, so a large group of copies never lists all its pairs.
+compared with one member only. Where a band still holds different groups,
+documents are compared across them if they share one of their rarest shingles,
+as all similar sets do. So a large group of copies does not list all its pairs.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landledger.llm.graph import components
@@ -128,7 +129,6 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     def confirm(a: pd.DataFrame, b: pd.DataFrame) -> pd.Series:
         same = []
         for own, other in zip(a["hashes"], b["hashes"], strict=True):
-            own, other = np.frombuffer(own, np.uint64), np.frombuffer(other, np.uint64)
             union = len(np.union1d(own, other))
             same.append(100 * (len(own) + len(other) - union) >= similarity * union)
         return pd.Series(same, dtype=bool)
@@ -139,15 +139,52 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
 def _full_sets(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
     """(node, hashes): the shingle hashes of each of ``nodes``, from the texts of ``docs``."""
 
-    @F.pandas_udf("binary")
+    @F.pandas_udf("array<long>")
     def hashes(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingle_hashes(t or "", shingle_words).tobytes() for t in texts], dtype=object)
+        return pd.Series([shingle_hashes(t or "", shingle_words).view(np.int64) for t in texts], dtype=object)
 
     wanted = size_checked_broadcast(nodes.select("doc_id", "text_id", "node"), BROADCAST_ROWS)
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text")
     return reliable_checkpoint(texts.join(wanted, ["doc_id", "text_id"]).select("node", hashes("text").alias("hashes")))
 
 
+def _in_mixed_bands(members: DataFrame) -> DataFrame:
+    """``members`` (band, value, a, a_root) of the bands that hold different groups."""
+    mixed = (members.groupBy("band", "value").agg(F.min("a_root").alias("low"), F.max("a_root").alias("high"))
+             .where("low < high").select("band", "value"))
+    return members.join(mixed, ["band", "value"], "left_semi")
+
+
+def _rarest_shingles(sets: DataFrame) -> DataFrame:
+    """(node, rare): the shingles of each of ``sets`` as (held, hash), those that the fewest sets hold first."""
+    hashes = sets.select("node", F.explode("hashes").alias("hash"))
+    held = hashes.groupBy("hash").agg(F.count("*").alias("held"))
+    return reliable_checkpoint(hashes.join(held, "hash").groupBy("node").agg(
+        F.sort_array(F.collect_list(F.struct("held", "hash"))).alias("rare")))
+
+
+def _across_groups(members: DataFrame, similarity: int) -> DataFrame:
+    """Pairs (a, b) of ``members`` (a, a_root, rare) of different groups that may be similar.
+
+    Two similar sets have so much in common that the rarest shingles of one,
+    as many as it may lack in the other and one more, hold one of the other's.
+    The smaller set must have a larger share in common. From the first shingle
+    that both have, ``left`` of them at most are common to both.
+    """
+    n = F.size("rare")
+
+    def rarest(least_common: Column) -> DataFrame:
+        first = F.slice("rare", 1, n - F.ceil(least_common).cast("int") + 1)
+        return (members.select("a", "a_root", n.alias("n"), F.posexplode(first).alias("at", "shingle")).where("shingle.held > 1")
+                .select("a", "a_root", "n", (F.col("n") - F.col("at")).alias("left"), "shingle.hash"))
+
+    smaller = rarest(2 * similarity * n / (100 + similarity))
+    larger = rarest(similarity * n / 100).withColumnsRenamed({"a": "b", "a_root": "b_root", "n": "m", "left": "b_left"})
+    enough = (100 + similarity) * F.least("left", "b_left") >= similarity * (F.col("n") + F.col("m"))
+    pairs = smaller.join(larger, "hash").where(enough & F.expr("n <= m and a_root <> b_root"))
+    return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
 def similarity_links(docs: DataFrame, marks: DataFrame, shingle_words: int = SHINGLE_WORDS,
                      similarity: int = SIMILARITY) -> DataFrame:
     """(node, root) of all nodes of ``marks`` that are linked, as ``components`` returns them."""
@@ -175,14 +212,23 @@ def similarity_links(docs: DataFrame, marks: DataFrame, shingle_words: int = SHI
     links = links.union(confirmed(others.select("a", "b")))
     groups = components(links)
 
-    # bands whose members still belong to different groups: compare across the groups
-    members = reliable_checkpoint(grouped(banded.select("band", "value", F.col("node").alias("a")), "a", groups))
-    mixed = (members.groupBy("band", "value").agg(F.min("a_root").alias("low"), F.max("a_root").alias("high"))
-             .where("low < high").select("band", "value"))
-    members = members.join(mixed, ["band", "value"], "left_semi")
-    across = (members.join(members.withColumnsRenamed({"a": "b", "a_root": "b_root"}), ["band", "value"])
-              .where("a_root < b_root").select("a", "b").distinct())
-    return components(links.union(confirmed(across)))
+    def mixed(groups: DataFrame) -> DataFrame:
+        members = banded.select("band", "value", F.col("node").alias("a"))
+        return reliable_checkpoint(_in_mixed_bands(reliable_checkpoint(grouped(members, "a", groups))))
+
+    members = mixed(groups)
+    rare = _rarest_shingles(sets.join(members.select(F.col("a").alias("node")).distinct(), "node", "left_semi"))
+    own = F.size(F.filter("rare", lambda shingle: shingle["held"] == 1))
+    members = members.join(rare.select(F.col("node").alias("a"), own.alias("own")), "a")
+    # the member with the fewest shingles of its own is most like all others
+    central = members.groupBy("band", "value").agg(F.min(F.struct("own", "a")).getField("a").alias("b"))
+    others = members.join(central, ["band", "value"]).select("a", "b").distinct()
+    others = grouped(grouped(others, "a", groups), "b", groups).where("a_root <> b_root")
+    links = links.union(confirmed(others.select("a", "b")))
+    groups = components(links)
+
+    members = mixed(groups).select("a", "a_root").distinct().join(rare.withColumnRenamed("node", "a"), "a")
+    return components(links.union(confirmed(_across_groups(members, similarity))))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
