@@ -12,14 +12,14 @@ global mean, and a document's evidence is shifted by its site's odds.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landledger.operators.joins import join_on_keys
-from landledger.session import reliable_checkpoint
+from landledger.session import reliable_checkpoint, work_path
 
 # Labelled documents that the classifier is fitted on, chosen by a hash of doc_id.
 TRAINING_ROWS = 20_000
@@ -64,7 +64,10 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
     weight = F.when(F.col("label") == 1, n / max(good, 1)).otherwise(n / max(n - good, 1))
     fit = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", regParam=REGULARISATION,
                              elasticNetParam=1.0, maxIter=50, standardization=False)
-    return PipelineModel([counts, fit.fit(counts.transform(training).withColumn("weight", weight))])
+    # A fitted model keeps its training data and, with them, the session, which tasks cannot receive. A stored one does not.
+    path = work_path(docs.sparkSession, "document-classifier")
+    fit.fit(counts.transform(training).withColumn("weight", weight)).write().save(path)
+    return PipelineModel([counts, LogisticRegressionModel.load(path)])
 
 
 def _logit(p: Column) -> Column:
