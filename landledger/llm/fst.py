@@ -8,7 +8,9 @@ semiring (weights add along a path, the least path wins) gives the ids.
 Unigram models put their log-probabilities on the arcs. BPE models have no
 such weights; there a path is allowed when merging the letters of any two
 neighbouring pieces gives back just these two. Exactly one path is allowed,
-and it is the BPE encoding. Forbidden neighbours weigh infinity.
+and it is the BPE encoding. Forbidden neighbours weigh infinity. Whether two
+pieces may stand side by side follows from the parts at their edges: none of
+these may merge across the border before it merges within its own piece.
 """
 
 from __future__ import annotations
@@ -16,14 +18,15 @@ from __future__ import annotations
 import functools
 import math
 import re
+from array import array
 
 from sentencepiece import sentencepiece_model_pb2
 
 SPACE = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
-# Segments whose ids a task remembers before it starts over.
-KNOWN_SEGMENTS = 300_000
+# Segments (of up to KNOWN_CHARS) and pairs of pieces that a worker remembers before it starts over: 80 MB at most.
+KNOWN_SEGMENTS, KNOWN_CHARS, KNOWN_PAIRS = 250_000, 32, 100_000
 # SentencePiece scores a character without a piece this much below the least likely piece.
 UNKNOWN_PENALTY = 10.0
 
@@ -55,8 +58,12 @@ class PieceTransducer:
         # no piece runs on into a space, so texts fall apart before spaces
         inner = any(SPACE in p.lstrip(SPACE) for p in self.ids)
         self.segments = re.compile(r"(?s).+" if inner else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+        self.edges: dict[str, tuple[list, list] | None] = {}
         self.together: dict[tuple[str, str], bool] = {}
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}
+        kept = {NORMAL: lambda p: p.replace(SPACE, " ").encode(), UNKNOWN: lambda p: " ⁇ ".encode(),
+                CONTROL: lambda p: b"", BYTE: lambda p: bytes([int(p[3:5], 16)])}
+        self.spelled = [kept.get(kind, kept[NORMAL])(piece) for piece, kind in zip(self.pieces, self.kinds, strict=True)]
 
     def normalise(self, text: str) -> str:
         if self.squeeze:
@@ -74,16 +81,57 @@ class PieceTransducer:
             k = -best[1]
             parts[k:k + 2] = [parts[k] + parts[k + 1]]
 
+    def _split(self, piece: str) -> tuple[str, str] | None:
+        """The two parts whose merge completes ``piece``; None if its letters merge into something else."""
+        parts = list(piece)
+        while len(parts) > 2:
+            best = max(((self.scores[i], -k) for k in range(len(parts) - 1)
+                        if (i := self.ids.get(parts[k] + parts[k + 1])) is not None), default=None)
+            if best is None:
+                return None
+            k = -best[1]
+            parts[k:k + 2] = [parts[k] + parts[k + 1]]
+        return (parts[0], parts[1]) if len(parts) == 2 and piece in self.ids else None
+
+    def _edges(self, piece: str) -> tuple[list, list] | None:
+        """The parts at the left and at the right end of ``piece`` as it merges, each with the score of the merge that
+        takes it in (none for the whole piece); None if the piece is never made."""
+        if piece not in self.edges:
+            found = [(piece, -math.inf)], [(piece, -math.inf)]
+            if len(piece) > 1:
+                parts, score = self._split(piece), self.scores[self.ids[piece]]
+                sides = [self._edges(part) for part in parts] if parts else [None]
+                if None in sides:
+                    found = None
+                else:
+                    for own, side, part in zip(found, (sides[0][0], sides[1][1]), parts, strict=True):
+                        own += [(part, score), *side[1:]]
+            if len(piece) == 1 and piece not in self.ids:
+                return found  # any character may come here, so these are not kept
+            self.edges[piece] = found
+        return self.edges[piece]
+
     def _allowed(self, left: str, right: str) -> bool:
-        if not self.merges or not left:
-            return True
         pair = (left, right)
         if pair not in self.together:
-            if len(self.together) > KNOWN_SEGMENTS:
+            if len(self.together) >= KNOWN_PAIRS:
                 self.together.clear()
-            self.together[pair] = self._merged(left + right) == [left, right]
+            self.together[pair] = self._side_by_side(left, right)
         return self.together[pair]
 
+    def _side_by_side(self, left: str, right: str) -> bool:
+        theirs = self._edges(right)
+        ours = self._edges(left) if left else ([], [])
+        if ours is None or theirs is None:
+            return False
+        for own, taken in ours[1]:
+            for other, other_taken in theirs[0]:
+                i = self.ids.get(own + other)
+                # of equal merges the leftmost comes first
+                if i is not None and taken < self.scores[i] >= other_taken:
+                    return False
+        return True
+
     def _arcs(self, text: str, at: int):
         """(piece, weight) of each arc that leaves ``at``: all pieces spelled there, else one character."""
         found = False
@@ -129,7 +177,7 @@ class PieceTransducer:
         """The pieces on the lightest path over a normalised text."""
         return self._only_finite(text) if self.merges else self._lightest(text)
 
-    def _ids_of(self, segment: str) -> tuple[int, ...]:
+    def _ids_of(self, segment: str) -> bytes:
         found: list[int] = []
         for piece in self.shortest_path(segment):
             if piece in self.ids:
@@ -138,32 +186,29 @@ class PieceTransducer:
                 found += [self.bytes[b] for b in piece.encode("utf-8", "surrogatepass")]
             elif not found or found[-1] != self.unknown:  # neighbouring unknown characters are one token
                 found.append(self.unknown)
-        return tuple(found)
+        return array("i", found).tobytes()
 
     def encode(self, text: str) -> list[int]:
         """The ids of ``text``."""
-        ids: list[int] = []
-        for segment in self.segments.findall(self.normalise(text)):
-            found = self.known.get(segment)
-            if found is None:
-                if len(self.known) > KNOWN_SEGMENTS:
-                    self.known.clear()
-                found = self.known[segment] = self._ids_of(segment)
-            ids += found
-        return ids
+        segments, known = self.segments.findall(self.normalise(text)), self.known
+        try:
+            found = [known[s] for s in segments]
+        except KeyError:
+            found = []
+            for segment in segments:
+                ids = known.get(segment)
+                if ids is None:
+                    ids = self._ids_of(segment)
+                    if len(segment) <= KNOWN_CHARS:
+                        if len(known) >= KNOWN_SEGMENTS:
+                            known.clear()
+                        known[segment] = ids
+                found.append(ids)
+        return array("i", b"".join(found)).tolist()
 
     def decode(self, ids) -> str:
         """The inverse transducer: text of a sequence of ids; control tokens are silent."""
-        out = bytearray()
-        for i in ids:
-            kind = self.kinds[i]
-            if kind == BYTE:
-                out.append(int(self.pieces[i][3:5], 16))
-            elif kind == UNKNOWN:
-                out += " ⁇ ".encode()
-            elif kind != CONTROL:
-                out += self.pieces[i].replace(SPACE, " ").encode()
-        text = out.decode("utf-8", "replace")
+        text = b"".join([self.spelled[i] for i in ids]).decode("utf-8", "replace")
         return text[1:] if self.prefix and text.startswith(" ") else text
 
 
