@@ -3,8 +3,9 @@
 Five stages, each working on all that the stage before it kept: quality rules
 reject documents, repeated lines are taken out, one document of each group of
 near-duplicates stays, documents that hold benchmark items go, and what is
-left is encoded, and decoded to see that nothing was lost. The result of each stage is written as Parquet and read
-again, so a lost executor costs one stage at most.
+left is encoded, and decoded to see that nothing was lost. The result of each
+stage is written as Parquet and read again, so a lost executor costs one stage
+at most.
 """
 
 from __future__ import annotations
@@ -47,9 +48,8 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     The model lies in the folder that TOKENIZER_DIR names.
     """
     model = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
-    ids = docs.select("doc_id", "lang", "source", "text", piece_tokens.piece_ids(F.col("text"), model).alias("ids"))
-    restored = piece_tokens.piece_text(F.col("ids"), model) == F.coalesce("text", F.lit(""))
-    return ids.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), restored.alias("restored"))
+    encoded = docs.select("doc_id", "lang", "source", piece_tokens.checked_ids(F.col("text"), model).alias("encoded"))
+    return encoded.select("doc_id", "lang", "source", "encoded.ids", F.size("encoded.ids").alias("n_tokens"), "encoded.restored")
 
 
 STAGES = [
