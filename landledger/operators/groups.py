@@ -9,9 +9,14 @@ from landledger.functions.numeric import div_half_away, exact_mean, half_even
 from landledger.operators.quantiles import lower_middle, upper_middle, value_stats
 
 
-def price_totals(df: DataFrame, keys: list[str], price: str = "price") -> DataFrame:
+def price_totals(df: DataFrame, keys: list[str], price: str = "price", weight: str | None = None) -> DataFrame:
     """Per group: ``count`` of rows (null prices included), ``n`` non-null prices,
-    and their exact ``total``. One partially aggregated shuffle on the keys."""
+    and their exact ``total``. One partially aggregated shuffle on the keys.
+    With ``weight``, each row stands for that many rows."""
+    if weight:
+        known = F.when(F.col(price).isNotNull(), F.col(weight))
+        return df.groupBy(*keys).agg(F.sum(weight).alias("count"), F.coalesce(F.sum(known), F.lit(0)).alias("n"),
+                                     F.sum(F.col(price) * F.col(weight)).alias("total"))
     return df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("count"),
         F.count(price).alias("n"),
@@ -29,10 +34,10 @@ def mean_whole_half_away(total: str = "total", n: str = "n") -> Column:
     return F.when(F.col(n) > 0, div_half_away(total, n))
 
 
-def stats_with_median(df: DataFrame, keys: list[str], price: str = "price") -> DataFrame:
+def stats_with_median(df: DataFrame, keys: list[str], price: str = "price", weight: str | None = None) -> DataFrame:
     """Per group: count, n, exact total and the exact median of the non-null prices,
-    all from one scan (see ``value_stats``)."""
-    stats = value_stats(df, keys, price, {"_lo": lower_middle, "_hi": upper_middle})
+    all from one scan (see ``value_stats``). With ``weight``, each row stands for that many rows."""
+    stats = value_stats(df, keys, price, {"_lo": lower_middle, "_hi": upper_middle}, weight)
     median = (F.col("_lo").cast("double") + F.col("_hi").cast("double")) / F.lit(2.0)
     return stats.select(*keys, "count", "n", "total", median.alias("median"))
 

@@ -1,7 +1,8 @@
 """Chart-ready datasets: the tables behind each report chart.
 
 Each dataset is already in bar order (a ``position`` column) and carries the
-labels a chart needs, so a plotting tool only draws.
+labels a chart needs, so a plotting tool only draws. With ``weight``, the rows
+are counts of sales and each stands for that many.
 """
 
 from __future__ import annotations
@@ -20,9 +21,9 @@ HISTOGRAM_BINS = 60
 HISTOGRAM_CAP_QUANTILE = 0.99
 
 
-def property_type_bars(sales: DataFrame) -> DataFrame:
+def property_type_bars(sales: DataFrame, weight: str | None = None) -> DataFrame:
     """Mean price per property type in ascending bar order, with an n=count label."""
-    totals = price_totals(sales, ["property_type"]).select(
+    totals = price_totals(sales, ["property_type"], weight=weight).select(
         "property_type",
         property_type_label("property_type").alias("property_type_label"),
         "count",
@@ -36,7 +37,7 @@ def property_type_bars(sales: DataFrame) -> DataFrame:
     )
 
 
-def _kept_price_counts(sales: DataFrame) -> tuple[Column, DataFrame]:
+def _kept_price_counts(sales: DataFrame, weight: str | None = None) -> tuple[Column, DataFrame]:
     """The price cap (a scalar subquery) and the counts per kept price.
 
     One scan of the sales gives counts per (price, type kept); the cap is the
@@ -46,7 +47,7 @@ def _kept_price_counts(sales: DataFrame) -> tuple[Column, DataFrame]:
     """
     keep_type = F.coalesce(F.col("property_type") != "O", F.lit(False))
     counts = (sales.groupBy("price", keep_type.alias("kept_type"))
-              .agg(F.count(F.lit(1)).alias("c")))
+              .agg(F.sum(weight or F.lit(1).cast("long")).alias("c")))
     cap = (order_statistics(counts, [], "price", {"cap": nearest_rank(HISTOGRAM_CAP_QUANTILE)},
                             weight="c")
            .select("cap").scalar())
@@ -54,16 +55,17 @@ def _kept_price_counts(sales: DataFrame) -> tuple[Column, DataFrame]:
     return cap, kept
 
 
-def price_histogram(spark: SparkSession, sales: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
+def price_histogram(spark: SparkSession, sales: DataFrame, bins: int = HISTOGRAM_BINS,
+                    weight: str | None = None) -> DataFrame:
     """Equal-width bins over the kept prices; empty bins kept, last bin closed.
 
-    Bin i spans [lo + i*(hi-lo)/bins, lo + (i+1)*(hi-lo)/bins). The first
-    guess from the scaled offset is corrected by one step against those
+    Edge i is i * step + lo, with step = (hi - lo) / bins; the last edge is hi
+    itself. The first guess from the scaled offset is corrected by one step against those
     edges, so a price on an edge lands where the edge formula says. The
     range is a one-row aggregate used as a scalar subquery, attached once as
     a column so the plan holds a single copy of it.
     """
-    _, kept = _kept_price_counts(sales)
+    _, kept = _kept_price_counts(sales, weight)
     same = F.col("lo0") == F.col("hi0")
     bounds = kept.agg(F.min("price").alias("lo0"), F.max("price").alias("hi0")).select(F.struct(
         F.when(same, F.col("lo0") - F.lit(0.5)).otherwise(F.col("lo0").cast("double")).alias("lo"),
@@ -72,7 +74,7 @@ def price_histogram(spark: SparkSession, sales: DataFrame, bins: int = HISTOGRAM
     lo, hi = F.col("_r.lo"), F.col("_r.hi")
 
     def edge(i: Column) -> Column:
-        return lo + (i * (hi - lo)) / F.lit(float(bins))
+        return F.when(i == bins, hi).otherwise(i * ((hi - lo) / F.lit(float(bins))) + lo)
 
     x = F.col("x")
     guess = F.least(F.floor((x - lo) / (hi - lo) * F.lit(bins)), F.lit(bins - 1)).cast("int")
@@ -90,9 +92,9 @@ def price_histogram(spark: SparkSession, sales: DataFrame, bins: int = HISTOGRAM
             .orderBy("bin"))
 
 
-def histogram_summary(sales: DataFrame) -> DataFrame:
+def histogram_summary(sales: DataFrame, weight: str | None = None) -> DataFrame:
     """The cap, the number of kept rows and their unrounded mean and median."""
-    cap, kept = _kept_price_counts(sales)
+    cap, kept = _kept_price_counts(sales, weight)
     totals = kept.agg(F.coalesce(F.sum("c"), F.lit(0)).cast("long").alias("kept_rows"),
                       F.sum(F.col("price") * F.col("c")).alias("total"))
     median = exact_median(kept, [], "price", "median", weight="c").select("median").scalar()
@@ -100,10 +102,10 @@ def histogram_summary(sales: DataFrame) -> DataFrame:
                          exact_mean("total", "kept_rows").alias("mean"), median.alias("median"))
 
 
-def monthly_bars(sales: DataFrame) -> DataFrame:
+def monthly_bars(sales: DataFrame, weight: str | None = None) -> DataFrame:
     """Count and median price per month of year with month names and £ labels."""
     by_month = sales.withColumn("month", F.month("date_of_transfer"))
-    stats = stats_with_median(by_month, ["month"])
+    stats = stats_with_median(by_month, ["month"], weight=weight)
     label = F.when(F.col("median").isNotNull(),
                    F.concat(F.lit("£"), thousands(F.rint("median"))))
     return stats.select(
@@ -114,8 +116,11 @@ def monthly_bars(sales: DataFrame) -> DataFrame:
 
 def district_panels(sales: DataFrame) -> DataFrame:
     """Two panels of 15 districts: most expensive (bars ascending) and least (descending)."""
-    most = report.district_top(sales)
-    least = report.district_bottom(sales)
+    return panels(report.district_top(sales), report.district_bottom(sales))
+
+
+def panels(most: DataFrame, least: DataFrame) -> DataFrame:
+    """The two panels from the ranked districts."""
     most = ranked(most.select("district", "avg_price"),
                   [F.col("avg_price").asc_nulls_first(), F.col("district").asc_nulls_first()],
                   rank_name="position").withColumn("panel", F.lit("most"))
@@ -126,24 +131,24 @@ def district_panels(sales: DataFrame) -> DataFrame:
         "panel", F.col("position").cast("int"), "district", "avg_price")
 
 
-def tenure_bars(sales: DataFrame) -> DataFrame:
+def tenure_bars(sales: DataFrame, weight: str | None = None) -> DataFrame:
     """Count and mean per raw tenure code, labelled Freehold for F and Leasehold otherwise."""
-    return report.tenure_summary(sales).select(
+    return report.tenure_summary(sales, weight).select(
         "duration", tenure_chart_label("duration").alias("tenure_label"), "count", "avg_price")
 
 
-def leasehold_bars(sales: DataFrame) -> DataFrame:
+def leasehold_bars(sales: DataFrame, weight: str | None = None) -> DataFrame:
     """Leasehold share per label in ascending bar order."""
-    share = report.leasehold_share(sales)
+    share = report.leasehold_share(sales, weight)
     out = ranked(share, [F.col("leasehold_pct").asc_nulls_first(),
                          F.col("property_type_label").asc_nulls_first()], rank_name="position")
     return out.select(F.col("position").cast("int"), "property_type_label", "total",
                       "leasehold_count", "leasehold_pct")
 
 
-def premium_bars(sales: DataFrame) -> DataFrame:
+def premium_bars(sales: DataFrame, weight: str | None = None) -> DataFrame:
     """New-build premium per label in ascending order, classed premium (>= 0) or discount."""
-    premium = report.new_build_premium(sales)
+    premium = report.new_build_premium(sales, weight)
     out = ranked(premium, [F.col("new_build_premium_pct").asc_nulls_first(),
                            F.col("property_type_label").asc_nulls_first()], rank_name="position")
     return out.select(F.col("position").cast("int"), "property_type_label",

@@ -1,8 +1,7 @@
 """The report job and its exports.
 
-``run_report`` loads the extract once (a reliable checkpoint in the shared
-folder, so later steps neither re-parse the input nor lose it with an
-executor), computes the fifteen report results, and writes:
+``run_report`` counts the sales in one scan (see ``landledger.plans.summary``),
+makes the fifteen report results from the counts, and writes:
 
 * ``insights.json``: eleven sections of the report, nulls kept;
 * ``insights_by_district.csv``: the most and least expensive districts;
@@ -18,7 +17,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landledger.plans import charts, report
+from landledger.plans import report
+from landledger.plans.summary import chart_datasets, report_results, summarise
 from landledger.session import run_concurrently
 from landledger.sinks.exports import export_stacked, json_document, stack_sides, write_json_document
 
@@ -61,15 +61,14 @@ def export_extreme_sales(spark: SparkSession, sales: DataFrame, path: str) -> Da
     return export_stacked(spark, extreme_sales(sales), path)
 
 
-def _core_stats_section(sales: DataFrame) -> DataFrame:
-    core = report.core_stats(sales)
+def _core_stats_section(core: DataFrame) -> DataFrame:
     date_range = F.array(F.date_format("date_min", TIMESTAMP_TEXT),
                          F.date_format("date_max", TIMESTAMP_TEXT))
     return core.select("total_transactions", date_range.alias("date_range"), "price_min",
                        "price_max", "price_mean", "price_median", "price_std")
 
 
-def insights_document(results: dict[str, DataFrame], sales: DataFrame) -> DataFrame:
+def insights_document(results: dict[str, DataFrame]) -> DataFrame:
     """The JSON summary as a one-row DataFrame (column ``document``)."""
     c = F.col
     orders = {
@@ -90,7 +89,7 @@ def insights_document(results: dict[str, DataFrame], sales: DataFrame) -> DataFr
     }
     sections = {}
     for name in JSON_SECTIONS:
-        df = _core_stats_section(sales) if name == "core_stats" else results[name]
+        df = _core_stats_section(results[name]) if name == "core_stats" else results[name]
         if "rank" in df.columns:
             df = df.withColumnRenamed("rank", "_rank")
         sections[name] = (df, orders[name])
@@ -99,41 +98,28 @@ def insights_document(results: dict[str, DataFrame], sales: DataFrame) -> DataFr
 
 def write_insights_json(spark: SparkSession, sales: DataFrame, path: str) -> DataFrame:
     """Write the JSON summary to ``path`` and return it read back as a JSON record."""
-    results = report.report_results(sales)
-    write_json_document(spark, insights_document(results, sales), path)
+    write_json_document(spark, insights_document(report_results(summarise(sales))), path)
     return spark.read.option("multiLine", True).json(path)
 
 
-CHART_DATASETS = {
-    "property_type": lambda spark, s: charts.property_type_bars(s),
-    "histogram": lambda spark, s: charts.price_histogram(spark, s),
-    "histogram_summary": lambda spark, s: charts.histogram_summary(s),
-    "monthly": lambda spark, s: charts.monthly_bars(s),
-    "districts": lambda spark, s: charts.district_panels(s),
-    "tenure": lambda spark, s: charts.tenure_bars(s),
-    "leasehold_share": lambda spark, s: charts.leasehold_bars(s),
-    "premium": lambda spark, s: charts.premium_bars(s),
-}
-
-
 def run_report(spark: SparkSession, sales: DataFrame, out_dir: str,
                with_charts: bool = True) -> DataFrame:
     """Compute every report result from ``sales`` and write all outputs under ``out_dir``.
 
-    ``sales`` is read several times, each time only the columns that a result
-    needs, so it should be a Parquet table; store a CSV extract as one first.
-    The fifteen results are computed together and cached (they are small),
-    then the outputs, which only read them, are written concurrently.
+    ``sales`` is read three times: for the counts that all results are made
+    from, and for the two listings of single sales. The fifteen results are
+    computed together and cached (they are small), then the outputs, which
+    only read them, are written concurrently.
     Returns one row per written output: output name, path and row count.
     """
-    out, base = out_dir.rstrip("/"), sales
-    results = report.report_results(base)
+    out, summary = out_dir.rstrip("/"), summarise(sales)
+    results = report_results(summary)
     for df in results.values():
         df.cache()
 
     def json_output() -> DataFrame:
         path = f"{out}/insights.json"
-        write_json_document(spark, insights_document(results, base), path)
+        write_json_document(spark, insights_document(results), path)
         doc = spark.read.option("multiLine", True).json(path)
         return doc.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit("insights_json").alias("output"), F.lit(path).alias("path"), "rows")
@@ -145,22 +131,25 @@ def run_report(spark: SparkSession, sales: DataFrame, out_dir: str,
                 F.lit(name).alias("output"), F.lit(path).alias("path"), "rows")
         return write
 
-    def chart_output(name: str, build):
+    def chart_output(name: str, dataset: DataFrame):
         def write() -> DataFrame:
             path = f"{out}/charts/{name}"
-            build(spark, base).coalesce(1).write.mode("errorifexists").parquet(path)
+            dataset.coalesce(1).write.mode("errorifexists").parquet(path)
             return spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(f"chart_{name}").alias("output"), F.lit(path).alias("path"), "rows")
         return write
 
     tasks = [
         json_output,
-        csv_output("district_csv", f"{out}/insights_by_district.csv", district_extremes(base)),
-        csv_output("postcode_csv", f"{out}/insights_postcode_area.csv", postcode_extremes(base)),
-        csv_output("outliers_csv", f"{out}/insights_outliers.csv", extreme_sales(base)),
+        csv_output("district_csv", f"{out}/insights_by_district.csv", stack_sides(
+            results["by_district_most_expensive"], results["by_district_least_expensive"], ("most", "least"))),
+        csv_output("postcode_csv", f"{out}/insights_postcode_area.csv", stack_sides(
+            results["postcode_area_most_expensive"], results["postcode_area_least_expensive"], ("most", "least"))),
+        csv_output("outliers_csv", f"{out}/insights_outliers.csv", stack_sides(
+            results["most_expensive_sales"], results["cheapest_sales"], ("most", "cheapest"))),
     ]
     if with_charts:
-        tasks += [chart_output(name, build) for name, build in CHART_DATASETS.items()]
+        tasks += [chart_output(name, dataset) for name, dataset in chart_datasets(spark, summary, results).items()]
     try:
         run_concurrently([df.count for df in results.values()])
         written = run_concurrently(tasks)

@@ -6,7 +6,8 @@ rounded half to even to 2 decimals; percentages are computed in doubles and
 rounded half to even.
 
 Each function takes the 16-column sale records and returns a small
-DataFrame; nothing is collected.
+DataFrame; nothing is collected. With ``weight``, the rows are counts of sales
+(see ``landledger.plans.summary``): each stands for that many.
 """
 
 from __future__ import annotations
@@ -63,9 +64,25 @@ def core_stats(sales: DataFrame) -> DataFrame:
     )
 
 
-def by_property_type(sales: DataFrame) -> DataFrame:
+def core_stats_of_counts(counts: DataFrame) -> DataFrame:
+    """``core_stats`` from counts per price: columns price, count, date_min and date_max."""
+    known, exact = F.when(F.col("price").isNotNull(), F.col("count")), F.col("price").cast("decimal(38,0)")
+    totals = counts.agg(
+        F.coalesce(F.sum("count"), F.lit(0)).alias("total_transactions"), F.min("date_min").alias("date_min"),
+        F.max("date_max").alias("date_max"), F.min("price").alias("price_min"), F.max("price").alias("price_max"),
+        F.coalesce(F.sum(known), F.lit(0)).alias("n"), F.sum(F.col("price") * F.col("count")).alias("total"),
+        F.sum((exact * exact * F.col("count")).cast("decimal(38,0)")).cast("double").alias("squares"))
+    median = exact_median(counts, [], "price", "price_median", "count").select("price_median").scalar()
+    spread = F.col("squares") - F.col("total").cast("double") * F.col("total").cast("double") / F.col("n")
+    std = F.when(F.col("n") > 1, F.sqrt(F.greatest(spread, F.lit(0.0)) / (F.col("n") - 1)))
+    return totals.select("total_transactions", "date_min", "date_max", "price_min", "price_max",
+                         mean_even("total", "n", 2).alias("price_mean"), median.alias("price_median"),
+                         half_even(std, 2).alias("price_std"))
+
+
+def by_property_type(sales: DataFrame, weight: str | None = None) -> DataFrame:
     """Count, mean and median price per property type code, most sales first."""
-    stats = stats_with_median(sales, ["property_type"])
+    stats = stats_with_median(sales, ["property_type"], weight=weight)
     return stats.select(
         "property_type",
         property_type_label("property_type").alias("property_type_label"),
@@ -75,20 +92,18 @@ def by_property_type(sales: DataFrame) -> DataFrame:
     ).orderBy(F.col("count").desc(), F.col("property_type").asc_nulls_first())
 
 
-def group_means(sales: DataFrame, key: str, min_count: int) -> DataFrame:
-    """Count and rounded mean price per value of ``key`` for groups with enough sales."""
-    return (price_totals(sales, [key])
-            .where(F.col("count") >= min_count)
-            .select(key, "count", mean_even().alias("avg_price")))
-
-
 def ranked_means(sales: DataFrame, key: str, min_count: int, k: int,
                  descending: bool) -> DataFrame:
-    """The ``k`` most (or least) expensive groups by rounded mean price.
+    """The ``k`` most (or least) expensive groups by rounded mean price."""
+    return ranked_totals(price_totals(sales, [key]), key, min_count, k, descending)
+
+
+def ranked_totals(totals: DataFrame, key: str, min_count: int, k: int, descending: bool) -> DataFrame:
+    """The ``k`` most (or least) expensive groups with enough sales, from totals per ``key``.
 
     A null mean ranks first; ties go by the key ascending, null first.
     """
-    groups = group_means(sales, key, min_count)
+    groups = totals.where(F.col("count") >= min_count).select(key, "count", mean_even().alias("avg_price"))
     return top_groups(groups, key, "avg_price", k, descending).select(
         F.col("rank").cast("int"), key, "count", "avg_price")
 
@@ -123,17 +138,18 @@ def postcode_bottom(sales: DataFrame) -> DataFrame:
                         POSTCODE_LIST_SIZE, False)
 
 
-def tenure_summary(sales: DataFrame) -> DataFrame:
+def tenure_summary(sales: DataFrame, weight: str | None = None) -> DataFrame:
     """Count and rounded mean price per raw tenure code."""
-    return price_totals(sales, ["duration"]).select(
+    return price_totals(sales, ["duration"], weight=weight).select(
         "duration", "count", mean_even().alias("avg_price"))
 
 
-def leasehold_share(sales: DataFrame) -> DataFrame:
+def leasehold_share(sales: DataFrame, weight: str | None = None) -> DataFrame:
     """Leasehold count and percent (half to even, 1 decimal) per property type label."""
+    each = F.col(weight) if weight else F.lit(1).cast("long")
     counts = _labelled(sales).groupBy("property_type_label").agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(F.col("duration") == "L").alias("leasehold_count"),
+        F.sum(each).alias("total"),
+        F.sum(F.when(F.col("duration") == "L", each).otherwise(0)).alias("leasehold_count"),
     )
     return counts.select(
         "property_type_label", "total", "leasehold_count",
@@ -141,11 +157,11 @@ def leasehold_share(sales: DataFrame) -> DataFrame:
     ).orderBy(F.col("leasehold_pct").desc_nulls_first(), F.col("property_type_label").asc_nulls_first())
 
 
-def monthly_trend(sales: DataFrame) -> DataFrame:
+def monthly_trend(sales: DataFrame, weight: str | None = None) -> DataFrame:
     """Count, mean and median per month of year (years merged), with changes
     from the previous listed month computed from the rounded values."""
     by_month = sales.withColumn("month", F.month("date_of_transfer"))
-    stats = stats_with_median(by_month, ["month"])
+    stats = stats_with_median(by_month, ["month"], weight=weight)
     # at most 13 aggregated rows reach this window
     prev = Window.orderBy(F.col("month").asc_nulls_first())
     rows = stats.select("month", "count", mean_even().alias("avg_price"),
@@ -159,18 +175,19 @@ def monthly_trend(sales: DataFrame) -> DataFrame:
     ).orderBy(F.col("month").asc_nulls_first())
 
 
-def new_build_premium(sales: DataFrame) -> DataFrame:
+def new_build_premium(sales: DataFrame, weight: str | None = None) -> DataFrame:
     """Rounded mean prices of new builds (Y) and existing stock (N) per label,
     and the premium in percent computed from the rounded means."""
     is_new = F.col("new_build") == "Y"
     is_old = F.col("new_build") == "N"
+    each, priced = F.col(weight) if weight else F.lit(1).cast("long"), F.col("price").isNotNull()
     sums = _labelled(sales).groupBy("property_type_label").agg(
-        F.sum(F.when(is_new, F.col("price"))).alias("total_new"),
-        F.count(F.when(is_new, F.col("price"))).alias("n_new"),
-        F.sum(F.when(is_old, F.col("price"))).alias("total_old"),
-        F.count(F.when(is_old, F.col("price"))).alias("n_old"),
-        F.count_if(is_new).alias("new_build_count"),
-        F.count_if(is_old).alias("existing_count"),
+        F.sum(F.when(is_new, F.col("price") * each)).alias("total_new"),
+        F.sum(F.when(is_new & priced, each).otherwise(0)).alias("n_new"),
+        F.sum(F.when(is_old, F.col("price") * each)).alias("total_old"),
+        F.sum(F.when(is_old & priced, each).otherwise(0)).alias("n_old"),
+        F.sum(F.when(is_new, each).otherwise(0)).alias("new_build_count"),
+        F.sum(F.when(is_old, each).otherwise(0)).alias("existing_count"),
     )
     means = sums.select(
         "property_type_label",
@@ -245,14 +262,14 @@ def iqr_flags(sales: DataFrame) -> DataFrame:
     )
 
 
-def outlier_rates(sales: DataFrame, key: str) -> DataFrame:
+def outlier_rates(sales: DataFrame, key: str, weight: str | None = None) -> DataFrame:
     """Fences per group and the count of sales outside them.
 
     Works on counts per (group, price) rather than on sale rows: the fences
     and the outlier count both come from that one table, so the sales are
     scanned once and the join with the fences is over distinct prices only.
     """
-    counts = sales.groupBy(key, "price").agg(F.count(F.lit(1)).alias("c"))
+    counts = sales.groupBy(key, "price").agg(F.sum(weight or F.lit(1).cast("long")).alias("c"))
     fences = label_fences(counts, key, weight="c")
     joined = join_on_keys(counts, fences, [key], "left")
     return joined.groupBy(key).agg(
@@ -264,31 +281,10 @@ def outlier_rates(sales: DataFrame, key: str) -> DataFrame:
     )
 
 
-def iqr_outlier_rates(sales: DataFrame) -> DataFrame:
+def iqr_outlier_rates(sales: DataFrame, weight: str | None = None) -> DataFrame:
     """Share of Tukey-fence outliers within each property type label, most first."""
-    rates = outlier_rates(_labelled(sales), "property_type_label")
+    rates = outlier_rates(_labelled(sales), "property_type_label", weight)
     return rates.select(
         "property_type_label", "total", "outlier_count",
         half_even(ratio_pct("outlier_count", "total"), 2).alias("outlier_pct"),
     ).orderBy(F.col("outlier_pct").desc_nulls_first(), F.col("property_type_label").asc_nulls_first())
-
-
-def report_results(sales: DataFrame) -> dict[str, DataFrame]:
-    """All fifteen report results, by name, over the same sale records."""
-    return {
-        "core_stats": core_stats(sales),
-        "by_property_type": by_property_type(sales),
-        "by_county_most_expensive": county_top(sales),
-        "by_county_least_expensive": county_bottom(sales),
-        "by_district_most_expensive": district_top(sales),
-        "by_district_least_expensive": district_bottom(sales),
-        "freehold_vs_leasehold_overall": tenure_summary(sales),
-        "leasehold_share_by_property_type": leasehold_share(sales),
-        "monthly_trend": monthly_trend(sales),
-        "new_build_premium": new_build_premium(sales),
-        "most_expensive_sales": top_sales(sales),
-        "cheapest_sales": cheapest_sales(sales),
-        "iqr_outlier_counts_by_property_type": iqr_outlier_rates(sales),
-        "postcode_area_most_expensive": postcode_top(sales),
-        "postcode_area_least_expensive": postcode_bottom(sales),
-    }

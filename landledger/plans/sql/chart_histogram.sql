@@ -12,7 +12,8 @@ WITH ordered AS (
            CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi
     FROM kept
 ), bins AS (
-    SELECT range::INT AS bin, lo + (range * (hi - lo)) / 60.0 AS lower, lo + ((range + 1) * (hi - lo)) / 60.0 AS upper
+    SELECT range::INT AS bin, range * ((hi - lo) / 60.0::DOUBLE) + lo AS lower,
+           CASE WHEN range = 59 THEN hi ELSE (range + 1) * ((hi - lo) / 60.0::DOUBLE) + lo END AS upper
     FROM range(60), bounds
 )
 SELECT b.bin, b.lower, b.upper,

@@ -126,7 +126,8 @@ def test_report_job_writes_every_output(spark, tmp_path):
     out = str(tmp_path / "report")
     summary = {r["output"]: r["rows"] for r in insights.run_report(spark, golden, out).collect()}
     assert set(summary) == {"insights_json", "district_csv", "postcode_csv", "outliers_csv"} | {
-        f"chart_{name}" for name in insights.CHART_DATASETS}
+        f"chart_{name}" for name in ("property_type", "histogram", "histogram_summary", "monthly", "districts", "tenure",
+                                     "leasehold_share", "premium")}
     # 13 most expensive sales (all rows) and 12 cheapest above 1,000
     assert summary["outliers_csv"] == 25
     assert summary["chart_histogram"] == 60
