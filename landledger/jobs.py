@@ -9,10 +9,12 @@ what they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from landledger.plans import approx, changes, charts, dashboard, insights, market, quality, releases, report
 from landledger.schema import SALE_SCHEMA
 from landledger.session import run_concurrently, work_path
+from landledger.sinks import period_store
 from landledger.sinks import register as register_sink
 from landledger.sources.tables import read_change_files, read_change_lines, read_sales
 
@@ -378,6 +380,27 @@ def register_as_of_period(spark: SparkSession, data_dir: str, period: str = "202
                                   read_change_files(spark, data_dir), period)
 
 
+def _stored_periods(spark: SparkSession, data_dir: str) -> str:
+    """Store the register and bring it forward by all change files; rejected lines go to a quarantine table."""
+    folder = work_path(spark, "periods")
+    lines = read_change_lines(spark, data_dir)
+    changes.line_rejects(lines).write.parquet(f"{folder}/quarantine")
+    period_store.create_store(spark, read_sales(spark, data_dir), folder)
+    period_store.apply_periods(spark, folder, lines, read_change_files(spark, data_dir))
+    return folder
+
+
+def register_period_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each period's change files added, replaced and deleted in the stored register."""
+    applied = period_store.read_periods(spark, _stored_periods(spark, data_dir))
+    return applied.where(F.col("period") != period_store.START).drop("buckets", "copies")
+
+
+def register_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each sale record and the periods in which it held."""
+    return period_store.read_history(spark, _stored_periods(spark, data_dir))
+
+
 def monthly_figure_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and median price per transfer month as they stood after each period's change files."""
     return releases.monthly_figure_vintages(read_sales(spark, data_dir), read_change_lines(spark, data_dir),
