@@ -5,14 +5,15 @@ to whole pounds with halves away from zero, percentages are exact quotients
 rounded half away from zero, Other property types are removed before the
 district minimum, and the price distribution uses a fixed cap and fixed
 buckets. Exact values come from integer sums and counts, so no rounding
-happens before the final one.
+happens before the final one. With ``weight``, the rows given are counts of
+sales and each stands for that many.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landledger.functions.codes import property_type_label, tenure_name
@@ -72,9 +73,14 @@ def _without_other(sales: DataFrame) -> DataFrame:
     return sales.where(F.col("property_type").isNotNull() & (F.col("property_type") != "O"))
 
 
-def by_property_type(sales: DataFrame) -> DataFrame:
+def _each(weight: str | None) -> Column:
+    """How many sales a row stands for."""
+    return F.col(weight) if weight else F.lit(1).cast("long")
+
+
+def by_property_type(sales: DataFrame, weight: str | None = None) -> DataFrame:
     """Count and whole-pound mean price per label, cheapest first."""
-    totals = price_totals(_labelled(sales), ["property_type_label"])
+    totals = price_totals(_labelled(sales), ["property_type_label"], weight=weight)
     return totals.select(
         "property_type_label", "count",
         mean_whole_half_away().alias("avg_price"),
@@ -82,59 +88,59 @@ def by_property_type(sales: DataFrame) -> DataFrame:
 
 
 def price_distribution(sales: DataFrame, cap: int = DISTRIBUTION_CAP,
-                       width: int = BUCKET_WIDTH) -> DataFrame:
+                       width: int = BUCKET_WIDTH, weight: str | None = None) -> DataFrame:
     """Sales per fixed-width price bucket up to the cap, Other excluded."""
     kept = _without_other(sales).where(F.col("price") <= cap)
     bucket = F.col("price") - F.pmod(F.col("price"), F.lit(width))
     return (kept.groupBy(bucket.alias("price_bucket"))
-            .agg(F.count(F.lit(1)).alias("transactions"))
+            .agg(F.sum(_each(weight)).alias("transactions"))
             .orderBy("price_bucket"))
 
 
-def monthly_trend(sales: DataFrame) -> DataFrame:
+def monthly_trend(sales: DataFrame, weight: str | None = None) -> DataFrame:
     """Sales and interpolated median price per month of year, years merged."""
     by_month = sales.withColumn("month", F.month("date_of_transfer"))
-    stats = stats_with_median(by_month, ["month"])
+    stats = stats_with_median(by_month, ["month"], weight=weight)
     return stats.select(
         F.col("month").cast("int"), F.col("count").alias("transactions"),
         F.col("median").alias("median_price"),
     ).orderBy(F.col("month").asc_nulls_last())
 
 
-def _district_means(sales: DataFrame) -> DataFrame:
-    totals = price_totals(_without_other(sales), ["district"])
+def _district_means(sales: DataFrame, weight: str | None) -> DataFrame:
+    totals = price_totals(_without_other(sales), ["district"], weight=weight)
     return (totals.where(F.col("count") >= MIN_DISTRICT_SALES)
             .select("district", mean_whole_half_away().alias("avg_price")))
 
 
-def district_top(sales: DataFrame) -> DataFrame:
+def district_top(sales: DataFrame, weight: str | None = None) -> DataFrame:
     """The 15 most expensive districts, Other removed before the minimum count."""
-    ranked = top_groups(_district_means(sales), "district", "avg_price", DISTRICT_LIST_SIZE,
+    ranked = top_groups(_district_means(sales, weight), "district", "avg_price", DISTRICT_LIST_SIZE,
                         descending=True, null_value_first=True)
     return ranked.select(F.col("rank").cast("int"), "district", "avg_price")
 
 
-def district_bottom(sales: DataFrame) -> DataFrame:
+def district_bottom(sales: DataFrame, weight: str | None = None) -> DataFrame:
     """The 15 least expensive districts; a null mean ranks last."""
-    ranked = top_groups(_district_means(sales), "district", "avg_price", DISTRICT_LIST_SIZE,
+    ranked = top_groups(_district_means(sales, weight), "district", "avg_price", DISTRICT_LIST_SIZE,
                         descending=False, null_value_first=False)
     return ranked.select(F.col("rank").cast("int"), "district", "avg_price")
 
 
-def freehold_leasehold(sales: DataFrame) -> DataFrame:
+def freehold_leasehold(sales: DataFrame, weight: str | None = None) -> DataFrame:
     """Count and whole-pound mean price per raw tenure code, named Freehold or Leasehold."""
-    totals = price_totals(sales, ["duration"])
+    totals = price_totals(sales, ["duration"], weight=weight)
     return totals.select(
         tenure_name("duration").alias("tenure"), "count",
         mean_whole_half_away().alias("avg_price"),
     ).orderBy(F.col("tenure").asc_nulls_last())
 
 
-def leasehold_share(sales: DataFrame) -> DataFrame:
+def leasehold_share(sales: DataFrame, weight: str | None = None) -> DataFrame:
     """Leasehold count and exact percent rounded half away from zero to 1 decimal."""
     counts = _labelled(sales).groupBy("property_type_label").agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(F.col("duration") == "L").alias("leasehold_count"),
+        F.sum(_each(weight)).alias("total"),
+        F.sum(F.when(F.col("duration") == "L", _each(weight)).otherwise(0)).alias("leasehold_count"),
     )
     pct = div_half_away(F.col("leasehold_count") * F.lit(1000), F.col("total")) / F.lit(10.0)
     return counts.select(
@@ -142,15 +148,16 @@ def leasehold_share(sales: DataFrame) -> DataFrame:
     ).orderBy(F.col("leasehold_pct").desc_nulls_first(), F.col("property_type_label").asc_nulls_first())
 
 
-def new_build_premium(sales: DataFrame) -> DataFrame:
+def new_build_premium(sales: DataFrame, weight: str | None = None) -> DataFrame:
     """Whole-pound means of new and existing homes and the premium from the exact means."""
     is_new = F.col("new_build") == "Y"
     is_old = F.col("new_build") == "N"
+    priced = F.col("price").isNotNull()
     sums = _labelled(sales).groupBy("property_type_label").agg(
-        F.sum(F.when(is_new, F.col("price"))).alias("s_new"),
-        F.count(F.when(is_new, F.col("price"))).alias("n_new"),
-        F.sum(F.when(is_old, F.col("price"))).alias("s_old"),
-        F.count(F.when(is_old, F.col("price"))).alias("n_old"),
+        F.sum(F.when(is_new, F.col("price") * _each(weight))).alias("s_new"),
+        F.sum(F.when(is_new & priced, _each(weight)).otherwise(0)).alias("n_new"),
+        F.sum(F.when(is_old, F.col("price") * _each(weight))).alias("s_old"),
+        F.sum(F.when(is_old & priced, _each(weight)).otherwise(0)).alias("n_old"),
     )
     # 100 * (s_new/n_new - s_old/n_old) / (s_old/n_old), scaled by 10 for one decimal:
     # 1000 * (s_new*n_old - s_old*n_new) / (n_new*s_old), all in exact integers
@@ -167,20 +174,32 @@ def new_build_premium(sales: DataFrame) -> DataFrame:
     ).orderBy(F.col("premium_pct").desc_nulls_last(), F.col("property_type_label").asc_nulls_first())
 
 
-def questions(sales: DataFrame) -> dict[str, DataFrame]:
-    """The eight questions by id, with snake_case columns."""
+def questions(sales: DataFrame, weight: str | None = None, by_month: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The eight questions by id, with snake_case columns; ``by_month`` are the sales to take months from, if others."""
     return {
-        "by-property-type": by_property_type(sales),
-        "price-distribution": price_distribution(sales),
-        "monthly-trend": monthly_trend(sales),
-        "district-most-expensive": district_top(sales),
-        "district-least-expensive": district_bottom(sales),
-        "freehold-leasehold": freehold_leasehold(sales),
-        "leasehold-share": leasehold_share(sales),
-        "new-build-premium": new_build_premium(sales),
+        "by-property-type": by_property_type(sales, weight),
+        "price-distribution": price_distribution(sales, weight=weight),
+        "monthly-trend": monthly_trend(by_month or sales, weight),
+        "district-most-expensive": district_top(sales, weight),
+        "district-least-expensive": district_bottom(sales, weight),
+        "freehold-leasehold": freehold_leasehold(sales, weight),
+        "leasehold-share": leasehold_share(sales, weight),
+        "new-build-premium": new_build_premium(sales, weight),
     }
 
 
+def listed_answers(answers: dict[str, DataFrame]) -> DataFrame:
+    """All ``answers`` in one table: question_id, entry (what a row is about), measure and value."""
+    def listed(question_id: str, answer: DataFrame) -> DataFrame:
+        about = next(iter(QUESTIONS[question_id][1]))
+        measures = [F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value"))
+                    for c in answer.columns if c != about]
+        return answer.select(F.lit(question_id).alias("question_id"), F.col(about).cast("string").alias("entry"),
+                             F.inline(F.array(*measures)))
+
+    return reduce(DataFrame.unionByName, [listed(q, answer) for q, answer in answers.items()])
+
+
 def with_display_names(question_id: str, df: DataFrame) -> DataFrame:
     names = QUESTIONS[question_id][1]
     return df.select(*[F.col(c).alias(names.get(c, c)) for c in df.columns])
@@ -195,6 +214,13 @@ def _text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def describe_table(spark: SparkSession, question_id: str) -> None:
+    """Give a question's table its title and description."""
+    table = table_name(question_id)
+    spark.sql(f"COMMENT ON TABLE {table} IS {_text(DESCRIPTIONS[question_id])}")
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('title' = {_text(QUESTIONS[question_id][0])})")
+
+
 def publish_questions(spark: SparkSession, sales: DataFrame, folder: str) -> DataFrame:
     """Answer the eight questions from ``sales`` and publish the answers."""
     return publish_answers(spark, questions(sales), folder)
@@ -213,8 +239,7 @@ def publish_answers(spark: SparkSession, answers: dict[str, DataFrame], folder:
             table, shown = table_name(question_id), with_display_names(question_id, df).coalesce(1)
             replace_table(spark, shown, table, shown.schema, f"{folder.rstrip('/')}/{question_id}",
                           f"{folder.rstrip('/')}/{question_id}/first")
-            spark.sql(f"COMMENT ON TABLE {table} IS {_text(DESCRIPTIONS[question_id])}")
-            spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('title' = {_text(QUESTIONS[question_id][0])})")
+            describe_table(spark, question_id)
             return (spark.table(table).agg(F.count(F.lit(1)).alias("row_count"))
                     .select(F.lit(question_id).alias("question_id"), "row_count"))
         return write

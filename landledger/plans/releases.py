@@ -12,7 +12,7 @@ from landledger.operators.quantiles import lower_middle, upper_middle, value_sta
 from landledger.plans import changes, dashboard
 from landledger.schema import SALE_SCHEMA
 from landledger.session import reliable_checkpoint, run_concurrently
-from landledger.sinks.register import point_table_at
+from landledger.sinks.register import point_tables_at
 
 
 def _prices(rows: DataFrame, since: Column, until: Column, sign: int) -> DataFrame:
@@ -56,29 +56,32 @@ def release_month(spark: SparkSession, register: DataFrame, lines: DataFrame, fi
     """Apply the change files, publish the dashboard questions anew and report which answers changed.
 
     Everything is computed and written under ``folder`` first: rejected lines
-    in ``quarantine``, the new register, and the old and new answers. Only then
-    do ``table`` and the published questions switch over, so a run that fails
-    before leaves them as they were. The same deliveries give the same result.
+    in ``quarantine``, the new register, and the new answers in ``questions``.
+    Only then do ``table`` and the published questions switch over, all or
+    none of them, so a run that fails leaves them as they were. The same
+    deliveries give the same result.
 
     Returns question_id, row_count, changed_rows (rows of the new answer that
     the old one lacks) and dropped_rows (the other way round).
     """
-    merged = f"{folder.rstrip('/')}/register"
+    folder = folder.rstrip("/")
+    merged = f"{folder}/register"
     run_concurrently([
-        lambda: changes.line_rejects(lines).write.parquet(f"{folder.rstrip('/')}/quarantine"),
+        lambda: changes.line_rejects(lines).write.parquet(f"{folder}/quarantine"),
         lambda: changes.merge_monthly_changes(register, lines, files).write.parquet(merged)])
     before = dashboard.questions(register)
     after = dashboard.questions(spark.read.schema(SALE_SCHEMA).parquet(merged))
 
-    def compare(question_id: str):
-        def counted() -> tuple[DataFrame, tuple]:
+    def answer(question_id: str):
+        def counted() -> tuple:
             old, new = reliable_checkpoint(before[question_id]), reliable_checkpoint(after[question_id])
+            dashboard.with_display_names(question_id, new).coalesce(1).write.parquet(f"{folder}/questions/{question_id}")
             missing = [join_on_keys(a, b, a.columns, "left_anti").count() for a, b in ((new, old), (old, new))]
-            return new, (question_id, new.count(), *missing)
+            return (question_id, new.count(), *missing)
         return counted
 
-    compared = run_concurrently([compare(q) for q in after])
-    point_table_at(spark, table, SALE_SCHEMA, merged)
-    dashboard.publish_answers(spark, {row[0]: new for new, row in compared}, f"{folder.rstrip('/')}/questions")
-    return spark.createDataFrame([row for _, row in compared],
-                                 "question_id string, row_count long, changed_rows long, dropped_rows long")
+    compared = run_concurrently([answer(q) for q in after])
+    point_tables_at(spark, {table: merged} | {dashboard.table_name(q): f"{folder}/questions/{q}" for q in after})
+    for question_id in after:
+        dashboard.describe_table(spark, question_id)
+    return spark.createDataFrame(compared, "question_id string, row_count long, changed_rows long, dropped_rows long")

@@ -54,7 +54,7 @@ def read_landed_lines(spark: SparkSession, landing: str,
     return reader.parquet(landing)
 
 
-def _write_batch(batch: DataFrame, batch_id: int, table: str, *partitions: str) -> None:
+def write_batch(batch: DataFrame, batch_id: int, table: str, *partitions: str) -> None:
     """Replace this micro-batch's partition of ``table`` (idempotent on retry)."""
     (batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -72,13 +72,13 @@ _REJECTED_DDL = f"file_id long, line_no long, line string, reason string, {BATCH
 Manifest = Callable[[], DataFrame]
 
 
-def _store_lines(batch: DataFrame, batch_id: int, folder: str) -> None:
+def store_lines(batch: DataFrame, batch_id: int, folder: str) -> None:
     """Store a micro-batch's accepted records and its rejected lines with their reason."""
     classified = classify_lines(batch.select("file_id", "line_no", "line")).persist()
     try:
-        _write_batch(classified.where(F.col("status") == ACCEPTED).select("file_id", "line_no", *SALE_COLUMNS),
+        write_batch(classified.where(F.col("status") == ACCEPTED).select("file_id", "line_no", *SALE_COLUMNS),
                      batch_id, f"{folder}/accepted")
-        _write_batch(classified.where(F.col("status") == REJECTED).select("file_id", "line_no", "line", "reason"),
+        write_batch(classified.where(F.col("status") == REJECTED).select("file_id", "line_no", "line", "reason"),
                      batch_id, f"{folder}/rejected")
     finally:
         classified.unpersist()
@@ -88,12 +88,12 @@ def start_ingest(spark: SparkSession, lines: DataFrame, folder: str, checkpoint:
                  trigger_once: bool = True) -> StreamingQuery:
     """Append the accepted records and the quarantine of rejected lines to tables under ``folder``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        _store_lines(batch, batch_id, folder)
+        store_lines(batch, batch_id, folder)
 
-    return _start(lines.writeStream.foreachBatch(write), checkpoint, trigger_once, "append")
+    return start(lines.writeStream.foreachBatch(write), checkpoint, trigger_once, "append")
 
 
-def _announced(spark: SparkSession, folder: str, files: DataFrame) -> DataFrame:
+def announced_records(spark: SparkSession, folder: str, files: DataFrame) -> DataFrame:
     """Stored records whose delivery is in the manifest, with its file_name and period."""
     stored = spark.read.schema(_ACCEPTED_DDL).parquet(f"{folder}/accepted").drop(BATCH_COLUMN)
     return stored.join(delivery_manifest(files), "file_id")
@@ -101,7 +101,7 @@ def _announced(spark: SparkSession, folder: str, files: DataFrame) -> DataFrame:
 
 def read_ingested(spark: SparkSession, folder: str, files: DataFrame) -> DataFrame:
     """The accepted records of all announced deliveries, each (file_name, line_no) once."""
-    return _announced(spark, folder, files).dropDuplicates(["file_name", "line_no"]).select(*RECORD_COLUMNS)
+    return announced_records(spark, folder, files).dropDuplicates(["file_name", "line_no"]).select(*RECORD_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,11 +122,11 @@ def start_apply(spark: SparkSession, lines: DataFrame, files: Manifest, base: Da
     cannot be changed in place, so any upsert writes the register once.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        _store_lines(batch, batch_id, folder)
-        changes = _announced(spark, folder, files()).where(F.col("record_status").isin(CHANGE_STATUSES))
-        _write_batch(apply_changes(base, governing_changes(changes)), batch_id, f"{folder}/register")
+        store_lines(batch, batch_id, folder)
+        changes = announced_records(spark, folder, files()).where(F.col("record_status").isin(CHANGE_STATUSES))
+        write_batch(apply_changes(base, governing_changes(changes)), batch_id, f"{folder}/register")
 
-    return _start(lines.writeStream.foreachBatch(write), checkpoint, trigger_once, "append")
+    return start(lines.writeStream.foreachBatch(write), checkpoint, trigger_once, "append")
 
 
 def current_register(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,13 +145,13 @@ def start_transfer_month_counts(spark: SparkSession, lines: DataFrame, files: Ma
     Each micro-batch stores the small result whole (see ``read_latest``).
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        _store_lines(batch, batch_id, folder)
+        store_lines(batch, batch_id, folder)
         new = read_ingested(spark, folder, files()).where(F.col("record_status") == "A")
         counts = (new.groupBy(F.year("date_of_transfer").alias("year"), F.month("date_of_transfer").alias("month"))
                   .agg(F.count(F.lit(1)).alias("new_records"), F.sum("price").alias("total_price")))
-        _write_batch(counts, batch_id, f"{folder}/months")
+        write_batch(counts, batch_id, f"{folder}/months")
 
-    return _start(lines.writeStream.foreachBatch(write), checkpoint, trigger_once, "append")
+    return start(lines.writeStream.foreachBatch(write), checkpoint, trigger_once, "append")
 
 
 def start_received_daily_volume(spark: SparkSession, lines: DataFrame, table: str,
@@ -164,14 +164,14 @@ def start_received_daily_volume(spark: SparkSession, lines: DataFrame, table: st
                    F.count_if(F.col("status") == SKIPPED).alias("skipped_lines"),
                    F.count_if(F.col("status") == ACCEPTED).alias("accepted_lines"),
                    F.count_if(F.col("status") == REJECTED).alias("rejected_lines")))
-    return _start(volume.writeStream.foreachBatch(_snapshot(table)), checkpoint,
+    return start(volume.writeStream.foreachBatch(_snapshot(table)), checkpoint,
                   trigger_once, "complete")
 
 
 def _snapshot(table: str):
     """Write each micro-batch's complete result into its own batch partition."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, batch_id, table)
+        write_batch(batch, batch_id, table)
     return write
 
 
@@ -183,7 +183,7 @@ def read_latest(spark: SparkSession, table: str, schema: str | None = None) -> D
     return stored.where(F.col(BATCH_COLUMN) == newest).drop(BATCH_COLUMN)
 
 
-def _start(writer, checkpoint: str, trigger_once: bool, mode: str) -> StreamingQuery:
+def start(writer, checkpoint: str, trigger_once: bool, mode: str) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint).outputMode(mode)
     if trigger_once:
         writer = writer.trigger(availableNow=True)
