@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landledger.plans import approx, changes, charts, dashboard, insights, market, quality, releases, report
+from landledger.plans import (approx, changes, charts, dashboard, insights, market, price_summaries, properties, quality, releases,
+                              report, seasons, valuation)
 from landledger.schema import SALE_SCHEMA
 from landledger.session import run_concurrently, work_path
 from landledger.sinks import period_store
@@ -274,6 +275,39 @@ def resale_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.resale_price_changes(read_sales(spark, data_dir))
 
 
+def repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly price index from homes sold more than once."""
+    return valuation.repeat_sales_index(read_sales(spark, data_dir))
+
+
+def property_revaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every property's last price moved along with its county's price index."""
+    return valuation.property_revaluation(read_sales(spark, data_dir))
+
+
+def mispriced_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales priced far from what their kind of home fetches in its place and month."""
+    return valuation.mispriced_sales(read_sales(spark, data_dir))
+
+
+def property_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses grouped into properties despite typing errors."""
+    return properties.property_matching(read_sales(spark, data_dir))
+
+
+def county_season_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season-free monthly sales per county and the months in which their level breaks."""
+    return seasons.county_season_breaks(read_sales(spark, data_dir))
+
+
+def district_quantiles_for_months(spark: SparkSession, data_dir: str, first: str = "2024-04", last: str = "2025-03",
+                                  quantiles: tuple[float, ...] = (0.1, 0.25, 0.5, 0.75, 0.9)) -> DataFrame:
+    """Price quantiles per district for a range of months, from stored summaries."""
+    folder = work_path(spark, "price-summaries")
+    price_summaries.add_sales(read_sales(spark, data_dir), folder)
+    return price_summaries.quantiles_for_months(spark, folder, first, last, list(quantiles))
+
+
 def postcode_area_yearly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-on-year median growth per outward postcode with enough sales in both years."""
     return market.postcode_area_yearly_growth(read_sales(spark, data_dir))

@@ -28,6 +28,8 @@ MIN_DISTRICT_YEAR_SALES = 15
 ROLLING_MONTHS = 12
 # Highest-priced sales listed per county.
 SALES_PER_COUNTY = 3
+# What names a property.
+ADDRESS = ["postcode", "paon", "saon"]
 # Deciles and quartiles reported per county.
 COUNTY_QUANTILES = {"p10": 0.1, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9}
 
@@ -272,6 +274,16 @@ def county_mix_adjusted_index(sales: DataFrame) -> DataFrame:
                          F.try_divide(F.col("level") * 100.0, first).alias("price_index"))
 
 
+def located_sales(sales: DataFrame, *more: str) -> DataFrame:
+    """Sales with a price, date and address; address parts in capitals without white space. Keeps columns ``more``."""
+    def plain(c: str):
+        return F.regexp_replace(F.upper(c), r"(?U)\s+", "")
+
+    return (sales.select(plain("postcode").alias("postcode"), plain("paon").alias("paon"),
+                         F.coalesce(plain("saon"), F.lit("")).alias("saon"), "date_of_transfer", "price", *more)
+            .where("price is not null and date_of_transfer is not null and postcode <> '' and paon <> ''"))
+
+
 def resale_price_changes(sales: DataFrame) -> DataFrame:
     """Each sale of a property that was sold before, with the change from the sale before it.
 
@@ -279,19 +291,12 @@ def resale_price_changes(sales: DataFrame) -> DataFrame:
     space. Records of one property and date are one sale at the highest
     price, so repeated rows are no resales.
     """
-    def plain(c: str):
-        return F.regexp_replace(F.upper(c), r"(?U)\s+", "")
-
-    address = ["postcode", "paon", "saon"]
-    sold = (sales.select(plain("postcode").alias("postcode"), plain("paon").alias("paon"),
-                         F.coalesce(plain("saon"), F.lit("")).alias("saon"), "date_of_transfer", "price")
-            .where("price is not null and date_of_transfer is not null and postcode <> '' and paon <> ''")
-            .groupBy(*address, "date_of_transfer").agg(F.max("price").alias("price")))
+    sold = located_sales(sales).groupBy(*ADDRESS, "date_of_transfer").agg(F.max("price").alias("price"))
     # a property has one row per date here
-    before = Window.partitionBy(*address).orderBy("date_of_transfer")
+    before = Window.partitionBy(*ADDRESS).orderBy("date_of_transfer")
     return (sold.withColumn("previous_date", F.lag("date_of_transfer").over(before))
             .withColumn("previous_price", F.lag("price").over(before)).where("previous_date is not null")
-            .select(*address, "previous_date", "date_of_transfer", "previous_price", "price",
+            .select(*ADDRESS, "previous_date", "date_of_transfer", "previous_price", "price",
                     F.try_divide((F.col("price") - F.col("previous_price")).cast("double"),
                                  F.col("previous_price").cast("double")).alias("_change"))
             .withColumn("change_pct", F.col("_change") * 100.0).drop("_change"))
