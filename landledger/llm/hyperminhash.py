@@ -8,9 +8,11 @@ the ones that are equal by chance after compression, estimates the
 similarity, and what may reach the limit is confirmed on the full sets.
 
 Documents with the same set are one node. Within a band, candidates are first
-compared with one member only. Where a band still holds different groups,
-documents are compared across them if they share one of their rarest shingles,
-as all similar sets do. So a large group of copies does not list all its pairs.
+compared with one member only, the one that shares its bands with most others:
+among edited copies, it is most like all of them. Where a band still holds
+different groups, documents are compared across them if they share one of
+their rarest shingles, as all similar sets do. So a large group of copies does
+not list all its pairs.
 """
 
 from __future__ import annotations
@@ -191,44 +193,26 @@ def similarity_links(docs: DataFrame, marks: DataFrame, shingle_words: int = SHI
     firsts = marks.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     nodes = reliable_checkpoint(marks.join(firsts, ["node", "doc_id"], "left_semi").dropDuplicates(["node"]))
     banded = nodes.select("node", F.posexplode("bands").alias("band", "value"))
-    shared = banded.groupBy("band", "value").agg(F.count("*").alias("n"), F.min("node").alias("leader")).where("n > 1")
-    banded = reliable_checkpoint(banded.join(shared.drop("n"), ["band", "value"]))
+    shared = banded.groupBy("band", "value").agg(F.count("*").alias("n")).where("n > 1")
+    banded = reliable_checkpoint(banded.join(shared, ["band", "value"]))
+    met = banded.groupBy("node").agg(F.sum("n").alias("met"))
     # only candidates need more than a number
-    nodes = reliable_checkpoint(nodes.join(banded.select("node").distinct(), "node", "left_semi"))
+    nodes = reliable_checkpoint(nodes.join(met, "node"))
     sets = _full_sets(docs, nodes, shingle_words)
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         return _confirmed(_likely(pairs, nodes, similarity), sets, similarity)
 
-    def grouped(pairs: DataFrame, side: str, groups: DataFrame) -> DataFrame:
-        roots = groups.select(F.col("node").alias(side), F.col("root").alias(f"{side}_root"))
-        return pairs.join(roots, side, "left").withColumn(f"{side}_root", F.coalesce(f"{side}_root", side))
-
-    led = banded.where("node <> leader")
-    links = confirmed(led.groupBy(F.col("node").alias("a")).agg(F.min("leader").alias("b")))
-    groups = components(links)
-    others = led.select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
-    others = grouped(grouped(others, "a", groups), "b", groups).where("a_root <> b_root")
-    links = links.union(confirmed(others.select("a", "b")))
-    groups = components(links)
-
-    def mixed(groups: DataFrame) -> DataFrame:
-        members = banded.select("band", "value", F.col("node").alias("a"))
-        return reliable_checkpoint(_in_mixed_bands(reliable_checkpoint(grouped(members, "a", groups))))
-
-    members = mixed(groups)
-    rare = _rarest_shingles(sets.join(members.select(F.col("a").alias("node")).distinct(), "node", "left_semi"))
-    own = F.size(F.filter("rare", lambda shingle: shingle["held"] == 1))
-    members = members.join(rare.select(F.col("node").alias("a"), own.alias("own")), "a")
-    # the member with the fewest shingles of its own is most like all others
-    central = members.groupBy("band", "value").agg(F.min(F.struct("own", "a")).getField("a").alias("b"))
-    others = members.join(central, ["band", "value"]).select("a", "b").distinct()
-    others = grouped(grouped(others, "a", groups), "b", groups).where("a_root <> b_root")
-    links = links.union(confirmed(others.select("a", "b")))
-    groups = components(links)
-
-    members = mixed(groups).select("a", "a_root").distinct().join(rare.withColumnRenamed("node", "a"), "a")
-    return components(links.union(confirmed(_across_groups(members, similarity))))
+    members = banded.join(nodes.select("node", "met"), "node").select("band", "value", F.col("node").alias("a"), "met")
+    central = members.groupBy("band", "value").agg(F.max(F.struct("met", "a")).getField("a").alias("b"))
+    links = confirmed(members.join(central, ["band", "value"]).where("a <> b").select("a", "b").distinct())
+    roots = components(links).select(F.col("node").alias("a"), "root")
+    members = reliable_checkpoint(members.join(roots, "a", "left").select(
+        "band", "value", "a", F.coalesce("root", "a").alias("a_root")))
+    apart = _in_mixed_bands(members).select("a", "a_root").distinct()
+    rare = _rarest_shingles(sets.join(apart.select(F.col("a").alias("node")), "node", "left_semi"))
+    across = _across_groups(apart.join(rare.withColumnRenamed("node", "a"), "a"), similarity)
+    return components(links.union(confirmed(across)))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
