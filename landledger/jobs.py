@@ -414,25 +414,19 @@ def register_as_of_period(spark: SparkSession, data_dir: str, period: str = "202
                                   read_change_files(spark, data_dir), period)
 
 
-def _stored_periods(spark: SparkSession, data_dir: str) -> str:
-    """Store the register and bring it forward by all change files; rejected lines go to a quarantine table."""
-    folder = work_path(spark, "periods")
-    lines = read_change_lines(spark, data_dir)
-    changes.line_rejects(lines).write.parquet(f"{folder}/quarantine")
-    period_store.create_store(spark, read_sales(spark, data_dir), folder)
-    period_store.apply_periods(spark, folder, lines, read_change_files(spark, data_dir))
-    return folder
-
-
 def register_period_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each period's change files added, replaced and deleted in the stored register."""
-    applied = period_store.read_periods(spark, _stored_periods(spark, data_dir))
+    folder = period_store.store_periods(read_sales(spark, data_dir), read_change_lines(spark, data_dir),
+                                        read_change_files(spark, data_dir), work_path(spark, "periods"))
+    applied = period_store.read_periods(spark, folder)
     return applied.where(F.col("period") != period_store.START).drop("buckets", "copies")
 
 
 def register_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each sale record and the periods in which it held."""
-    return period_store.read_history(spark, _stored_periods(spark, data_dir))
+    folder = period_store.store_periods(read_sales(spark, data_dir), read_change_lines(spark, data_dir),
+                                        read_change_files(spark, data_dir), work_path(spark, "periods"))
+    return period_store.read_history(spark, folder)
 
 
 def monthly_figure_vintages(spark: SparkSession, data_dir: str) -> DataFrame:

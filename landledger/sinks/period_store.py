@@ -10,7 +10,7 @@ A period counts as applied when its row is in ``periods``, which is written
 last. A run that fails before leaves the register of the period before, and
 applying a period again changes nothing.
 
-Folders: ``rows`` (bucket copies), ``ended`` (earlier versions), ``periods``.
+Folders: ``rows`` (bucket copies), ``ended`` (earlier versions), ``periods``, ``quarantine``.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landledger.operators.joins import size_checked_broadcast
-from landledger.plans.changes import change_records
+from landledger.plans.changes import change_records, line_rejects
 from landledger.schema import SALE_COLUMNS, SALE_SCHEMA
 from landledger.session import reliable_checkpoint
 from landledger.sinks.files import exists
@@ -141,3 +141,12 @@ def apply_periods(spark: SparkSession, folder: str, lines: DataFrame, files: Dat
     # one value per calendar month
     for period in sorted(r["period"] for r in files.select("period").distinct().collect()):
         apply_period(spark, folder, changes.where(F.col("period") == period), period)
+
+
+def store_periods(register: DataFrame, lines: DataFrame, files: DataFrame, folder: str) -> str:
+    """Take ``register`` over into a new store and apply all change files; rejected lines go to ``quarantine``."""
+    spark = register.sparkSession
+    line_rejects(lines).write.parquet(f"{folder}/quarantine")
+    create_store(spark, register, folder)
+    apply_periods(spark, folder, lines, files)
+    return folder

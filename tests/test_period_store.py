@@ -6,7 +6,6 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from landledger import jobs
 from landledger.plans import changes
 from landledger.schema import SALE_COLUMNS, SALE_SCHEMA
 from landledger.sinks import period_store
@@ -50,10 +49,10 @@ def test_only_touched_buckets_are_written(spark, tmp_path):
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_each_period_equals_the_register_as_of_it(spark, scale):
+def test_each_period_equals_the_register_as_of_it(spark, tmp_path, scale):
     folder = data_dir(scale)
     sales, lines, files = (read(spark, folder) for read in (read_sales, read_change_lines, read_change_files))
-    store = jobs._stored_periods(spark, folder)
+    store = period_store.store_periods(sales, lines, files, str(tmp_path))
     history = period_store.read_history(spark, store)
     periods = period_store.read_periods(spark, store).where("period <> '0000-00'").orderBy("period").collect()
     assert [r["period"] for r in periods] == sorted({r["period"] for r in files.select("period").collect()})
