@@ -40,10 +40,20 @@ def _is_text(part: Column) -> Column:
 
 
 def flatten(parts: Column) -> Column:
-    """The parts as one text, in order, with a placeholder such as ``<|image|>`` per attachment."""
-    return F.coalesce(F.array_join(F.transform(parts, lambda p: F.when(
-        _is_text(p), escape(F.coalesce(p["text"], F.lit("")))).otherwise(
-        F.concat(F.lit("<|"), p["kind"], F.lit("|>")))), ""), F.lit(""))
+    """The parts as one text, in order, with a placeholder such as ``<|image|>`` per attachment.
+
+    Neighbouring texts are joined before they are escaped, so no mark can be
+    put together from them. Kinds without a rate appear as ``<|file|>``.
+    """
+    def add(done: Column, part: Column) -> Column:
+        kind = F.when(part["kind"].isin(*TOKENS_PER_UNIT), part["kind"]).otherwise("file")
+        placed = F.concat(done["text"], escape(done["open"]), F.lit("<|"), kind, F.lit("|>"))
+        joined = F.concat(done["open"], F.coalesce(part["text"], F.lit("")))
+        return F.struct(F.when(_is_text(part), done["text"]).otherwise(placed).alias("text"),
+                        F.when(_is_text(part), joined).otherwise("").alias("open"))
+
+    start = F.struct(F.lit("").alias("text"), F.lit("").alias("open"))
+    return F.coalesce(F.aggregate(parts, start, add, lambda done: F.concat(done["text"], escape(done["open"]))), F.lit(""))
 
 
 def attachments(parts: Column) -> Column:
