@@ -9,6 +9,11 @@ Documents are read once. A bitmap of fixed size tells which of their windows
 can occur in the benchmark at all, and only those leave the scan. Items and
 documents meet on the rarest windows of an item: enough of them that no
 document above the required share can miss all.
+
+Items that differ only in the values behind their placeholders have one form
+and are compared once; the values found in a document tell which item it
+holds. Items without a window of enough plain words are searched word for
+word, and those of fewer than five words where they fill a line.
 """
 
 from __future__ import annotations
@@ -23,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landledger.llm.texts import steps
+from landledger.operators.joins import size_checked_broadcast
 from landledger.session import reliable_checkpoint
 
 WINDOW_WORDS = 5
@@ -32,6 +38,8 @@ MIN_SHARE = 0.8
 # Share of placeholders that must follow the usual replacement of their value.
 MIN_CONSISTENT = 0.6
 BITMAP_BITS = 22
+# Rows of fixed width up to this number are broadcast.
+BROADCAST_ROWS = 200_000
 
 LITERAL, NUMBER, NAME, UNIT = range(4)
 NUMBER_WORDS = frozenset("zero one two three four five six seven eight nine ten eleven twelve twenty thirty forty fifty "
@@ -42,6 +50,12 @@ UNITS = frozenset("mm cm m km inch inches foot feet yard yards mile miles mg g k
                   "percent degrees mph watts volts".split())
 MARKS = ".,;:!?\"'`()[]{}«»“”"
 WINDOWS = "array<struct<place:int,key:long,slots:array<long>>>"
+ITEM_NAMES = ("windows", "form", "own_values", "verbatim", "line_words")
+ITEM = f"windows {WINDOWS}, form long, own_values long, verbatim boolean, line_words int"
+MATCH_NAMES = ("share", "consistent", "first_word", "end_word", "own_values")
+MATCHES = "array<struct<share:double,consistent:double,first_word:int,end_word:int,own_values:long>>"
+# Set apart the keys of windows that must match word for word, and of short lines.
+VERBATIM, LINE = 0x5851F42D4C957F2D, "line\n"
 
 
 def _hash(word: str) -> int:
@@ -61,8 +75,32 @@ def _typed(word: str) -> tuple[int, int]:
     return _hash(lower), kind
 
 
-def template_windows(texts: list[str], bitmap: np.ndarray | None = None) -> list[list[dict]]:
-    """place, key and placeholder values of each text's windows that ``bitmap`` lets through."""
+def _fold(codes: np.ndarray, n: int) -> np.ndarray:
+    """One key for each of the first ``n`` windows of ``codes``."""
+    keys = np.zeros(n, np.uint64)
+    for k in range(WINDOW_WORDS):
+        keys = (keys ^ codes[k:k + n]) * np.uint64(0x9E3779B97F4A7C15)
+        keys ^= keys >> np.uint64(29)
+    return keys
+
+
+def short_lines(text: str) -> list[dict]:
+    """The lines of fewer than five words as windows of their own, compared without case and punctuation."""
+    found, place = [], 0
+    for line in text.split("\n"):
+        words = line.split()
+        if 0 < len(words) < WINDOW_WORDS:
+            key = _hash(LINE + " ".join((w.strip(MARKS) or w).lower() for w in words))
+            found.append({"place": place, "key": int(np.uint64(key).view(np.int64)), "slots": []})
+        place += len(words)
+    return found
+
+
+def template_windows(texts: list[str], bitmap: np.ndarray | None = None, verbatim: bool = False) -> list[list[dict]]:
+    """place, key and placeholder values of each text's windows that ``bitmap`` lets through.
+
+    With ``verbatim``, windows of too few plain words are keyed by their words as they are.
+    """
     ids: dict[str, int] = {}
     words = [text.split() for text in texts]
     sizes = np.array([len(w) for w in words], np.int64)
@@ -77,19 +115,20 @@ def template_windows(texts: list[str], bitmap: np.ndarray | None = None) -> list
     # a unit is one only behind a number
     kinds[(kinds == UNIT) & (np.append(LITERAL, kinds[:-1]) != NUMBER)] = LITERAL
     codes = np.where(kinds == LITERAL, values, kinds.astype(np.uint64))
-    keys, literals = np.zeros(n, np.uint64), np.zeros(n, np.int8)
-    for k in range(WINDOW_WORDS):
-        keys = (keys ^ codes[k:k + n]) * np.uint64(0x9E3779B97F4A7C15)
-        keys ^= keys >> np.uint64(29)
-        literals += kinds[k:k + n] == LITERAL
+    keys = _fold(codes, n)
+    literals = sum((kinds[k:k + n] == LITERAL).astype(np.int8) for k in range(WINDOW_WORDS))
     text_no = np.repeat(np.arange(len(texts)), sizes)
-    fits = (text_no[:n] == text_no[WINDOW_WORDS - 1:]) & (literals >= LEAST_LITERALS)
+    fits, plain = text_no[:n] == text_no[WINDOW_WORDS - 1:], literals >= LEAST_LITERALS
+    if verbatim:
+        keys = np.where(plain, keys, _fold(values ^ np.uint64(VERBATIM), n))
+    else:
+        fits &= plain
     if bitmap is not None:
         fits &= in_bitmap(bitmap, keys)
     begins = np.cumsum(sizes) - sizes
     signed, values = keys.view(np.int64), values.view(np.int64)
     for at in np.flatnonzero(fits).tolist():
-        slots = values[at:at + WINDOW_WORDS][kinds[at:at + WINDOW_WORDS] != LITERAL]
+        slots = values[at:at + WINDOW_WORDS][kinds[at:at + WINDOW_WORDS] != LITERAL] if plain[at] else values[:0]
         found[text_no[at]].append({"place": int(at - begins[text_no[at]]), "key": int(signed[at]), "slots": slots.tolist()})
     return found
 
@@ -110,27 +149,63 @@ def key_bitmap(keys: DataFrame) -> np.ndarray:
     return bitmap.view(np.uint64)
 
 
-def windows_of(text: Column, bitmap: np.ndarray | None = None) -> Column:
-    """The template windows of each text; null counts as empty."""
+def windows_of(text: Column, bitmap: np.ndarray, verbatim: bool, lines: bool) -> Column:
+    """The windows of each text that ``bitmap`` lets through, short ``lines`` too; null counts as empty."""
+
+    def wanted_lines(text: str) -> list[dict]:
+        own = short_lines(text)
+        fits = in_bitmap(bitmap, np.array([w["key"] for w in own], np.int64).view(np.uint64))
+        return [w for w, fit in zip(own, fits, strict=True) if fit]
 
     @F.pandas_udf(WINDOWS)
     def scan(texts: pd.Series) -> pd.Series:
-        return pd.Series([own for held in steps(texts) for own in template_windows(held, bitmap)], dtype=object)
+        return pd.Series([own + (wanted_lines(text) if lines else []) for held in steps(texts)
+                          for text, own in zip(held, template_windows(held, bitmap, verbatim), strict=True)], dtype=object)
 
     return scan.asNondeterministic()(text)
 
 
-def _measure(hits: list[tuple], n_keys: int) -> tuple[float, float, int, int]:
-    """Share of the item's windows in ``hits``, share of consistent placeholders, first and last place."""
+def _slot_values(windows: list) -> list[int]:
+    """The different values behind an item's placeholders, in order."""
+    return list(dict.fromkeys(v for w in windows for v in w["slots"]))
+
+
+def _digest(numbers: Iterable[int]) -> int:
+    return int(np.uint64(_hash(",".join(map(str, numbers)))).view(np.int64))
+
+
+def read_item(text: str | None) -> tuple[list[dict], int, int, bool, int | None]:
+    """What to search for one benchmark item.
+
+    Its windows, its form (all but the values behind its placeholders), these
+    values, whether only the same words can match, and the number of words
+    where they have to fill a line.
+    """
+    words = (text or "").split()
+    windows, verbatim = template_windows([" ".join(words)])[0], False
+    if not windows:
+        windows, verbatim = template_windows([" ".join(words)], verbatim=True)[0] or short_lines(" ".join(words)), True
+    values = _slot_values(windows)
+    number = {v: k for k, v in enumerate(values)}
+    form = _digest(x for w in windows for x in (w["place"], w["key"], *(number[v] for v in w["slots"])))
+    return windows, form, _digest(values), verbatim, len(words) if len(words) < WINDOW_WORDS else None
+
+
+def _measure(hits: list[tuple], n_keys: int, values: list[int]) -> tuple[float, float, int, int, int | None]:
+    """Share of the item's windows in ``hits``, share of consistent placeholders, first and last place, values.
+
+    The digest of what stands for the item's ``values`` is None unless all were met.
+    """
     replaced: dict[int, Counter] = defaultdict(Counter)
     for _, _, _, ours, theirs in hits:
         for our, their in zip(ours, theirs, strict=False):
             replaced[our][their] += 1
     total = sum(c.total() for c in replaced.values())
-    usual = sum(c.most_common(1)[0][1] for c in replaced.values())
+    usual = {our: c.most_common(1)[0] for our, c in replaced.items()}
     places = [place for _, place, *_ in hits]
-    return (len({key for _, _, key, *_ in hits}) / n_keys, usual / total if total else 1.0,
-            min(places), max(places) + WINDOW_WORDS)
+    return (len({key for _, _, key, *_ in hits}) / n_keys, sum(n for _, n in usual.values()) / total if total else 1.0,
+            min(places), max(places) + WINDOW_WORDS,
+            _digest(usual[v][0] for v in values) if len(usual) == len(values) else None)
 
 
 def _occurrences(hits: list[tuple], reach: int, least_keys: float) -> Iterator[list[tuple]]:
@@ -160,41 +235,62 @@ def _occurrences(hits: list[tuple], reach: int, least_keys: float) -> Iterator[l
 
 
 def compare(found, item, min_share: float = MIN_SHARE,
-            min_consistent: float = MIN_CONSISTENT) -> tuple[float, float, int, int]:
-    """Share of the item's windows found, share of consistent placeholders, first and last place.
+            min_consistent: float = MIN_CONSISTENT) -> list[tuple[float, float, int, int, int | None]]:
+    """Where a text holds an item: share of its windows, share of consistent placeholders, places, digest of the values.
 
     Each occurrence of the item is measured by itself, so that variants of it
-    in the same text do not blur each other, and the best one counts. If none
-    passes, all hits together do: other text may stand between parts of an item.
+    in the same text do not blur each other; of those with the same values the
+    best one counts. If none passes, all hits together may: other text may
+    stand between parts of an item.
     """
     own = {w["key"]: w for w in reversed(item)}
+    values = _slot_values(item)
     hits = sorted(((w["place"] - own[w["key"]]["place"], w["place"], w["key"], own[w["key"]]["slots"], w["slots"])
                    for w in found if w["key"] in own), key=lambda hit: hit[:2])
-    reach = (max(w["place"] for w in item) + WINDOW_WORDS) // 2
-    best = _measure(hits, len(own))
-    for reached in (0, reach):
-        measured = [_measure(held, len(own)) for held in _occurrences(hits, reached, min_share * len(own) - 1e-9)]
+    every, reach = hits, (max(w["place"] for w in item) + WINDOW_WORDS) // 2
+    best: dict[int | None, tuple] = {}
+    taken: set[int] = set()
+
+    def keep(measured: Iterable[tuple]) -> None:
         passing = [m for m in measured if m[0] >= min_share and m[1] >= min_consistent]
-        if passing:
-            return max(passing, key=lambda m: (m[0], m[1], -m[2]))
-    return best
+        for m in sorted(passing, key=lambda m: (-m[0], -m[1], m[2])):
+            if taken.isdisjoint(range(m[2], m[3])):
+                taken.update(range(m[2], m[3]))
+                best.setdefault(m[4], m)
+
+    for reached in (0, reach):
+        keep(_measure(held, len(own), values) for held in _occurrences(hits, reached, min_share * len(own) - 1e-9))
+        # what belongs to an occurrence is not part of another one
+        hits = [hit for hit in hits if hit[1] not in taken]
+    if not best:
+        keep([_measure(every, len(own), values)])
+    return list(best.values())
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE,
                min_consistent: float = MIN_CONSISTENT) -> DataFrame:
-    """Documents that hold a benchmark item, one row per document and item template.
+    """Documents that hold a benchmark item, one row per document, item and set of values found.
 
     Takes ``docs`` (doc_id, text) and ``benchmark`` (item_id, text); other
-    columns are ignored. Returns doc_id, item_id (the smallest of the items
-    with this template), share, consistent, first_word and end_word. Items and
-    texts of fewer than five words, null or empty ones among them, have no
-    windows and match nothing. Repeated rows are searched one by one.
+    columns are ignored. Returns doc_id, item_id, own_values, share,
+    consistent, first_word and end_word. own_values tells whether the document
+    has the item's own names, numbers and units. Where it has others, item_id
+    is the smallest of the items that differ in nothing else, and of items
+    with the same words always the smallest. Null and empty items and texts
+    match nothing. Repeated rows are searched one by one.
     """
-    items = (benchmark.select("item_id", windows_of(F.col("text")).alias("windows")).where(F.size("windows") > 0)
-             .groupBy(F.col("windows.key").alias("template")).agg(F.min_by("windows", "item_id").alias("windows"),
-                                                                  F.min("item_id").alias("item_id"))
-             .select("item_id", "windows", F.xxhash64("template").alias("item")))
-    items = reliable_checkpoint(items)
+
+    @F.pandas_udf(ITEM)
+    def read(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([read_item(t) for t in texts], columns=ITEM_NAMES)
+
+    read_items = benchmark.select("item_id", read.asNondeterministic()("text").alias("item")).select("item_id", "item.*")
+    read_items = reliable_checkpoint(read_items.where(F.size("windows") > 0))
+    named = read_items.groupBy("form", "own_values").agg(F.min("item_id").alias("own_id")).withColumn("own", F.lit(True))
+    items = reliable_checkpoint(read_items.groupBy(F.col("form").alias("item")).agg(
+        F.first("windows").alias("windows"), F.min("item_id").alias("item_id"), F.first("verbatim").alias("verbatim"),
+        F.first("line_words").alias("line_words")))
+    verbatim, lines = items.agg(F.coalesce(F.bool_or("verbatim"), F.lit(False)), F.count("line_words") > 0).first()
     keys = items.select("item", F.explode(F.array_distinct("windows.key")).alias("key"))
     rare = (keys.join(keys.groupBy("key").agg(F.count("*").alias("n_items")), "key")
             .withColumn("at", F.row_number().over(Window.partitionBy("item").orderBy("n_items", "key")))
@@ -208,21 +304,25 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
         return pd.Series([own[in_bitmap(meeting, own.view(np.uint64))] for own in (
             np.unique(np.asarray(keys, np.int64)) for keys in found)], dtype=object)
 
-    hits = (docs.select("doc_id", windows_of(F.col("text"), wanted).alias("found")).where(F.size("found") > 0)
+    hits = (docs.select("doc_id", windows_of(F.col("text"), wanted, verbatim, lines).alias("found")).where(F.size("found") > 0)
             .withColumn("row", F.monotonically_increasing_id()))
     hits = reliable_checkpoint(hits)
     pairs = (hits.select("row", F.explode(meeting_keys("found.key")).alias("key")).join(anchors, "key")
              .select("row", "item").distinct())
 
-    @F.pandas_udf("share double, consistent double, first_word int, end_word int")
-    def compared(found: pd.Series, windows: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([compare(f, w, min_share, min_consistent) for f, w in zip(found, windows, strict=True)],
-                            columns=["share", "consistent", "first_word", "end_word"])
+    @F.pandas_udf(MATCHES)
+    def compared(found: pd.Series, windows: pd.Series) -> pd.Series:
+        return pd.Series([[dict(zip(MATCH_NAMES, m, strict=True)) for m in compare(f, w, min_share, min_consistent)]
+                          for f, w in zip(found, windows, strict=True)], dtype=object)
 
     leaks = (pairs.join(hits, "row").join(items, "item")
-             .select("doc_id", "item_id", compared.asNondeterministic()("found", "windows").alias("match")))
-    return (leaks.select("doc_id", "item_id", "match.*")
-            .where((F.col("share") >= min_share) & (F.col("consistent") >= min_consistent)))
+             .select("doc_id", F.col("item").alias("form"), "item_id", "line_words",
+                     compared.asNondeterministic()("found", "windows").alias("match"))
+             .select("doc_id", "form", "item_id", "line_words", F.inline("match")))
+    return leaks.join(size_checked_broadcast(named, BROADCAST_ROWS), ["form", "own_values"], "left").select(
+        "doc_id", F.when(F.col("own"), F.col("own_id")).otherwise(F.col("item_id")).alias("item_id"),
+        F.coalesce("own", F.lit(False)).alias("own_values"), "share", "consistent", "first_word",
+        F.least("end_word", F.col("first_word") + F.col("line_words")).alias("end_word"))
 
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -150,6 +150,18 @@ def test_benchmark_leaks(spark):
     sheets = [f"{question} {changed}", f"{changed} {prose(5)} {other} {question}", f"{other} {longer} {changed}"]
     found = decontamination.find_leaks(documents(spark, [prose(5), *sheets]), benchmark).collect()
     assert {r["doc_id"] for r in found} == {1, 2, 3}
+    # made-up items: two that differ in their values only, names without plain words, short ones, no id, and a repeated name
+    twice = changed.replace("Paul", "Maria")
+    items = [(4, changed), (5, question), (6, question), (7, "Anna Berg, Tom Holt, Eva Lind"), (8, "Who sings?"), (None, prose(11, 40)),
+             (9, twice), (10, ""), (11, "bird")]
+    texts = [f"{prose(5)} {question} {changed}", f"{prose(6)} {other}", "so anna berg tom holt EVA LIND".title(), "Anna Berg, Eva Lind, Tom Holt",
+             f"{prose(7)}\n who sings\n{prose(8)}", "He who sings? A bird", prose(11, 40), f"{twice} {prose(9)}", "", None]
+    found = decontamination.find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                       spark.createDataFrame(items, "item_id long, text string"))
+    rows = {(r["doc_id"], r["item_id"], r["own_values"]) for r in found.collect()}
+    assert rows >= {(0, 5, True), (0, 4, True), (1, 4, False), (2, 7, True), (4, 8, True), (6, None, True), (7, 9, True)}
+    assert {d for d, *_ in rows} == {0, 1, 2, 4, 6, 7} and not {i for _, i, _ in rows} & {6, 10, 11}
+    assert found.where("item_id = 8").select(F.col("end_word") - F.col("first_word")).first()[0] == 2
     kept = decontamination.remove_leaks(docs, benchmark)
     assert kept.columns == docs.columns and kept.count() == docs.count() - 2
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
