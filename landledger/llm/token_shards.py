@@ -3,14 +3,17 @@
 Documents are dealt by ranges of doc_id, encoded with a byte-level BPE
 tokenizer and packed into shards in ascending order. Each shard is one
 Parquet file with one row: the documents, where their ids end, and the
-bit-planes of a wavelet matrix over all ids. Spark commits the files, so a
-lost task leaves no half-written shard and any store that Spark reaches works.
+bit-planes of a wavelet matrix over all ids with their counts of ones. Spark
+commits the files, so a lost task leaves no half-written shard and any store
+that Spark reaches works. Tokens are counted and found in the planes, without
+decoding the ids.
 """
 
 from __future__ import annotations
 
 import codecs
 import functools
+import gc
 import json
 import zlib
 from array import array
@@ -31,7 +34,7 @@ from landledger.llm.wavelet import WaveletMatrix
 SHARD_TOKENS = 1 << 21
 # Words whose ids a task remembers before it starts over.
 KNOWN_WORDS = 1_000_000
-SHARD = "part int, number int, doc_ids array<long>, ends array<long>, n_tokens long, planes array<binary>"
+SHARD = "part int, number int, doc_ids array<long>, ends array<long>, n_tokens long, planes array<binary>, ones array<binary>"
 
 # How byte-level BPE cuts a text before it merges anything.
 PRETOKENS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -98,15 +101,18 @@ class TextEncoder:
         first, *words = text.split(" ")
         known = self.known
         try:
-            found = [known[w] for w in words]
+            found = [*map(known.__getitem__, words)]
         except KeyError:
             if len(known) > KNOWN_WORDS:
                 known.clear()
             for w in words:
                 if w not in known:
                     known[w] = self._word(w)
-            found = [known[w] for w in words]
-        return self._ids(text) if None in found else self._ids(first) + b"".join(found)
+            found = [*map(known.__getitem__, words)]
+        try:
+            return self._ids(first) + b"".join(found)
+        except TypeError:  # a None among them
+            return self._ids(text)
 
 
 @functools.lru_cache(maxsize=2)
@@ -118,9 +124,19 @@ def text_encoder(definition: str) -> TextEncoder:
 def _pack(encoder: TextEncoder, number: int, doc_ids: list, held: list[bytes]) -> pd.DataFrame:
     ids = np.frombuffer(b"".join(held), encoder.kind)
     ends = np.cumsum([len(b) // ids.itemsize for b in held])
-    planes = [p.tobytes() for p in WaveletMatrix.build(ids, encoder.bits).planes]
+    matrix = WaveletMatrix.build(ids, encoder.bits)
     return pd.DataFrame({"part": [TaskContext.get().partitionId()], "number": [number], "doc_ids": [doc_ids],
-                         "ends": [ends], "n_tokens": [len(ids)], "planes": [planes]})
+                         "ends": [ends], "n_tokens": [len(ids)], "planes": [[p.tobytes() for p in matrix.planes]],
+                         "ones": [[c.tobytes() for c in matrix.counts]]})
+
+
+def _encode_all(encoder: TextEncoder, texts: pd.Series) -> list[bytes]:
+    """The ids of each text. No cycles arise here, and looking for some would go through all known words again and again."""
+    gc.disable()
+    try:
+        return [encoder(text or "") for text in texts]
+    finally:
+        gc.enable()
 
 
 def write_shards(docs: DataFrame, definition: str, end_id: int, path: str,
@@ -137,9 +153,9 @@ def write_shards(docs: DataFrame, definition: str, end_id: int, path: str,
         end = np.array([end_id], encoder.kind).tobytes()
         number, size, doc_ids, held = 0, 0, [], []
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"], strict=True):
+            for doc_id, ids in zip(batch["doc_id"].astype("Int64"), _encode_all(encoder, batch["text"]), strict=True):
                 doc_ids.append(None if doc_id is pd.NA else int(doc_id))
-                held.append(encoder(text or "") + end)
+                held.append(ids + end)
                 size += len(held[-1])
                 if size >= shard_tokens * len(end):
                     yield _pack(encoder, number, doc_ids, held)
@@ -154,13 +170,13 @@ def write_shards(docs: DataFrame, definition: str, end_id: int, path: str,
 
 def read_shard(row) -> WaveletMatrix:
     """The searchable ids of one shard row."""
-    return WaveletMatrix([bytes(p) for p in row["planes"]], int(row["n_tokens"]))
+    return WaveletMatrix(row["planes"], int(row["n_tokens"]), row["ones"])
 
 
 def _digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for row in batch.to_dict("records"):
-            ids, ends = read_shard(row).ids(), np.asarray(row["ends"])
+            ids, ends = WaveletMatrix(row["planes"], int(row["n_tokens"])).ids(), np.asarray(row["ends"])
             starts = np.append(0, ends[:-1])
             yield pd.DataFrame({
                 "part": row["part"], "number": row["number"],
@@ -179,6 +195,44 @@ def shard_contents(spark: SparkSession, path: str) -> DataFrame:
     order = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)
     # one small row per shard
     before = shards.select("part", "number", F.coalesce(F.sum("n_tokens").over(order), F.lit(0)).alias("before"))
-    found = shards.mapInPandas(_digests, "part int, number int, doc_id long, first long, n_tokens long, ids_crc32 long")
+    found = shards.drop("ones").mapInPandas(_digests, "part int, number int, doc_id long, first long, n_tokens long, ids_crc32 long")
     return found.join(before, ["part", "number"]).select(
         "doc_id", (F.col("before") + F.col("first")).alias("start"), "n_tokens", "ids_crc32")
+
+
+def count_tokens(spark: SparkSession, path: str, tokens: list[int]) -> DataFrame:
+    """(token, n): how often each of ``tokens`` occurs in the shards in ``path``; zero where it does not."""
+    wanted = sorted(set(tokens))
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.to_dict("records"):
+                shard = read_shard(row)
+                yield pd.DataFrame({"token": wanted, "n": [shard.count(t) for t in wanted]})
+
+    asked = spark.createDataFrame([(t,) for t in wanted], "token long")
+    found = spark.read.schema(SHARD).parquet(path).select("n_tokens", "planes", "ones").mapInPandas(count, "token long, n long")
+    return asked.join(found.groupBy("token").agg(F.sum("n").alias("n")), "token", "left").select(
+        "token", F.coalesce("n", F.lit(0)).alias("n"))
+
+
+def documents_with_token(spark: SparkSession, path: str, token: int) -> DataFrame:
+    """(doc_id, n, first) for each document in the shards in ``path`` that holds ``token``.
+
+    ``n`` counts its occurrences and ``first`` is the place of the first one
+    within the document. Documents without the token cost nothing.
+    """
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.to_dict("records"):
+                shard, ends, seen, found = read_shard(row), np.asarray(row["ends"]), 0, []
+                while (place := shard.find(token, seen)) >= 0:
+                    k = int(np.searchsorted(ends, place, "right"))
+                    n = shard.count(token, place, int(ends[k]))
+                    found.append((row["doc_ids"][k], n, place - (int(ends[k - 1]) if k else 0)))
+                    seen += n
+                ids = pd.array([None if pd.isna(i) else int(i) for i, _, _ in found], "Int64")
+                yield pd.DataFrame({"doc_id": ids, "n": [n for _, n, _ in found], "first": [at for _, _, at in found]})
+
+    return spark.read.schema(SHARD).parquet(path).mapInPandas(search, "doc_id long, n long, first long")

@@ -17,11 +17,17 @@ BLOCK = 64
 
 
 class WaveletMatrix:
-    """``size`` ids of ``len(planes)`` bits; ``planes`` are packed bits, eight to a byte."""
+    """``size`` ids of ``len(planes)`` bits; ``planes`` are packed bits, eight to a byte.
 
-    def __init__(self, planes: list[bytes], size: int):
+    ``counts`` holds the stored ``counts`` of another matrix with these planes;
+    without them they are taken anew.
+    """
+
+    def __init__(self, planes: list[bytes], size: int, counts: list[bytes] | None = None):
         self.planes = [np.frombuffer(p, np.uint8) for p in planes]
         self.size = size
+        if counts is not None:
+            self.counts = [np.frombuffer(c, np.int64) for c in counts]
 
     @classmethod
     def build(cls, ids: np.ndarray, bits: int) -> WaveletMatrix:
@@ -45,7 +51,7 @@ class WaveletMatrix:
         return ids
 
     @cached_property
-    def _counts(self) -> list[np.ndarray]:
+    def counts(self) -> list[np.ndarray]:
         """Per plane, the ones before each block."""
         found = []
         for plane in self.planes:
@@ -58,14 +64,14 @@ class WaveletMatrix:
         block, byte = place // 8 // BLOCK, place // 8
         whole = int(np.bitwise_count(self.planes[k][block * BLOCK:byte]).sum())
         rest = int(self.planes[k][byte]) >> (8 - place % 8) if place % 8 else 0
-        return int(self._counts[k][block]) + whole + rest.bit_count()
+        return int(self.counts[k][block]) + whole + rest.bit_count()
 
     def _zeros(self, k: int) -> int:
-        return self.size - int(self._counts[k][-1])
+        return self.size - int(self.counts[k][-1])
 
     def _find(self, k: int, bit: int, n: int) -> int:
         """Place of the ``n``-th (from 0) ``bit`` in plane ``k``."""
-        ones = self._counts[k]
+        ones = self.counts[k]
         before = ones if bit else np.arange(len(ones)) * BLOCK * 8 - ones
         block = int(np.searchsorted(before, n, "right")) - 1
         bits = np.unpackbits(self.planes[k][block * BLOCK:(block + 1) * BLOCK])

@@ -210,6 +210,18 @@ def test_token_shards(spark, tmp_path):
         wanted.append((i, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())))
         start += len(ids)
     assert [tuple(r) for r in got] == wanted
+    encoded = [(i, [*tokenizer.encode(t or "", add_special_tokens=False).ids, 2]) for i, t in
+               [(None, None), (0, texts[0]), *enumerate(texts)]]
+    common = encoded[9][1][0]
+    counts = {r["token"]: r["n"] for r in token_shards.count_tokens(spark, str(tmp_path / "s"), [2, common, 40_000, 70_000]).collect()}
+    assert counts == {t: sum(ids.count(t) for _, ids in encoded) for t in (2, common, 40_000, 70_000)}
+    for token in (2, common, 70_000):
+        holding = token_shards.documents_with_token(spark, str(tmp_path / "s"), token).collect()
+        assert sorted(map(str, map(tuple, holding))) == sorted(
+            str((i, ids.count(token), ids.index(token))) for i, ids in encoded if token in ids)
+    token_shards.write_shards(documents(spark, texts).limit(0), definition, 2, str(tmp_path / "none"))
+    assert token_shards.shard_contents(spark, str(tmp_path / "none")).count() == 0
+    assert token_shards.count_tokens(spark, str(tmp_path / "none"), [2]).first()["n"] == 0
 
 
 def test_sentencepiece(spark):
