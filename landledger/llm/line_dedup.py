@@ -121,8 +121,9 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, and n_removed, the number of lines taken out.
 
-    Every row stays, with its other columns as they are; a text may become
-    empty, and null stays null. Blank lines stay, and lines shorter than
+    Every row stays, with its other columns as they are, but for an n_removed
+    that the table already has, which is replaced. A text may become empty, and
+    null stays null. Blank lines stay, and lines shorter than
     ``min_chars`` go only if they repeat exactly. Rows that repeat both doc_id
     and text count as one document.
     """
@@ -132,6 +133,6 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFram
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed"))
     text = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(
         F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
-    columns = [text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]
+    columns = [text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c != "n_removed"]
     return join_on_keys(rows, removed, ["doc_id", "text_id"], "left").select(
         *columns, F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"))

@@ -133,6 +133,8 @@ def test_line_dedup(spark):
     got = {i: r["text"] for i, r in by_id(cleaned).items() if i is not None}
     assert got == wanted and cleaned.columns == [*docs.columns, "n_removed"]
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
+    again = line_dedup.drop_repeated_lines(cleaned.select("doc_id", "text", "n_removed"), 5)
+    assert again.columns == ["doc_id", "text", "n_removed"] and again.agg(F.count("n_removed")).first()[0] == docs.count()
     short = documents(spark, ["Yes.\n\nNo.", "Yes!\n\nNo.\nYes."])
     assert by_id(line_dedup.drop_repeated_lines(short))[1]["text"] == "Yes!\n"
 
