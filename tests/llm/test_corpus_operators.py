@@ -279,6 +279,14 @@ def test_personal_data(spark):
     assert sum(r["n_found"] for r in got.values()) == 2
 
 
+def test_ordinary_words_are_not_listed_by_every_task(spark):
+    texts = spark.range(40_000, numPartitions=64).select(
+        F.xxhash64("id").alias("t1"), F.col("id").alias("t2"), F.format_string("tell me w%d", "id").alias("text"))
+    n_seeds = spark.createDataFrame([("me _", 4)], "label string, n_seeds long")
+    others, ordinary = personal_data.search_again(texts, {"me _": 4}, n_seeds)
+    assert [r["label"] for r in ordinary.collect()] == ["me _"] and 16 < others.count() < 100
+
+
 def test_url_filter(spark):
     urls = ["http://Shop.Example.com/en/1?x", "https://www.example.com/en/", "http://a.net", "no scheme", None, "://",
             *["http://casino.org/win/big"] * 5, *["http://river.org/walk"] * 9, "http://bigwin.org/win/big"]
