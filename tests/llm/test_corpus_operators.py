@@ -72,6 +72,15 @@ def test_repetition_measures(spark):
     assert repetition.judge_repetition(docs.limit(0)).count() == 0
 
 
+def test_repeated_passages_fail_below_the_window_limit(spark):
+    rest = " ".join(f"w{i}" for i in range(200))
+    passage, phrase = (" ".join(f"p{i}" for i in range(n)) for n in (15, 8))
+    texts = [f"{passage} {rest} {passage}", f"{phrase} {rest[:200]} {phrase}", f"{phrase} {rest} {phrase}"]
+    judged = by_id(repetition.judge_repetition(documents(spark, texts)))
+    assert [judged[i]["kept"] for i in range(3)] == [False, False, True]
+    assert not any(judged[i]["base_failed"] for i in range(3))
+
+
 def test_simhash_groups(spark):
     rng = random.Random(2)
     base = [prose(k, 300) for k in range(12)]
