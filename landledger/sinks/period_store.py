@@ -1,16 +1,15 @@
 """The sale register kept period by period, with every version a record has had.
 
 Records are dealt into buckets by a hash of their id. Applying a period's
-changes writes only the buckets that hold a changed id, into a folder of that
-period; all others stay as they are. The register after a period consists of
-each bucket's latest copy up to then. Records that a period ends are set aside
-with that period, once and for all.
+changes writes the versions it starts and sets aside the versions it ends;
+nothing stored before is written again. The register after a period consists
+of all versions started up to then but those ended up to then.
 
 A period counts as applied when its row is in ``periods``, which is written
 last. A run that fails before leaves the register of the period before, and
 applying a period again changes nothing.
 
-Folders: ``rows`` (bucket copies), ``ended`` (earlier versions), ``periods``, ``quarantine``.
+Folders: ``rows`` (versions by the period that started them), ``ended`` (by the period that ended them), ``periods``, ``quarantine``.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landledger.operators.joins import size_checked_broadcast
+from landledger.operators.joins import rows_with_ids, size_checked_broadcast
 from landledger.plans.changes import change_records, line_rejects
 from landledger.schema import SALE_COLUMNS, SALE_SCHEMA
 from landledger.session import reliable_checkpoint
@@ -30,6 +29,7 @@ START = "0000-00"
 
 _FIELDS = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SALE_SCHEMA.fields)
 _ROWS = f"{_FIELDS}, valid_from string, period string, bucket int"
+_ENDED = f"{_FIELDS}, valid_from string, valid_to string"
 _PERIODS = ("period string, added long, replaced long, deleted long, unmatched_deletes long, register_rows long, "
             "buckets int, copies array<struct<bucket:int,rows:long>>")
 
@@ -43,20 +43,32 @@ def read_periods(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_PERIODS).parquet(f"{folder}/periods")
 
 
-def _latest(spark: SparkSession, folder: str, period: str | None) -> DataFrame:
-    """(bucket, period, rows) of each bucket's latest copy up to ``period``."""
-    applied = read_periods(spark, folder)
-    if period is not None:
-        applied = applied.where(F.col("period") <= period)
-    last = F.max(F.struct("period", "copy.rows")).alias("last")
-    return (applied.select("period", F.explode("copies").alias("copy")).groupBy("copy.bucket").agg(last)
-            .select("bucket", "last.period", "last.rows"))
+def _applied(spark: SparkSession, folder: str, period: str | None, name: str) -> DataFrame:
+    """The applied periods up to ``period`` (by default all), as a small table with one column."""
+    applied = read_periods(spark, folder).select(F.col("period").alias(name))
+    return F.broadcast(applied if period is None else applied.where(F.col(name) <= period))
+
+
+def _started(spark: SparkSession, folder: str, period: str | None = None) -> DataFrame:
+    """All versions that the periods up to ``period`` started."""
+    return spark.read.schema(_ROWS).parquet(f"{folder}/rows").join(_applied(spark, folder, period, "period"), "period")
+
+
+def _ended(spark: SparkSession, folder: str, period: str | None = None) -> DataFrame:
+    """All versions that the periods up to ``period`` ended."""
+    if not exists(spark, f"{folder}/ended"):
+        return spark.createDataFrame([], _ENDED)
+    return spark.read.schema(_ENDED).parquet(f"{folder}/ended").join(_applied(spark, folder, period, "valid_to"), "valid_to")
+
+
+def _still_held(started: DataFrame, ended: DataFrame) -> DataFrame:
+    """The versions in ``started`` that began no earlier than their id's last end."""
+    last = size_checked_broadcast(ended.groupBy(F.col("transaction_id").alias("id")).agg(F.max("valid_to").alias("last")))
+    return started.join(last, (started["transaction_id"] == last["id"]) & (started["period"] < last["last"]), "left_anti")
 
 
 def _current_rows(spark: SparkSession, folder: str, period: str | None = None) -> DataFrame:
-    # one row per bucket selects the folders to read
-    latest = F.broadcast(_latest(spark, folder, period).select("bucket", "period"))
-    return spark.read.schema(_ROWS).parquet(f"{folder}/rows").join(latest, ["bucket", "period"])
+    return _still_held(_started(spark, folder, period), _ended(spark, folder, period))
 
 
 def read_register(spark: SparkSession, folder: str, period: str | None = None) -> DataFrame:
@@ -68,34 +80,26 @@ def read_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of every record: valid_from and valid_to (null: from the start, still valid) and its fields."""
     columns = ["valid_from", "valid_to", *SALE_COLUMNS]
     held = _current_rows(spark, folder).withColumn("valid_to", F.lit(None).cast("string")).select(columns)
-    if not exists(spark, f"{folder}/ended"):
-        return held
-    applied = F.broadcast(read_periods(spark, folder).select(F.col("period").alias("valid_to")))
-    ended = spark.read.schema(f"{_FIELDS}, valid_from string, valid_to string").parquet(f"{folder}/ended")
-    return held.unionByName(ended.join(applied, "valid_to").select(columns))
+    return held.unionByName(_ended(spark, folder).select(columns))
 
 
-def _store(spark: SparkSession, rows: DataFrame, folder: str, period: str, buckets: int, touched: DataFrame | None,
+def _store(spark: SparkSession, rows: DataFrame, folder: str, period: str, buckets: int, rows_before: int,
            counts: dict[str, int]) -> None:
-    """Write the buckets in ``rows`` as copies of ``period``, then the period's own row."""
+    """Write ``rows``, the versions that ``period`` starts, then the period's own row."""
     path = f"{folder}/rows/period={period}"
     # each bucket in one file; a failed attempt of the same period is replaced
     rows.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
     written = spark.read.schema("transaction_id string, bucket int").parquet(path).groupBy("bucket").agg(F.count("*").alias("rows"))
-    if touched is not None:  # a bucket can also end up empty
-        written = touched.join(written, "bucket", "left").select("bucket", F.coalesce("rows", F.lit(0)).alias("rows"))
     copies = [(r["bucket"], r["rows"]) for r in written.collect()]  # one pair per bucket
-    sizes = {} if period == START else {r["bucket"]: r["rows"] for r in _latest(spark, folder, None).collect()}
-    sizes.update(copies)
     row = (period, *(counts.get(c, 0) for c in ("added", "replaced", "deleted", "unmatched_deletes")),
-           sum(sizes.values()), buckets, copies)
+           rows_before + sum(n for _, n in copies), buckets, copies)
     spark.createDataFrame([row], _PERIODS).coalesce(1).write.mode("append").parquet(f"{folder}/periods")
 
 
 def create_store(spark: SparkSession, register: DataFrame, folder: str, buckets: int = BUCKETS) -> None:
     """Take ``register`` over into a new store. ``buckets`` stays fixed; aim at a few hundred MB for each."""
     rows = register.select(*SALE_COLUMNS, F.lit(None).cast("string").alias("valid_from"), _bucket(buckets))
-    _store(spark, rows, folder, START, buckets, None, {})
+    _store(spark, rows, folder, START, buckets, 0, {})
 
 
 def apply_period(spark: SparkSession, folder: str, changes: DataFrame, period: str) -> bool:
@@ -105,26 +109,26 @@ def apply_period(spark: SparkSession, folder: str, changes: DataFrame, period: s
     Periods are applied in order; an earlier one than the last is refused.
     """
     # one row per period
-    applied = {r["period"]: r["buckets"] for r in read_periods(spark, folder).select("period", "buckets").collect()}
+    applied = {r["period"]: r for r in read_periods(spark, folder).select("period", "buckets", "register_rows").collect()}
     if period in applied:
         return False
-    if period < max(applied):
-        raise ValueError(f"period {period} is earlier than {max(applied)}, which was applied already")
-    buckets = applied[START]
-    changes = reliable_checkpoint(changes.select(*SALE_COLUMNS, _bucket(buckets)))
-    touched = changes.select("bucket").distinct()
-    before = _current_rows(spark, folder).join(F.broadcast(touched), "bucket", "left_semi").drop("period")
-    changed = size_checked_broadcast(changes.select("transaction_id", "record_status"))
-    ending = reliable_checkpoint(before.join(changed.select("transaction_id"), "transaction_id", "left_semi"))
+    last = applied[max(applied)]
+    if period < last["period"]:
+        raise ValueError(f"period {period} is earlier than {last['period']}, which was applied already")
+    changes = reliable_checkpoint(changes.select(*SALE_COLUMNS, _bucket(last["buckets"])))
+    changed = changes.select("transaction_id", "record_status")
+    touched = F.broadcast(changes.select("bucket").distinct())
+    started = rows_with_ids(_started(spark, folder).join(touched, "bucket", "left_semi"), changed, "transaction_id")
+    # all that the changed ids have had, less what ended before
+    ending = reliable_checkpoint(_still_held(started, rows_with_ids(_ended(spark, folder), changed, "transaction_id")))
     known = F.col("known").isNotNull()
     deletes = F.col("record_status") == "D"
     counts = changed.join(ending.select("transaction_id").distinct().withColumn("known", F.lit(True)), "transaction_id", "left").agg(
         F.count_if(~deletes & ~known).alias("added"), F.count_if(~deletes & known).alias("replaced"),
         F.count_if(deletes & known).alias("deleted"), F.count_if(deletes & ~known).alias("unmatched_deletes")).first()
-    ending.drop("bucket").write.mode("overwrite").parquet(f"{folder}/ended/valid_to={period}")
-    kept = before.join(changed.select("transaction_id"), "transaction_id", "left_anti")
+    ending.drop("bucket", "period").write.mode("overwrite").parquet(f"{folder}/ended/valid_to={period}")
     new = changes.where("record_status <> 'D'").withColumn("valid_from", F.lit(period))
-    _store(spark, kept.unionByName(new), folder, period, buckets, touched, counts.asDict())
+    _store(spark, new, folder, period, last["buckets"], last["register_rows"] - ending.count(), counts.asDict())
     return True
 
 

@@ -48,6 +48,16 @@ def test_only_touched_buckets_are_written(spark, tmp_path):
                        ("2025-01", None, "id1", 100)}
 
 
+def test_a_period_writes_no_more_than_its_changes(spark, tmp_path):
+    folder = str(tmp_path)
+    period_store.create_store(spark, records(spark, *[(f"id{i}", i, "A") for i in range(400)]), folder, buckets=2)
+    for period in ("2025-01", "2025-02"):
+        period_store.apply_period(spark, folder, records(spark, *[(f"id{i}", 0, "C") for i in range(8)]), period)
+        assert spark.read.parquet(f"{folder}/rows/period={period}").count() == 8
+    assert period_store.read_register(spark, folder).count() == 400
+    assert period_store.read_history(spark, folder).count() == 416
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_each_period_equals_the_register_as_of_it(spark, tmp_path, scale):
     folder = data_dir(scale)
