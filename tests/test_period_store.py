@@ -58,6 +58,17 @@ def test_a_period_writes_no_more_than_its_changes(spark, tmp_path):
     assert period_store.read_history(spark, folder).count() == 416
 
 
+def test_accounts_of_records_that_come_back(spark, tmp_path):
+    folder = str(tmp_path)
+    period_store.create_store(spark, records(spark, ("a", 1, "A"), ("a", 2, "A"), ("b", 3, "A")), folder, buckets=1)
+    for period, status in (("2025-01", "D"), ("2025-02", "D"), ("2025-03", "A"), ("2025-04", "C")):
+        period_store.apply_period(spark, folder, records(spark, ("a", 9, status)), period)
+        # the bucket also holds record b, which no period changes
+        assert spark.read.parquet(f"{folder}/rows").where(f"period = '{period}'").count() == (status != "D")
+    accounts = [tuple(r)[1:6] for r in period_store.read_periods(spark, folder).orderBy("period").collect()]
+    assert accounts == [(0, 0, 0, 0, 3), (0, 0, 1, 0, 1), (0, 0, 0, 1, 1), (1, 0, 0, 0, 2), (0, 1, 0, 0, 2)]
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_each_period_equals_the_register_as_of_it(spark, tmp_path, scale):
     folder = data_dir(scale)
