@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from landledger.operators.joins import size_checked_broadcast
+from landledger.operators.joins import rows_with_ids
 from landledger.plans import dashboard
 from landledger.plans.changes import CHANGE_STATUSES, governing_changes
 from landledger.session import reliable_checkpoint
@@ -71,9 +71,9 @@ def start_dashboard(spark: SparkSession, lines: DataFrame, files: cs.Manifest, b
         changes = cs.announced_records(spark, folder, files()).where(F.col("record_status").isin(CHANGE_STATUSES))
         governing = reliable_checkpoint(governing_changes(changes))
         known = reliable_checkpoint(_replaced(spark, folder, batch_id))
-        new = size_checked_broadcast(governing.select("transaction_id").join(
+        new = reliable_checkpoint(governing.select("transaction_id").join(
             known.select("transaction_id").distinct(), "transaction_id", "left_anti"))
-        found = reliable_checkpoint(base.select("transaction_id", *COUNTED).join(new, "transaction_id", "left_semi")
+        found = reliable_checkpoint(rows_with_ids(base.select("transaction_id", *COUNTED), new, "transaction_id")
                                     .withColumn("found", F.lit(True)))
         missing = new.join(found, "transaction_id", "left_anti").select(
             "transaction_id", *[F.lit(None).cast(found.schema[c].dataType).alias(c) for c in COUNTED], F.lit(False).alias("found"))

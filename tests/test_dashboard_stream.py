@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from landledger.operators.joins import rows_with_ids
 from landledger.plans import changes, dashboard
 from landledger.sources.tables import read_change_files, read_change_lines, read_sales
 from landledger.streaming import change_stream, dashboard_stream
@@ -31,3 +32,11 @@ def test_answers_without_changes(spark, tmp_path):
     dashboard_stream._counts(sales).write.parquet(f"{tmp_path}/counts")
     expected = dashboard.listed_answers(dashboard.questions(sales))
     assert_same_rows(dashboard_stream.current_answers(spark, str(tmp_path)).toPandas(), expected.toPandas())
+
+
+def test_only_hashes_of_ids_are_broadcast(spark):
+    rows = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4)], "id string, n long")
+    found = rows_with_ids(rows, spark.createDataFrame([("a",), ("a",), ("c",), (None,)], "id string"), "id")
+    assert sorted(r["n"] for r in found.collect()) == [1, 2]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("strategy=broadcast") == 1 and "__hash" in plan.split("strategy=broadcast")[0]
