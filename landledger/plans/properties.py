@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landledger.operators.components import components
@@ -32,6 +32,12 @@ def same_word(a: Column, b: Column) -> Column:
     return (a == b) | (_may_differ(a) & _may_differ(b) & typed)
 
 
+def _with_company(listed: DataFrame) -> DataFrame:
+    """The addresses that share postcode, numbers and short words with another; only those can match."""
+    alike = Window.partitionBy(F.xxhash64("postcode", F.to_json("fixed", {"ignoreNullFields": "false"})))
+    return listed.withColumn("company", F.count("*").over(alike)).where("company > 1").drop("company")
+
+
 def property_matching(sales: DataFrame) -> DataFrame:
     """(postcode, address, property, sales) per distinct address; ``property`` names the first address of each property.
 
@@ -51,7 +57,7 @@ def property_matching(sales: DataFrame) -> DataFrame:
     typed = F.get(F.filter("words", _may_differ), F.lit(0))
     shorter = F.transform(F.sequence(F.lit(1), F.length("typed")), lambda i: F.concat(
         F.substring(F.col("typed"), F.lit(1), i - 1), F.substring(F.col("typed"), i + 1, F.length("typed"))))
-    keyed = (listed.withColumn("fixed", fixed).withColumn("typed", typed).where("typed is not null")
+    keyed = (_with_company(listed.withColumn("fixed", fixed)).withColumn("typed", typed).where("typed is not null")
              .withColumn("variant", F.explode(F.array_distinct(F.concat(F.array("typed"), shorter)))))
     key = F.xxhash64("postcode", F.to_json("fixed", {"ignoreNullFields": "false"}), "variant").alias("key")
     ours = keyed.select(key, F.col("postcode").alias("p"), F.col("address").alias("x"), F.col("words").alias("xs"))

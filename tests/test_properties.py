@@ -3,7 +3,7 @@
 import random
 import re
 
-from landledger.plans.properties import property_matching
+from landledger.plans.properties import _with_company, property_matching
 from tests.test_market_by_hand import sales
 
 
@@ -52,3 +52,9 @@ def test_properties_equal_those_of_all_pairs(spark):
     got = {(r["postcode"], r["address"]): (r["property"], r["sales"]) for r in property_matching(sales(spark, *rows)).collect()}
     assert got == {k: (top(k)[1], n) for k, n in counts.items()}
     assert len({top(k) for k in keys}) < len(keys) * 0.8
+
+
+def test_addresses_without_company_are_not_compared(spark):
+    rows = [("A1", "x", ["1", None]), ("A1", "y", ["1", None]), ("A1", "z", ["2", None]), ("B1", "x", ["1", None]), ("A1", "v", ["1"])]
+    listed = spark.createDataFrame(rows, "postcode string, address string, fixed array<string>")
+    assert sorted(r["address"] for r in _with_company(listed).collect()) == ["x", "y"]
