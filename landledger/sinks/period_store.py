@@ -1,9 +1,10 @@
 """The sale register kept period by period, with every version a record has had.
 
-Records are dealt into buckets by a hash of their id. Applying a period's
-changes writes the versions it starts and sets aside the versions it ends;
-nothing stored before is written again. The register after a period consists
-of all versions started up to then but those ended up to then.
+Applying a period's changes writes the versions it starts and sets aside the
+versions it ends; nothing stored before is written again. The register after a
+period consists of all versions started up to then but those ended up to then.
+Rows are stored where they lie: taking a register over moves none of them
+between tasks and keeps its order, so it fills no more space than its source.
 
 A period counts as applied when its row is in ``periods``, which is written
 last. A run that fails before leaves the register of the period before, and
@@ -20,15 +21,17 @@ from pyspark.sql import functions as F
 from landledger.operators.joins import rows_with_ids, size_checked_broadcast
 from landledger.plans.changes import change_records, line_rejects
 from landledger.schema import SALE_COLUMNS, SALE_SCHEMA
-from landledger.session import reliable_checkpoint
+from landledger.session import reliable_checkpoint, work_path
 from landledger.sinks.files import exists
 
+# Groups of ids, by hash, for which a period's row counts the versions written.
 BUCKETS = 64
 # Stands before every period (yyyy-MM): the register as it was taken over.
 START = "0000-00"
 
 _FIELDS = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SALE_SCHEMA.fields)
-_ROWS = f"{_FIELDS}, valid_from string, period string, bucket int"
+_ROWS = f"{_FIELDS}, valid_from string, period string"
+_CHANGES = f"{_FIELDS}, period string"
 _ENDED = f"{_FIELDS}, valid_from string, valid_to string"
 _PERIODS = ("period string, added long, replaced long, deleted long, unmatched_deletes long, register_rows long, "
             "buckets int, copies array<struct<bucket:int,rows:long>>")
@@ -87,9 +90,9 @@ def _store(spark: SparkSession, rows: DataFrame, folder: str, period: str, bucke
            counts: dict[str, int]) -> None:
     """Write ``rows``, the versions that ``period`` starts, then the period's own row."""
     path = f"{folder}/rows/period={period}"
-    # each bucket in one file; a failed attempt of the same period is replaced
-    rows.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
-    written = spark.read.schema("transaction_id string, bucket int").parquet(path).groupBy("bucket").agg(F.count("*").alias("rows"))
+    # a failed attempt of the same period is replaced
+    rows.write.mode("overwrite").option("compression", "zstd").parquet(path)
+    written = spark.read.schema("transaction_id string").parquet(path).groupBy(_bucket(buckets)).agg(F.count("*").alias("rows"))
     copies = [(r["bucket"], r["rows"]) for r in written.collect()]  # one pair per bucket
     row = (period, *(counts.get(c, 0) for c in ("added", "replaced", "deleted", "unmatched_deletes")),
            rows_before + sum(n for _, n in copies), buckets, copies)
@@ -97,14 +100,15 @@ def _store(spark: SparkSession, rows: DataFrame, folder: str, period: str, bucke
 
 
 def create_store(spark: SparkSession, register: DataFrame, folder: str, buckets: int = BUCKETS) -> None:
-    """Take ``register`` over into a new store. ``buckets`` stays fixed; aim at a few hundred MB for each."""
-    rows = register.select(*SALE_COLUMNS, F.lit(None).cast("string").alias("valid_from"), _bucket(buckets))
+    """Take ``register`` over into a new store. ``buckets`` stays fixed."""
+    rows = register.select(*SALE_COLUMNS, F.lit(None).cast("string").alias("valid_from"))
     _store(spark, rows, folder, START, buckets, 0, {})
 
 
-def apply_period(spark: SparkSession, folder: str, changes: DataFrame, period: str) -> bool:
+def apply_period(spark: SparkSession, folder: str, changes: DataFrame, period: str, stored: bool = False) -> bool:
     """Apply the ``changes`` of ``period``: one record per transaction_id, of status A, C or D.
 
+    ``changes`` is read several times; unless it lies in files (``stored``), it is copied first.
     Returns False, and changes nothing, if the period was applied before.
     Periods are applied in order; an earlier one than the last is refused.
     """
@@ -115,10 +119,11 @@ def apply_period(spark: SparkSession, folder: str, changes: DataFrame, period: s
     last = applied[max(applied)]
     if period < last["period"]:
         raise ValueError(f"period {period} is earlier than {last['period']}, which was applied already")
-    changes = reliable_checkpoint(changes.select(*SALE_COLUMNS, _bucket(last["buckets"])))
+    changes = changes.select(*SALE_COLUMNS)
+    if not stored:
+        changes = reliable_checkpoint(changes)
     changed = changes.select("transaction_id", "record_status")
-    touched = F.broadcast(changes.select("bucket").distinct())
-    started = rows_with_ids(_started(spark, folder).join(touched, "bucket", "left_semi"), changed, "transaction_id")
+    started = rows_with_ids(_started(spark, folder), changed, "transaction_id")
     # all that the changed ids have had, less what ended before
     ending = reliable_checkpoint(_still_held(started, rows_with_ids(_ended(spark, folder), changed, "transaction_id")))
     known = F.col("known").isNotNull()
@@ -126,7 +131,7 @@ def apply_period(spark: SparkSession, folder: str, changes: DataFrame, period: s
     counts = changed.join(ending.select("transaction_id").distinct().withColumn("known", F.lit(True)), "transaction_id", "left").agg(
         F.count_if(~deletes & ~known).alias("added"), F.count_if(~deletes & known).alias("replaced"),
         F.count_if(deletes & known).alias("deleted"), F.count_if(deletes & ~known).alias("unmatched_deletes")).first()
-    ending.drop("bucket", "period").write.mode("overwrite").parquet(f"{folder}/ended/valid_to={period}")
+    ending.drop("period").write.mode("overwrite").parquet(f"{folder}/ended/valid_to={period}")
     new = changes.where("record_status <> 'D'").withColumn("valid_from", F.lit(period))
     _store(spark, new, folder, period, last["buckets"], last["register_rows"] - ending.count(), counts.asDict())
     return True
@@ -141,10 +146,12 @@ def changes_by_period(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 def apply_periods(spark: SparkSession, folder: str, lines: DataFrame, files: DataFrame) -> None:
     """Apply the changes of every period in ``files`` that is not in the store yet, earliest first."""
-    changes = reliable_checkpoint(changes_by_period(lines, files))
+    path = work_path(spark, "changes")
+    changes_by_period(lines, files).write.option("compression", "zstd").partitionBy("period").parquet(path)
+    changes = spark.read.schema(_CHANGES).parquet(path)
     # one value per calendar month
     for period in sorted(r["period"] for r in files.select("period").distinct().collect()):
-        apply_period(spark, folder, changes.where(F.col("period") == period), period)
+        apply_period(spark, folder, changes.where(F.col("period") == period), period, stored=True)
 
 
 def store_periods(register: DataFrame, lines: DataFrame, files: DataFrame, folder: str) -> str:

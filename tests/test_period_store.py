@@ -58,6 +58,14 @@ def test_a_period_writes_no_more_than_its_changes(spark, tmp_path):
     assert period_store.read_history(spark, folder).count() == 416
 
 
+def test_a_register_is_taken_over_where_it_lies(spark, tmp_path):
+    source, folder = str(tmp_path / "source"), str(tmp_path / "store")
+    records(spark, *[(f"id{i}", i, "A") for i in range(4000)]).coalesce(2).write.parquet(source)
+    period_store.create_store(spark, spark.read.schema(SALE_SCHEMA).parquet(source), folder)
+    size = {f: sum(os.path.getsize(p) for p in files_in(f)) for f in (source, f"{folder}/rows")}
+    assert len(files_in(f"{folder}/rows")) <= 2 and size[f"{folder}/rows"] < 1.5 * size[source]
+
+
 def test_accounts_of_records_that_come_back(spark, tmp_path):
     folder = str(tmp_path)
     period_store.create_store(spark, records(spark, ("a", 1, "A"), ("a", 2, "A"), ("b", 3, "A")), folder, buckets=1)
