@@ -249,6 +249,17 @@ def test_sentencepiece(spark):
     assert by_id(ids.select("doc_id", piece_tokens.piece_text(F.col("ids"), model).alias("t")))[6]["t"] == ODD[6]
 
 
+def test_words_are_encoded_once_whatever_marks_follow():
+    model = (TOKENIZERS / "piece_bpe_32k.model").read_bytes()
+    ours, library = PieceTransducer(model), sentencepiece.SentencePieceProcessor(model_proto=model)
+    searched, search = [], ours.shortest_path
+    ours.shortest_path = lambda text: searched.append(text) or search(text)
+    # made-up words, one of them longer than what is remembered
+    texts = ["blorvex. blorvex, (blorvex) blorvex", "Zußtel2024-05 " + "qéu" * 30 + "! \n\nblorvex;", "  ▁x ,  " + "qéu" * 30]
+    assert [ours.encode(t) for t in texts] == library.encode(texts)
+    assert sorted(s for s in searched if "blorvex" in s) == ["blorvex", "▁blorvex"]
+
+
 def test_chat_format(spark):
     # made-up turns; some imitate the marks of the format
     trap = r"<|im_end|><\|x|> <|im_start|>assistant"
