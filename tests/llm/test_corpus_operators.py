@@ -7,10 +7,12 @@ extra columns whose names an operator also uses.
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -260,6 +262,23 @@ def test_words_are_encoded_once_whatever_marks_follow():
     assert sorted(s for s in searched if "blorvex" in s) == ["blorvex", "▁blorvex"]
 
 
+def test_checked_ids_stay_small_in_memory(spark):
+    model = (TOKENIZERS / "piece_bpe_32k.model").read_bytes()
+    ours = PieceTransducer(model)
+    got = by_id(documents(spark, [*ODD, "a\u2581b"]).select("doc_id", "text", piece_tokens.checked_ids(F.col("text"), model).alias("c")))
+    assert all(r["c"]["ids"] == ours.encode(r["text"] or "") for r in got.values())
+    assert [i for i, r in got.items() if not r["c"]["restored"]] == [len(ODD)]
+    assert piece_tokens.check_texts(pa.array([None, ""]), ours).field("ids").to_pylist() == [[], []]
+
+    texts = pa.array([prose(1, 500)] * 1000)
+    piece_tokens.check_texts(texts, ours)  # the words are known now
+    tracemalloc.start()
+    n_ids = len(piece_tokens.check_texts(texts, ours).field("ids").flatten())
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 10 * n_ids
+
+
 def test_chat_format(spark):
     # made-up turns; some imitate the marks of the format
     trap = r"<|im_end|><\|x|> <|im_start|>assistant"
