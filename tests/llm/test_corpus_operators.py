@@ -237,6 +237,17 @@ def test_token_shards(spark, tmp_path):
     assert token_shards.count_tokens(spark, str(tmp_path / "none"), [2]).first()["n"] == 0
 
 
+def test_token_ids_of_a_word_are_searched_once_whatever_mark_follows():
+    definition = (TOKENIZERS / "byte_bpe_50k.json").read_text(encoding="utf-8")
+    ours, library = token_shards.TextEncoder(definition), Tokenizer.from_str(definition)
+    searched, merged = [], ours._merged
+    ours._merged = lambda part: searched.append(part) or merged(part)
+    text = "x élan, élan. élan quick, quick"
+    assert np.frombuffer(ours(text), ours.kind).tolist() == library.encode(text, add_special_tokens=False).ids
+    assert sorted(searched) == sorted(["x", " élan", ",", ".", " quick"])
+    assert not {" élan", " quick"} & ours.parts.keys()  # each word is held once
+
+
 def test_sentencepiece(spark):
     model = (TOKENIZERS / "piece_bpe_32k.model").read_bytes()
     ours, library = PieceTransducer(model), sentencepiece.SentencePieceProcessor(model_proto=model)
