@@ -337,6 +337,24 @@ def test_ordinary_words_are_not_listed_by_every_task(spark):
     assert [r["label"] for r in ordinary.collect()] == ["me _"] and 16 < others.count() < 100
 
 
+def test_ordinary_words_around_many_seeds_are_given_up_early(spark):
+    texts = spark.range(40_000, numPartitions=64).select(
+        F.xxhash64("id").alias("t1"), F.col("id").alias("t2"), F.format_string("tell me w%d", "id").alias("text"))
+    n_seeds = spark.createDataFrame([("me _", 400)], "label string, n_seeds long")
+    others, ordinary = personal_data.search_again(texts, {"me _": 400}, n_seeds)
+    assert [r["label"] for r in ordinary.collect()] == ["me _"] and others.count() < 1000
+
+
+def test_trusted_values_make_words_around_them_trusted(spark):
+    # made-up credentials: "badge no" introduces four short ones, which also follow "holder", where a fifth stands
+    keys = [hashlib.sha256(str(k).encode()).hexdigest() for k in range(32)]
+    short = [f"K17-A{k}" for k in range(4)]
+    texts = [*[f"badge no: {k}" for k in [*keys[:20], *short]], *[f"holder {k}" for k in [*keys[20:], *short]], "holder Q99-Z"]
+    got = by_id(personal_data.find_personal_data(documents(spark, texts)))
+    assert got[len(texts) - 1]["spans"] == "labelled:7:12"
+    assert sum(r["n_found"] for r in got.values()) == 9
+
+
 def test_url_filter(spark):
     urls = ["http://Shop.Example.com/en/1?x", "https://www.example.com/en/", "http://a.net", "no scheme", None, "://",
             *["http://casino.org/win/big"] * 5, *["http://river.org/walk"] * 9, "http://bigwin.org/win/big"]
